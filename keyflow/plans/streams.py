@@ -94,7 +94,7 @@ def fraud_detection_job(spark: SparkSession, root: str) -> DataFrame:
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("line", alert_line("id")).persist()
         runner.changelog_sink(out)(rows, batch_id)
-        file_sink.write_lines(rows, f"{text}/batch_id={batch_id}")
+        file_sink.write_lines(rows, f"{text}/batch_id={batch_id}", replace=True)
         rows.unpersist()
 
     def leg() -> None:

@@ -18,6 +18,7 @@ closes. Marker rows are never data; every stream job drops rows without a
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +52,11 @@ def stage(df: DataFrame, folder: str, order: Sequence[str], files: int = 8, pref
     them, so staging twice appends a later stretch of the stream.
     """
     spark = df.sparkSession
-    tmp = f"{folder}/_staging_{prefix}"
+    tmp = f"{folder}/_staging_{prefix}_{uuid.uuid4().hex}"
     (
         df.repartitionByRange(files, *[F.col(c).asc_nulls_first() for c in order])
         .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .parquet(tmp)
+        .write.parquet(tmp)
     )
     fs, _ = _hadoop_fs(spark, folder)
     existing = _data_files(spark, folder)

@@ -47,8 +47,9 @@ def run(
     fmt: str = "parquet",
     timeout_s: float = 600.0,
     name: str | None = None,
-) -> None:
-    """Process all available input of ``stream`` and stop.
+) -> StreamingQuery:
+    """Process all available input of ``stream`` and stop; returns the
+    finished query (its progress reports how much state is left).
 
     Either ``sink`` (a ``foreachBatch`` function) or ``path`` (a file sink
     of ``fmt``) receives the output.
@@ -62,6 +63,7 @@ def run(
         writer = writer.format(fmt).option("path", path)
     query = writer.trigger(availableNow=True).start()
     await_query(query, timeout_s)
+    return query
 
 
 def run_every(
