@@ -100,7 +100,9 @@ def armed_accounts(
     timeout_us = to_micros(timeout)
     step_us = to_micros(every)
     rows = tx.select("seq", key, time_col, "amount").filter(F.col(key).isNotNull() & F.col(time_col).isNotNull())
-    last_boundary = rows.select(F.max(micros(time_col))).scalar()
+    # The last snapshot boundary, computed once as a scalar subquery.
+    latest = F.max(micros(time_col))
+    last_boundary = rows.select(latest - F.pmod(latest, F.lit(step_us))).scalar()
     with_next = next_row(
         rows,
         key=key,
@@ -112,14 +114,19 @@ def armed_accounts(
         keep=is_small(F.col("amount"), small),
     )
     t = micros(time_col)
-    first_h = t - F.pmod(t, F.lit(step_us)) + F.lit(step_us)
-    upper = F.least(t + F.lit(timeout_us) - F.lit(1), last_boundary - F.pmod(last_boundary, F.lit(step_us)))
     nxt = F.col("next")
-    upper = F.when(nxt.isNotNull(), F.least(upper, micros(nxt[time_col]))).otherwise(upper)
-    hours = F.when(first_h <= upper, F.sequence(first_h, upper, F.lit(step_us).cast("long"))).otherwise(
-        F.array().cast("array<bigint>")
-    )
-    return with_next.select(
+    bounded = with_next.withColumn("_last", last_boundary).withColumn(
+        "_upper",
+        F.least(
+            t + F.lit(timeout_us) - F.lit(1),
+            F.col("_last"),
+            F.when(nxt.isNotNull(), micros(nxt[time_col])),
+        ),
+    ).withColumn("_first", t - F.pmod(t, F.lit(step_us)) + F.lit(step_us))
+    hours = F.when(
+        F.col("_first") <= F.col("_upper"), F.sequence(F.col("_first"), F.col("_upper"), F.lit(step_us).cast("long"))
+    ).otherwise(F.array().cast("array<bigint>"))
+    return bounded.select(
         F.explode(hours).alias("_h"), F.col(key).alias("id"), F.col("seq").alias("armed_seq"), F.col(time_col)
     ).select(
         F.timestamp_micros("_h").alias("at"),

@@ -44,7 +44,9 @@ def partition_with_block(df: DataFrame, keys: Sequence[str], block: Column, dedu
     # join keys, which would make the two uses of this exchange differ.
     out = df.withColumn(BLOCK, F.coalesce(block, F.lit(0).cast("long"))).repartition(*keys, BLOCK)
     if dedupe_on is not None:
-        out = out.dropDuplicates([*keys, BLOCK, dedupe_on])
+        # Copies agree on every column, so a distinct over all columns removes
+        # them with a hash aggregate (first() over strings would need a sort).
+        out = out.distinct()
     return out
 
 
@@ -144,6 +146,10 @@ def running_aggregates(
     the key's earlier blocks, found by a window over the small per-block
     table. ``inclusive=False`` aggregates only the rows strictly before.
 
+    With no ``keys`` the whole input is one ordered sequence: blocks still run
+    in parallel, and only the per-block table (one row per block) is ordered
+    in a single task.
+
     Output columns are named by the keys of ``sums``/``mins``/``maxes`` and
     by ``count``. Sums skip nulls, are null while every value was null, and
     turn NaN once a NaN was added.

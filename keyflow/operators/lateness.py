@@ -34,10 +34,10 @@ def late_rows(
     greatest time minus the row's time, in microseconds. ``block`` must grow
     with ``order``."""
     allowance = to_micros(lateness)
-    keyed = rows.withColumn("_all", F.lit(0)).withColumn("_t", micros(time_col))
+    keyed = rows.withColumn("_t", micros(time_col))
     with_max = running_aggregates(
         keyed,
-        keys=["_all"],
+        keys=[],
         order=list(order),
         block=block,
         maxes={"_seen": "_t"},
@@ -45,4 +45,4 @@ def late_rows(
         inclusive=False,
     )
     late = with_max.filter(F.col("_seen").isNotNull() & (F.col("_t") < F.col("_seen") - F.lit(allowance)))
-    return late.withColumn("behind", F.col("_seen") - F.col("_t")).drop("_all", "_t", "_seen")
+    return late.withColumn("behind", F.col("_seen") - F.col("_t")).drop("_t", "_seen")
