@@ -23,7 +23,7 @@ from keyflow.sinks import jdbc
 from keyflow.sources.tables import STUDENTS, TEXT_LINES, TRANSACTIONS, students, text_lines, transactions
 from keyflow.streaming import jobs, replay, runner
 
-FILES_PER_LEG = 4
+FILES_PER_LEG = 2
 FILES_PER_BATCH = 1
 
 

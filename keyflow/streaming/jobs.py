@@ -4,13 +4,14 @@ Order-free work (totals, window aggregates, joins, copy removal) uses Spark's
 own stateful operators with watermarks, which release state once a window or
 a key can no longer change. Order-dependent work (the fraud rule, running
 counts per occurrence) uses the processors of ``keyflow.streaming.processors``
-keyed by account, word or window.
+keyed by account, word or window, through ``applyInPandasWithState``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions.timecols import micros, to_micros
 from keyflow.functions.tokens import tokenize
@@ -38,13 +39,14 @@ def fraud_alerts_by_arrival(
         data_rows(tx)
         .filter(F.col("account_id").isNotNull() & F.col(time_col).isNotNull())
         .withWatermark(time_col, "0 seconds")
-        .select("account_id", "seq", micros(time_col).alias("t_us"), "amount")
+        .select("account_id", "seq", micros(time_col).alias("t_us"), "amount", time_col)
     )
-    out = rows.groupBy("account_id").transformWithStateInPandas(
-        P.ArrivalFraudDetector(small, large, to_micros(timeout)),
+    out = rows.groupBy("account_id").applyInPandasWithState(
+        P.arrival_fraud_detector(small, large, to_micros(timeout)),
         outputStructType=P.ALERT_OUTPUT,
+        stateStructType=P.LAST_ROW_STATE,
         outputMode="append",
-        timeMode="EventTime",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
     return _alerts_out(out)
 
@@ -63,13 +65,14 @@ def fraud_alerts_by_event_time(
     rows = (
         tx.filter((F.col("account_id").isNotNull() & F.col("ts").isNotNull()) | F.col("seq").isNull())
         .withWatermark("ts", lateness)
-        .select("account_id", "seq", micros("ts").alias("t_us"), "amount")
+        .select("account_id", "seq", micros("ts").alias("t_us"), "amount", "ts")
     )
-    out = rows.groupBy("account_id").transformWithStateInPandas(
-        P.EventTimeFraudDetector(small, large, to_micros(timeout)),
+    out = rows.groupBy("account_id").applyInPandasWithState(
+        P.event_time_fraud_detector(small, large, to_micros(timeout)),
         outputStructType=P.ALERT_OUTPUT,
+        stateStructType=P.WAITING_STATE,
         outputMode="append",
-        timeMode="EventTime",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
     return _alerts_out(out)
 
@@ -83,11 +86,12 @@ def word_totals(lines: DataFrame) -> DataFrame:
 def running_word_counts(lines: DataFrame) -> DataFrame:
     """Every occurrence with the running count of its word, carried across batches."""
     toks = data_rows(lines).select("seq", F.posexplode(tokenize("value")).alias("pos", "word"))
-    out = toks.select("seq", F.col("pos").cast("long").alias("pos"), "word").groupBy("word").transformWithStateInPandas(
-        P.RunningWordCounter(),
+    out = toks.select("seq", F.col("pos").cast("long").alias("pos"), "word").groupBy("word").applyInPandasWithState(
+        P.running_word_counter,
         outputStructType=P.RUNNING_COUNT_OUTPUT,
+        stateStructType=P.COUNT_STATE,
         outputMode="append",
-        timeMode="None",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
     return out.select("seq", F.col("pos").cast("int").alias("pos"), "word", "count")
 
@@ -155,13 +159,15 @@ def parity_window_per_row(rows: DataFrame, window: str = "5 seconds", lateness:
             "id",
             F.col("age").cast("long").alias("age"),
             micros("ts").alias("t_us"),
+            "ts",
         )
     )
-    out = keyed.groupBy("window_us", "key").transformWithStateInPandas(
-        P.RunningWindowAggregate(size, to_micros(lateness)),
+    out = keyed.groupBy("window_us", "key").applyInPandasWithState(
+        P.running_window_aggregate(size, to_micros(lateness)),
         outputStructType=P.WINDOW_ROW_OUTPUT,
+        stateStructType=P.WINDOW_ROW_STATE,
         outputMode="append",
-        timeMode="EventTime",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
     return out.select(
         "seq",

@@ -1,9 +1,10 @@
-"""Stateful stream processors (``transformWithStateInPandas``).
+"""Stateful stream processors for ``applyInPandasWithState``.
 
-Each processor keeps a small state per key in the RocksDB state store and
-works on whole Arrow batches of a key's new rows with pandas, never row by
-row through Spark. Times enter as integer microseconds (``t_us``) so no
-time-zone conversion happens in Python.
+Each processor keeps a small state per key, which travels with the key's new
+rows in Arrow batches; the rows are handled with pandas, never one by one
+through Spark. Times enter as integer microseconds (``t_us``) so no time-zone
+conversion happens in Python. Event-time timeouts (one per key) free the
+state once the watermark shows that no row can still change it.
 """
 
 from __future__ import annotations
@@ -12,17 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from keyflow.functions.workers import run_in_workers
 
 run_in_workers(__name__)
 
-ROW_STATE = StructType(
-    [StructField("t_us", LongType()), StructField("seq", LongType()), StructField("amount", DoubleType())]
-)
-
 ALERT_OUTPUT = StructType(
     [
         StructField("id", LongType()),
@@ -33,6 +29,23 @@ ALERT_OUTPUT = StructType(
     ]
 )
 
+# The last row of an account: time, seq, amount.
+LAST_ROW_STATE = StructType(
+    [StructField("t_us", LongType()), StructField("seq", LongType()), StructField("amount", DoubleType())]
+)
+
+# The last decided row plus the rows still waiting for the watermark.
+WAITING_STATE = StructType(
+    [
+        StructField("t_us", LongType()),
+        StructField("seq", LongType()),
+        StructField("amount", DoubleType()),
+        StructField("wait_t", ArrayType(LongType())),
+        StructField("wait_seq", ArrayType(LongType())),
+        StructField("wait_amount", ArrayType(DoubleType())),
+    ]
+)
+
 
 def _concat(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     frames = [f for f in rows if len(f)]
@@ -43,29 +56,33 @@ def _ceil_ms(t_us: int) -> int:
     return -((-int(t_us)) // 1000)
 
 
-def _alerts(
-    key: int, rows: pd.DataFrame, prev: tuple | None, small: float, large: float, timeout_us: int
-) -> pd.DataFrame:
-    """Alerts among ``rows`` (sorted by t_us, seq) given the row before them."""
+def _after(batch: pd.DataFrame, t_us, seq) -> pd.DataFrame:
+    """Rows strictly after (t_us, seq) in (time, seq) order."""
+    if t_us is None:
+        return batch
+    return batch[(batch["t_us"] > t_us) | ((batch["t_us"] == t_us) & (batch["seq"] > seq))]
+
+
+def _alerts(key: int, rows: pd.DataFrame, prev, small: float, large: float, timeout_us: int) -> pd.DataFrame:
+    """Alerts among ``rows`` (sorted by t_us, seq) given the row before them,
+    ``prev`` = (t_us, seq, amount) or None."""
     amounts = rows["amount"].astype("float64").to_numpy()
     times = rows["t_us"].astype("int64").to_numpy()
-    prev_amount = np.empty(len(rows))
-    prev_time = np.empty(len(rows), dtype="int64")
-    prev_known = np.ones(len(rows), dtype=bool)
-    if len(rows):
+    n = len(rows)
+    prev_amount = np.full(n, np.nan)
+    prev_time = np.zeros(n, dtype="int64")
+    known = np.ones(n, dtype=bool)
+    if n:
         prev_amount[1:] = amounts[:-1]
         prev_time[1:] = times[:-1]
-        if prev is None:
-            prev_known[0] = False
-            prev_amount[0] = np.nan
-            prev_time[0] = 0
+        if prev is None or prev[0] is None:
+            known[0] = False
         else:
-            prev_time[0], prev_amount[0] = prev[0], prev[2]
+            prev_time[0] = prev[0]
+            prev_amount[0] = np.nan if prev[2] is None else prev[2]
     with np.errstate(invalid="ignore"):
-        small_before = prev_known & ~np.isnan(prev_amount) & (prev_amount < small)
-        large_now = ~np.isnan(amounts) & (amounts > large)
-    hit = small_before & large_now & ((times - prev_time) < timeout_us)
-    out = pd.DataFrame(
+        hit = known & (prev_amount < small) & (amounts > large) & ~np.isnan(amounts) & ((times - prev_time) < timeout_us)
+    return pd.DataFrame(
         {
             "id": np.full(int(hit.sum()), key, dtype="int64"),
             "seq": rows["seq"].to_numpy()[hit].astype("int64"),
@@ -74,123 +91,100 @@ def _alerts(
             "prev_amount": prev_amount[hit],
         }
     )
-    return out
 
 
-class ArrivalFraudDetector(StatefulProcessor):
+def arrival_fraud_detector(small: float, large: float, timeout_us: int):
     """The fraud rule per account in arrival order, state carried across batches.
 
-    State is the account's last row (time, seq, amount). New rows are sorted
-    by (time, seq); copies and anything not after the last row are ignored.
-    An event-time timer at the last row's time plus the timeout frees the
-    state: after it, no new row can be close enough to alert.
+    State is the account's last row. New rows are sorted by (time, seq);
+    copies and anything not after the last row are ignored. The timeout at
+    the last row's time plus the rule's timeout frees the state: after it no
+    new row can be close enough to alert.
     """
 
-    def __init__(self, small: float, large: float, timeout_us: int):
-        self.small, self.large, self.timeout_us = small, large, timeout_us
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.last = handle.getValueState("last", ROW_STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def process(key, rows, state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         batch = _concat(rows)
         if batch.empty:
             return
         batch = batch.sort_values(["t_us", "seq"], kind="mergesort").drop_duplicates("seq")
-        prev = self.last.get() if self.last.exists() else None
+        prev = state.get if state.exists else None
         if prev is not None:
-            after = (batch["t_us"] > prev[0]) | ((batch["t_us"] == prev[0]) & (batch["seq"] > prev[1]))
-            batch = batch[after]
+            batch = _after(batch, prev[0], prev[1])
         if batch.empty:
             return
-        out = _alerts(int(key[0]), batch, prev, self.small, self.large, self.timeout_us)
+        out = _alerts(int(key[0]), batch, prev, small, large, timeout_us)
         tail = batch.iloc[-1]
-        self.last.update((int(tail["t_us"]), int(tail["seq"]), float(tail["amount"])))
-        for t in list(self.handle.listTimers()):
-            self.handle.deleteTimer(t)
-        self.handle.registerTimer(_ceil_ms(int(tail["t_us"]) + self.timeout_us))
+        deadline = _ceil_ms(int(tail["t_us"]) + timeout_us)
+        if deadline <= state.getCurrentWatermarkMs():
+            state.remove()
+        else:
+            state.update((int(tail["t_us"]), int(tail["seq"]), float(tail["amount"])))
+            state.setTimeoutTimestamp(deadline)
         if len(out):
             yield out
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.last.clear()
-        return iter(())
-
-    def close(self) -> None:
-        pass
+    return process
 
 
-class EventTimeFraudDetector(StatefulProcessor):
+def event_time_fraud_detector(small: float, large: float, timeout_us: int):
     """The fraud rule per account in event-time order over an unordered stream.
 
-    New rows wait in a list state until the watermark passes them; only then
-    is their order final, and they are decided in (time, seq) order after
-    the account's last decided row. A timer at the earliest waiting time
-    wakes the account; once nothing waits and the timeout after the last
-    decided row has passed, the state is freed.
+    New rows wait in the state until the watermark passes them; only then is
+    their order final, and they are decided in (time, seq) order after the
+    account's last decided row. The timeout wakes the account when the
+    earliest waiting row becomes final; once nothing waits and the rule's
+    timeout after the last decided row has passed, the state is freed.
+    Rows without a ``seq`` are end-of-input markers and are skipped.
     """
 
-    def __init__(self, small: float, large: float, timeout_us: int):
-        self.small, self.large, self.timeout_us = small, large, timeout_us
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pending = handle.getListState("pending", ROW_STATE)
-        self.last = handle.getValueState("last", ROW_STATE)
-
-    def _decide(self, key, watermark_ms: int) -> Iterator[pd.DataFrame]:
-        wm_us = watermark_ms * 1000
-        waiting = pd.DataFrame(list(self.pending.get()), columns=["t_us", "seq", "amount"]) if self.pending.exists() else pd.DataFrame(columns=["t_us", "seq", "amount"])
-        prev = self.last.get() if self.last.exists() else None
-        if len(waiting):
-            waiting = waiting.sort_values(["t_us", "seq"], kind="mergesort").drop_duplicates("seq")
-            ready = waiting[waiting["t_us"] < wm_us]
-            rest = waiting[waiting["t_us"] >= wm_us]
-            if len(ready):
-                out = _alerts(int(key[0]), ready, prev, self.small, self.large, self.timeout_us)
-                tail = ready.iloc[-1]
-                prev = (int(tail["t_us"]), int(tail["seq"]), float(tail["amount"]))
-                self.last.update(prev)
-                if len(out):
-                    yield out
-            if len(rest):
-                self.pending.put([(int(r.t_us), int(r.seq), float(r.amount)) for r in rest.itertuples()])
-            else:
-                self.pending.clear()
-        for t in list(self.handle.listTimers()):
-            self.handle.deleteTimer(t)
-        if self.pending.exists():
-            first = min(int(r[0]) for r in self.pending.get())
-            self.handle.registerTimer(_ceil_ms(first + 1))
-        elif prev is not None:
-            deadline = _ceil_ms(prev[0] + self.timeout_us)
-            if deadline <= watermark_ms:
-                self.last.clear()
-            else:
-                self.handle.registerTimer(deadline)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _concat(rows)
-        wm = timerValues.getCurrentWatermarkInMs()
-        if not batch.empty:
-            batch = batch[batch["seq"].notna()]
-        if not batch.empty:
-            prev = self.last.get() if self.last.exists() else None
-            if prev is not None:
-                after = (batch["t_us"] > prev[0]) | ((batch["t_us"] == prev[0]) & (batch["seq"] > prev[1]))
-                batch = batch[after]
-            if len(batch):
-                self.pending.appendList(
-                    [(int(r.t_us), int(r.seq), float(r.amount)) for r in batch[["t_us", "seq", "amount"]].itertuples()]
-                )
-        yield from self._decide(key, wm)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._decide(key, timerValues.getCurrentWatermarkInMs())
-
-    def close(self) -> None:
-        pass
+    def process(key, rows, state) -> Iterator[pd.DataFrame]:
+        wm_ms = state.getCurrentWatermarkMs()
+        if state.exists:
+            last_t, last_seq, last_amount, wait_t, wait_seq, wait_amount = state.get
+        else:
+            last_t = last_seq = last_amount = None
+            wait_t, wait_seq, wait_amount = [], [], []
+        waiting = pd.DataFrame(
+            {
+                "t_us": pd.Series(list(wait_t or []), dtype="int64"),
+                "seq": pd.Series(list(wait_seq or []), dtype="int64"),
+                "amount": pd.Series([np.nan if a is None else a for a in (wait_amount or [])], dtype="float64"),
+            }
+        )
+        if not state.hasTimedOut:
+            batch = _concat(rows)
+            if not batch.empty:
+                batch = batch[batch["seq"].notna()][["t_us", "seq", "amount"]]
+                batch = _after(batch, last_t, last_seq)
+                if len(batch):
+                    typed = batch.astype({"t_us": "int64", "seq": "int64", "amount": "float64"})
+                    waiting = pd.concat([waiting, typed], ignore_index=True)
+        waiting = waiting.sort_values(["t_us", "seq"], kind="mergesort").drop_duplicates("seq")
+        ready = waiting[waiting["t_us"] < wm_ms * 1000]
+        rest = waiting[waiting["t_us"] >= wm_ms * 1000]
+        out = None
+        if len(ready):
+            prev = None if last_t is None else (last_t, last_seq, last_amount)
+            out = _alerts(int(key[0]), ready, prev, small, large, timeout_us)
+            tail = ready.iloc[-1]
+            last_t, last_seq, last_amount = int(tail["t_us"]), int(tail["seq"]), float(tail["amount"])
+        if len(rest):
+            state.update(
+                (last_t, last_seq, last_amount, rest["t_us"].tolist(), rest["seq"].tolist(), rest["amount"].tolist())
+            )
+            state.setTimeoutTimestamp(max(_ceil_ms(int(rest["t_us"].iloc[0]) + 1), wm_ms + 1))
+        elif last_t is not None and _ceil_ms(last_t + timeout_us) > wm_ms:
+            state.update((last_t, last_seq, last_amount, [], [], []))
+            state.setTimeoutTimestamp(_ceil_ms(last_t + timeout_us))
+        elif state.exists:
+            state.remove()
+        if out is not None and len(out):
+            yield out
+
+    return process
 
 
 RUNNING_COUNT_OUTPUT = StructType(
@@ -201,34 +195,27 @@ RUNNING_COUNT_OUTPUT = StructType(
         StructField("count", LongType()),
     ]
 )
+COUNT_STATE = StructType([StructField("n", LongType())])
 
 
-class RunningWordCounter(StatefulProcessor):
+def running_word_counter(key, rows, state) -> Iterator[pd.DataFrame]:
     """Per word, the running count of every new occurrence in (seq, pos)
     order, continuing from the word's total of earlier batches."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", StructType([StructField("n", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _concat(rows)
-        if batch.empty:
-            return
-        batch = batch.sort_values(["seq", "pos"], kind="mergesort")
-        base = self.total.get()[0] if self.total.exists() else 0
-        counts = base + np.arange(1, len(batch) + 1, dtype="int64")
-        self.total.update((int(counts[-1]),))
-        yield pd.DataFrame(
-            {
-                "seq": batch["seq"].astype("int64").to_numpy(),
-                "pos": batch["pos"].astype("int64").to_numpy(),
-                "word": np.full(len(batch), key[0], dtype=object),
-                "count": counts,
-            }
-        )
-
-    def close(self) -> None:
-        pass
+    batch = _concat(rows)
+    if batch.empty:
+        return
+    batch = batch.sort_values(["seq", "pos"], kind="mergesort")
+    base = state.get[0] if state.exists else 0
+    counts = base + np.arange(1, len(batch) + 1, dtype="int64")
+    state.update((int(counts[-1]),))
+    yield pd.DataFrame(
+        {
+            "seq": batch["seq"].astype("int64").to_numpy(),
+            "pos": batch["pos"].astype("int64").to_numpy(),
+            "word": np.full(len(batch), key[0], dtype=object),
+            "count": counts,
+        }
+    )
 
 
 WINDOW_ROW_STATE = StructType(
@@ -251,35 +238,29 @@ WINDOW_ROW_OUTPUT = StructType(
 )
 
 
-class RunningWindowAggregate(StatefulProcessor):
+def running_window_aggregate(size_us: int, lateness_us: int):
     """Per (window, key), the running aggregate after every new row in seq
     order: own id, sum of non-null ages so far (null while all are null),
-    earliest time so far. Rows not after the greatest seq seen are copies and
-    are ignored. A timer at the window's end plus the lateness frees the
-    state once no row of the window can still arrive."""
+    earliest time so far. Rows not after the greatest seq seen are copies
+    and are ignored. The timeout at the window's end plus the lateness frees
+    the state once no row of the window can still arrive."""
 
-    def __init__(self, size_us: int, lateness_us: int):
-        self.size_us, self.lateness_us = size_us, lateness_us
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("agg", WINDOW_ROW_STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def process(key, rows, state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         batch = _concat(rows)
         if batch.empty:
             return
         batch = batch.sort_values("seq", kind="mergesort").drop_duplicates("seq")
-        had = self.state.exists()
-        max_seq, age_sum, first_us = self.state.get() if had else (None, None, None)
+        max_seq, age_sum, first_us = state.get if state.exists else (None, None, None)
         if max_seq is not None:
             batch = batch[batch["seq"] > max_seq]
         if batch.empty:
             return
         ages = batch["age"]
-        known = ages.notna().to_numpy()
         running = ages.fillna(0).astype("int64").to_numpy().cumsum() + (age_sum or 0)
-        seen = known.cumsum() > 0
+        seen = ages.notna().to_numpy().cumsum() > 0
         if age_sum is not None:
             seen[:] = True
         firsts = np.minimum.accumulate(batch["t_us"].astype("int64").to_numpy())
@@ -288,11 +269,8 @@ class RunningWindowAggregate(StatefulProcessor):
         sums = pd.array(running, dtype="Int64")
         sums[~seen] = pd.NA
         window_us, parity = int(key[0]), int(key[1])
-        self.state.update(
-            (int(batch["seq"].iloc[-1]), None if not seen[-1] else int(running[-1]), int(firsts[-1]))
-        )
-        if not had:
-            self.handle.registerTimer(_ceil_ms(window_us + self.size_us + self.lateness_us))
+        state.update((int(batch["seq"].iloc[-1]), int(running[-1]) if seen[-1] else None, int(firsts[-1])))
+        state.setTimeoutTimestamp(max(_ceil_ms(window_us + size_us + lateness_us), state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame(
             {
                 "seq": batch["seq"].astype("int64").to_numpy(),
@@ -304,9 +282,4 @@ class RunningWindowAggregate(StatefulProcessor):
             }
         )
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.state.clear()
-        return iter(())
-
-    def close(self) -> None:
-        pass
+    return process

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Time of the end-of-input marker row: far beyond any real event.
-END_OF_INPUT = "2999-12-31 00:00:00"
+# Time of the end-of-input marker rows: far beyond any real event, and still
+# inside the range of nanosecond timestamps that pandas can hold.
+END_OF_INPUT = "2200-01-01 00:00:00"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
