@@ -198,11 +198,18 @@ def word_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_running_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Every occurrence with its word's running count, carried across batches."""
-    runner.use_rocksdb(spark)
-    return _lines_stream_job(spark, root, "word_running_counts_stream", jobs.running_word_counts, "append", "files").select(
-        "seq", "pos", "word", "count"
-    )
+    """Every occurrence with its word's running count; word totals are
+    carried from batch to batch in a snapshot table."""
+    run = run_folder(spark, "word_running_counts_stream")
+    land, out = f"{run}/landing", f"{run}/counts"
+    sink = jobs.running_word_counts_sink(f"{run}/totals", out)
+
+    def leg() -> None:
+        stream = replay.read(spark, land, TEXT_LINES, FILES_PER_BATCH)
+        runner.run(stream, f"{run}/checkpoint", sink=sink)
+
+    _legs(spark, text_lines(spark, root), land, ["seq"], leg, TEXT_LINES)
+    return spark.read.parquet(out).select("seq", "pos", "word", "count")
 
 
 def word_counts_windowed_stream(spark: SparkSession, root: str) -> DataFrame:

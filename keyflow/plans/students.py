@@ -54,6 +54,12 @@ def join_sizes(spark: SparkSession, root: str) -> DataFrame:
     return J.window_sizes(students(spark, root, "a"), students(spark, root, "b"), "5 seconds")
 
 
+def unmatched(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of either stream that found no partner in their 5-second window,
+    with the partners waiting in the neighbouring windows."""
+    return J.unmatched_rows(students(spark, root, "a"), students(spark, root, "b"), "5 seconds")
+
+
 def late_rows_both(spark: SparkSession, root: str, lateness: str = "10 seconds") -> DataFrame:
     """Rows of both streams that a stream with this allowance would drop."""
 

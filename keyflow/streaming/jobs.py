@@ -229,3 +229,36 @@ __all__ = [
     "valid_transactions",
     "stamp_batches",
 ]
+
+
+def running_word_counts_sink(totals: str, out: str):
+    """``foreachBatch`` sink of per-occurrence running word counts.
+
+    Inside each micro-batch the running counts come from the table operator
+    (blocked, so a frequent word is counted by many tasks); the words'
+    totals before the batch come from the snapshot table ``totals`` and are
+    added with a join on the word; the new totals are committed as the
+    batch's snapshot. Output rows go to the batch's partition of ``out``, so
+    a replayed batch rewrites the same rows from the same snapshot.
+    """
+    from keyflow.operators.words import line_tokens, running_word_counts, word_counts
+    from keyflow.streaming import runner, snapshots
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = batch.filter(F.col("seq").isNotNull()).persist()
+        toks = line_tokens(lines)
+        local = running_word_counts(toks)
+        prior = snapshots.before(spark, totals, batch_id)
+        if prior is not None:
+            local = local.join(prior.withColumnRenamed("count", "_prior"), "word", "left").select(
+                "seq", "pos", "word", (F.col("count") + F.coalesce("_prior", F.lit(0))).alias("count")
+            )
+        runner.changelog_sink(out)(local, batch_id)
+        counts = word_counts(toks).select("word", F.col("count").cast("long").alias("count"))
+        if prior is not None:
+            counts = prior.unionByName(counts).groupBy("word").agg(F.sum("count").cast("long").alias("count"))
+        snapshots.commit(counts, totals, batch_id)
+        lines.unpersist()
+
+    return sink

@@ -91,7 +91,7 @@ def run_every(
         raise query.exception()
 
 
-def changelog_sink(path: str, extra: dict | None = None) -> Callable[[DataFrame, int], None]:
+def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink writing each micro-batch to the ``batch_id=N``
     partition of a parquet table, replacing that partition if the batch runs
     again."""
@@ -108,11 +108,6 @@ def changelog_sink(path: str, extra: dict | None = None) -> Callable[[DataFrame,
     return write
 
 
-def read_changelog(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a changelog table with their ``batch_id``."""
-    return spark.read.parquet(path)
-
-
 def latest_per_key(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The last reported row of every key: the one with the greatest batch id."""
     packed = F.struct(*[F.col(v) for v in values])

@@ -38,6 +38,7 @@ JOBS = {
     "student_window_join_per_arrival": students.joined_per_arrival,
     "student_join_window_sizes": students.join_sizes,
     "late_student_rows": students.late_rows_both,
+    "student_join_unmatched": students.unmatched,
     "transaction_ingest": delivery.transaction_ingest,
     "alert_text_sink": delivery.alert_text_sink,
     "transaction_text_dump": delivery.transaction_text_dump,

@@ -11,6 +11,7 @@ from conftest import at
 
 
 def test_transaction_lines(spark):
+    # Made-up transactions covering sub-millisecond times, negative ids, NaN and nulls.
     rows = [
         (1, 7, at(0.0015), at(0), 500.0),
         (2, -3, at(1), at(1), 0.219),

@@ -10,7 +10,7 @@ from keyflow.operators.fraud import fraud_alerts
 from keyflow.operators.joins import window_join
 from keyflow.operators.words import line_tokens, running_word_counts
 from keyflow.plans import streams
-from keyflow.sources.tables import STUDENTS, TEXT_LINES, TRANSACTIONS, students, text_lines
+from keyflow.sources.tables import TRANSACTIONS, students, text_lines
 from keyflow.streaming import jobs, replay, runner
 
 from conftest import at
@@ -82,7 +82,6 @@ def test_event_time_stream_waits_for_late_rows(spark, scratch):
 def test_running_word_counts_stream(spark, small_root):
     got = streams.word_running_counts_stream(spark, small_root)
     want = running_word_counts(line_tokens(text_lines(spark, small_root)))
-    key = lambda r: (r.seq, r.pos)
     assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == sorted(map(tuple, want.select("seq", "pos", "word", "count").collect()), key=lambda r: r[:2])
 
 
@@ -109,3 +108,13 @@ def test_replay_admits_every_row_once(spark, small_root):
     out = streams.rate_limited_replay(spark, small_root).collect()
     assert len(out) == spark.read.parquet(os.path.join(small_root, "card_transactions.parquet")).count()
     assert min(r.batch_id for r in out) == 0
+
+
+def test_processing_time_stamps(spark, small_root):
+    out = streams.stamp_processing_time(spark, small_root).collect()
+    assert len(out) == spark.read.parquet(os.path.join(small_root, "card_transactions.parquet")).count()
+    stamps = {}
+    for r in out:
+        assert r.processed_at is not None
+        stamps.setdefault(r.batch_id, set()).add(r.processed_at)
+    assert all(len(s) == 1 for s in stamps.values())
