@@ -56,17 +56,18 @@ def _legs(
 
 
 def fraud_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Fraud alerts by arrival time with per-account state across micro-batches."""
-    runner.use_rocksdb(spark)
+    """Fraud alerts by arrival time; each account's recent last row is carried
+    from batch to batch, and copies are dropped across batches."""
     run = run_folder(spark, "fraud_alerts_stream")
     land, out = f"{run}/landing", f"{run}/alerts"
+    sink = jobs.fraud_alerts_sink(f"{run}/carry", runner.changelog_sink(out))
 
     def leg() -> None:
-        stream = jobs.fraud_alerts_by_arrival(replay.read(spark, land, TRANSACTIONS, FILES_PER_BATCH))
-        runner.run(stream, f"{run}/checkpoint", path=out)
+        stream = jobs.arrivals_once(replay.read(spark, land, TRANSACTIONS, FILES_PER_BATCH))
+        runner.run(stream, f"{run}/checkpoint", sink=sink)
 
     _legs(spark, transactions(spark, root), land, ["arrival_ts", "seq"], leg, TRANSACTIONS)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("id", "seq", "ts", "amount", "prev_amount")
 
 
 def fraud_alerts_event_time_stream(spark: SparkSession, root: str, lateness: str = "3 days") -> DataFrame:
@@ -85,20 +86,22 @@ def fraud_alerts_event_time_stream(spark: SparkSession, root: str, lateness: str
 
 
 def fraud_detection_job(spark: SparkSession, root: str) -> DataFrame:
-    """The end-to-end detector: stream in, per-account state, one text line
-    per alert in an output folder; returns the alerts with their line."""
-    runner.use_rocksdb(spark)
+    """The end-to-end detector: stream in, recent per-account history carried
+    between batches, one text line per alert in an output folder; returns
+    the alerts with their line."""
     run = run_folder(spark, "fraud_detection_job")
     land, out, text = f"{run}/landing", f"{run}/alerts", f"{run}/alert_lines"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("line", alert_line("id")).persist()
+    def deliver(alerts: DataFrame, batch_id: int) -> None:
+        rows = alerts.withColumn("line", alert_line("id")).persist()
         runner.changelog_sink(out)(rows, batch_id)
         file_sink.write_lines(rows, f"{text}/batch_id={batch_id}", replace=True)
         rows.unpersist()
 
+    sink = jobs.fraud_alerts_sink(f"{run}/carry", deliver)
+
     def leg() -> None:
-        stream = jobs.fraud_alerts_by_arrival(replay.read(spark, land, TRANSACTIONS, FILES_PER_BATCH))
+        stream = jobs.arrivals_once(replay.read(spark, land, TRANSACTIONS, FILES_PER_BATCH))
         runner.run(stream, f"{run}/checkpoint", sink=sink)
 
     _legs(spark, transactions(spark, root), land, ["arrival_ts", "seq"], leg, TRANSACTIONS)

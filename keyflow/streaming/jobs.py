@@ -262,3 +262,58 @@ def running_word_counts_sink(totals: str, out: str):
         lines.unpersist()
 
     return sink
+
+
+def arrivals_once(tx: DataFrame, time_col: str = "arrival_ts", lateness: str = "1 hour") -> DataFrame:
+    """Usable transactions of a stream (account and time present), each
+    re-delivered copy dropped across micro-batches; the watermark on the
+    arrival time bounds how long a seq is remembered."""
+    return (
+        data_rows(tx)
+        .filter(F.col("account_id").isNotNull() & F.col(time_col).isNotNull())
+        .withWatermark(time_col, lateness)
+        .dropDuplicates(["seq", time_col])
+        .select("seq", "account_id", time_col, "amount")
+    )
+
+
+def fraud_alerts_sink(
+    carry: str,
+    on_alerts,
+    small: float = 1.0,
+    large: float = 500.0,
+    timeout: str = "60 seconds",
+    time_col: str = "arrival_ts",
+):
+    """``foreachBatch`` sink applying the fraud rule by arrival time.
+
+    Rows of a micro-batch arrive after every row of earlier batches, so the
+    only history the rule needs is each account's last row from the final
+    ``timeout`` before the batch. That small table is carried in snapshots
+    (``carry``); the batch runs the skew-safe table operator over the
+    carried rows plus its own, keeps the alerts of its own rows and hands
+    them to ``on_alerts(alerts, batch_id)``. Accounts quiet for longer than
+    the timeout drop out of the carried table, which frees their state.
+    """
+    from keyflow.operators.fraud import fraud_alerts
+    from keyflow.streaming import snapshots
+
+    timeout_us = to_micros(timeout)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("_new", F.lit(True)).persist()
+        prior = snapshots.before(spark, carry, batch_id)
+        both = rows if prior is None else rows.unionByName(prior.withColumn("_new", F.lit(False)))
+        alerts = fraud_alerts(both, small, large, timeout, time_col=time_col, dedupe=False)
+        fresh = alerts.join(rows.select("seq").withColumn("_keep", F.lit(True)), "seq", "left_semi")
+        on_alerts(fresh, batch_id)
+        latest = both.agg(F.max(micros(time_col)).alias("m"))
+        last = both.groupBy("account_id").agg(F.max(F.struct(time_col, "seq", "amount")).alias("r")).select(
+            "account_id", F.col(f"r.{time_col}").alias(time_col), F.col("r.seq").alias("seq"), F.col("r.amount").alias("amount")
+        )
+        recent = last.filter(micros(time_col) > latest.scalar() - F.lit(timeout_us))
+        snapshots.commit(recent.select("seq", "account_id", time_col, "amount"), carry, batch_id)
+        rows.unpersist()
+
+    return sink

@@ -118,3 +118,29 @@ def test_processing_time_stamps(spark, small_root):
         assert r.processed_at is not None
         stamps.setdefault(r.batch_id, set()).add(r.processed_at)
     assert all(len(s) == 1 for s in stamps.values())
+
+
+def test_carried_history_fraud_stream_equals_table(spark, small_root):
+    from keyflow.sources.tables import transactions
+
+    got = sorted(r.seq for r in streams.fraud_alerts_stream(spark, small_root).collect())
+    want = sorted(r.seq for r in fraud_alerts(transactions(spark, small_root)).collect())
+    assert got == want
+
+
+def test_carried_history_across_batches(spark, scratch):
+    # Made-up rows: every small/large pair straddles two micro-batches.
+    data = []
+    for i in range(40):
+        data.append((2 * i, 1 + i % 3, at(10 * i), at(10 * i), 0.5))
+        data.append((2 * i + 1, 1 + i % 3, at(10 * i + 5), at(10 * i + 5), 700.0))
+    tx = spark.createDataFrame(data, TRANSACTIONS)
+    land, out, carry, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/carry", f"{scratch}/ck"
+    sink = jobs.fraud_alerts_sink(carry, runner.changelog_sink(out))
+
+    def leg():
+        return runner.run(jobs.arrivals_once(replay.read(spark, land, TRANSACTIONS, 1)), ck, sink=sink)
+
+    stream_in_legs(spark, tx, land, leg, ["arrival_ts", "seq"], legs=2, files=20)
+    got = sorted(r.seq for r in spark.read.parquet(out).collect())
+    assert got == sorted(r.seq for r in fraud_alerts(tx).collect())
