@@ -97,6 +97,20 @@ def read(
     return reader.parquet(folder)
 
 
+def read_text(spark: SparkSession, folder: str, files_per_batch: int | None = 1, bytes_per_batch: str | None = None) -> DataFrame:
+    """Plain text files as a stream of lines (column ``value``), the shape a
+    socket source also produces; admission is capped by files or bytes."""
+    reader = spark.readStream.format("text")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.load(folder)
+
+
 def data_rows(stream: DataFrame) -> DataFrame:
-    """Drop end-of-input markers."""
+    """Drop end-of-input markers (rows without ``seq``); a stream without a
+    ``seq`` column has none."""
+    if "seq" not in stream.columns:
+        return stream
     return stream.filter(F.col("seq").isNotNull())

@@ -144,3 +144,14 @@ def test_carried_history_across_batches(spark, scratch):
     stream_in_legs(spark, tx, land, leg, ["arrival_ts", "seq"], legs=2, files=20)
     got = sorted(r.seq for r in spark.read.parquet(out).collect())
     assert got == sorted(r.seq for r in fraud_alerts(tx).collect())
+
+
+def test_word_totals_over_plain_text_files(spark, scratch):
+    folder = f"{scratch}/text"
+    for i, lines in enumerate([["a b", "a  b"], ["it's", "", "   "]]):
+        spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(f"{folder}/{i}")
+    stream = replay.read_text(spark, f"{folder}/*", files_per_batch=1)
+    out = f"{scratch}/totals"
+    runner.run(jobs.word_totals(stream), f"{scratch}/ck", sink=runner.changelog_sink(out), output_mode="update")
+    totals = runner.latest_per_key(spark.read.parquet(out), ["word"], ["count"])
+    assert sorted(map(tuple, totals.collect())) == [("", 2), ("a", 2), ("b", 2), ("it", 1), ("s", 1)]
