@@ -72,3 +72,27 @@ def every_transaction_as_alert(spark: SparkSession, root: str) -> DataFrame:
     return tx.dropDuplicates(["seq"]).select(
         F.col("account_id").alias("id"), "seq", alert_line("account_id").alias("line")
     )
+
+
+def clock_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions on which the rule by arrival time and the rule by event
+    time disagree: one row per seq that alerts under exactly one clock, with
+    the preceding amount each clock saw (null when that clock found no
+    alert). Late deliveries reorder an account's rows, which is what makes
+    the two clocks differ."""
+    tx = transactions(spark, root)
+    by_arrival = fraud_alerts(tx, SMALL, LARGE, TIMEOUT, time_col="arrival_ts").select(
+        "seq", "id", F.col("prev_amount").alias("arrival_prev_amount")
+    )
+    by_event = fraud_alerts(tx, SMALL, LARGE, TIMEOUT, time_col="ts").select(
+        "seq", F.col("id").alias("_id"), F.col("prev_amount").alias("event_prev_amount")
+    )
+    both = by_arrival.join(by_event, "seq", "full_outer")
+    return both.filter(F.col("id").isNull() | F.col("_id").isNull()).select(
+        "seq",
+        F.coalesce("id", "_id").alias("id"),
+        F.col("id").isNotNull().alias("by_arrival"),
+        F.col("_id").isNotNull().alias("by_event_time"),
+        "arrival_prev_amount",
+        "event_prev_amount",
+    )

@@ -13,6 +13,7 @@ JOBS = {
     "fraud_alerts_daily": fraud.alerts_per_day,
     "fraud_armed_accounts": fraud.armed_each_hour,
     "alert_per_transaction": fraud.every_transaction_as_alert,
+    "fraud_clock_disagreements": fraud.clock_disagreements,
     "small_transactions": transactions.small_amounts,
     "large_transactions": transactions.large_amounts,
     "transaction_quarantine": transactions.quarantined,
