@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 
 import pytest
@@ -6,12 +5,6 @@ import pytest
 from keyflow.session import build_session
 
 DATA = os.environ["TEST_DATA_DIR"]
-T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def at(seconds: float) -> dt.datetime:
-    """A time ``seconds`` after 2024-01-01 00:00:00 UTC."""
-    return T0 + dt.timedelta(seconds=seconds)
 
 
 @pytest.fixture(scope="session")
@@ -37,10 +30,3 @@ def odd_root():
     if not os.path.isdir(path):
         pytest.skip("no table copy with odd rows")
     return path
-
-
-def seconds_of(ts: dt.datetime) -> float:
-    """Seconds from 2024-01-01 UTC of a collected timestamp (naive means UTC)."""
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return (ts - T0).total_seconds()

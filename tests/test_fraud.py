@@ -7,7 +7,7 @@ import pytest
 from keyflow.operators.fraud import armed_accounts, fraud_alerts
 from keyflow.sources.tables import TRANSACTIONS
 
-from conftest import at, seconds_of
+from moments import at, seconds_of
 
 NAN = float("nan")
 

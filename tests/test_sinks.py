@@ -7,7 +7,7 @@ from keyflow.functions.render import aggregate_line, transaction_line
 from keyflow.sinks import files, jdbc
 from keyflow.sources.tables import TRANSACTIONS
 
-from conftest import at
+from moments import at
 
 
 def test_transaction_lines(spark):

@@ -13,7 +13,7 @@ from keyflow.plans import streams
 from keyflow.sources.tables import TRANSACTIONS, students, text_lines
 from keyflow.streaming import jobs, replay, runner
 
-from conftest import at
+from moments import at
 
 
 @pytest.fixture()

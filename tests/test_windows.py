@@ -3,7 +3,7 @@
 from keyflow.operators.windows import early_firings, window_aggregate, window_aggregate_per_row
 from keyflow.sources.tables import STUDENTS
 
-from conftest import at, seconds_of
+from moments import at, seconds_of
 
 
 def demo_students(spark, prefix="a", n=10, delay=0):
