@@ -71,18 +71,19 @@ def fraud_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_alerts_event_time_stream(spark: SparkSession, root: str, lateness: str = "3 days") -> DataFrame:
-    """Fraud alerts on event time: rows wait for the lateness allowance, and
-    the end of the replay releases the rows still waiting."""
-    runner.use_rocksdb(spark)
+    """Fraud alerts on event time: each micro-batch decides the rows that the
+    lateness allowance has made final, and the end of the replay releases the
+    rest."""
     run = run_folder(spark, "fraud_alerts_event_time_stream")
     land, out = f"{run}/landing", f"{run}/alerts"
+    sink = jobs.event_time_fraud_sink(f"{run}/work", runner.changelog_sink(out), lateness=lateness)
 
     def leg() -> None:
-        stream = jobs.fraud_alerts_by_event_time(replay.read(spark, land, TRANSACTIONS, FILES_PER_BATCH), lateness=lateness)
-        runner.run(stream, f"{run}/checkpoint", path=out)
+        stream = jobs.events_once(replay.read(spark, land, TRANSACTIONS, FILES_PER_BATCH), lateness)
+        runner.run(stream, f"{run}/checkpoint", sink=sink)
 
     _legs(spark, transactions(spark, root), land, ["arrival_ts", "seq"], leg, TRANSACTIONS, close_times=["ts", "arrival_ts"])
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("id", "seq", "ts", "amount", "prev_amount")
 
 
 def fraud_detection_job(spark: SparkSession, root: str) -> DataFrame:

@@ -317,3 +317,112 @@ def fraud_alerts_sink(
         rows.unpersist()
 
     return sink
+
+
+def event_time_fraud_sink(
+    work: str,
+    on_alerts,
+    small: float = 1.0,
+    large: float = 500.0,
+    timeout: str = "60 seconds",
+    lateness: str = "3 days",
+):
+    """``foreachBatch`` sink applying the fraud rule on event time.
+
+    Rows become final once no older row can still arrive: the stream's
+    watermark is the newest event time seen minus ``lateness``. Each
+    micro-batch appends its rows to a pending log partitioned by event hour
+    (written once, never rewritten), advances the watermark, and decides
+    only the newly final range [previous watermark, watermark): those rows,
+    read back by partition pruning, plus each account's last decided row
+    within the timeout (a small carried snapshot) go through the skew-safe
+    table operator. No row of a hot account ever waits in a per-key state,
+    and every batch's work is proportional to the rows it makes final.
+
+    Rows without ``seq`` are end-of-input markers: they only move the
+    watermark. Rows older than the previous watermark arrive too late and
+    are ignored, as an event-time stream drops them.
+    """
+    import uuid
+
+    from keyflow.operators.fraud import fraud_alerts
+    from keyflow.streaming import snapshots
+
+    timeout_us, lateness_us, hour_us = to_micros(timeout), to_micros(lateness), to_micros("1 hour")
+    pending, commits = f"{work}/pending", f"{work}/pending/_commits"
+
+    def committed_attempts(spark) -> dict[int, str]:
+        p = spark._jvm.org.apache.hadoop.fs.Path(commits)
+        fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return {}
+        latest: dict[int, tuple[int, str]] = {}
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            k = int(name.split("-")[0])
+            if k not in latest or status.getModificationTime() >= latest[k][0]:
+                latest[k] = (status.getModificationTime(), name)
+        return {k: v[1] for k, v in latest.items()}
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        clock = snapshots.before(spark, f"{work}/clock", batch_id)
+        prev_max = None if clock is None else clock.first()["max_us"]
+        batch_max = batch.agg(F.max(micros("ts"))).first()[0]
+        seen = [v for v in (prev_max, batch_max) if v is not None]
+        new_max = max(seen) if seen else None
+        prev_wm = None if prev_max is None else prev_max - lateness_us
+        new_wm = None if new_max is None else new_max - lateness_us
+        rows = batch.filter(F.col("seq").isNotNull() & F.col("account_id").isNotNull() & F.col("ts").isNotNull())
+        if prev_wm is not None:
+            rows = rows.filter(micros("ts") >= F.lit(prev_wm))
+        attempt = f"{batch_id:020d}-{uuid.uuid4().hex[:12]}"
+        (
+            rows.select("seq", "account_id", "ts", "amount")
+            .withColumn("hour", F.floor(micros("ts") / F.lit(hour_us)).cast("long"))
+            .withColumn("attempt", F.lit(attempt))
+            .repartition("hour")
+            .write.mode("append")
+            .partitionBy("hour", "attempt")
+            .parquet(pending)
+        )
+        spark.createDataFrame([(attempt,)], "attempt string").write.text(f"{commits}/{attempt}")
+        carry = snapshots.before(spark, f"{work}/carry", batch_id)
+        if new_wm is not None and (prev_wm is None or new_wm > prev_wm):
+            valid = [a for k, a in committed_attempts(spark).items() if k <= batch_id]
+            lo = prev_wm if prev_wm is not None else -(2**62)
+            final = (
+                spark.read.parquet(pending)
+                .filter(F.col("attempt").isin(valid))
+                .filter(F.col("hour") >= F.lit(lo // hour_us))
+                .filter(F.col("hour") <= F.lit(new_wm // hour_us))
+                .filter((micros("ts") >= F.lit(lo)) & (micros("ts") < F.lit(new_wm)))
+                .select("seq", "account_id", "ts", "amount")
+            )
+            both = final if carry is None else final.unionByName(carry)
+            alerts = fraud_alerts(both, small, large, timeout, time_col="ts", dedupe=False)
+            on_alerts(alerts.join(final.select("seq"), "seq", "left_semi"), batch_id)
+            last = both.groupBy("account_id").agg(F.max(F.struct("ts", "seq", "amount")).alias("r"))
+            carry = last.select(
+                F.col("r.seq").alias("seq"), "account_id", F.col("r.ts").alias("ts"), F.col("r.amount").alias("amount")
+            ).filter(micros("ts") >= F.lit(new_wm - timeout_us))
+        if carry is not None:
+            snapshots.commit(carry, f"{work}/carry", batch_id)
+        if new_max is not None:
+            snapshots.commit(spark.createDataFrame([(new_max,)], "max_us long"), f"{work}/clock", batch_id)
+        batch.unpersist()
+
+    return sink
+
+
+def events_once(tx: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """Transactions of a stream with re-delivered copies dropped across
+    micro-batches (remembered until the event-time watermark passes them);
+    end-of-input markers pass through."""
+    marked = tx.withColumn("_key", F.coalesce(F.col("seq"), F.lit(-1).cast("long")))
+    return (
+        marked.withWatermark("ts", lateness)
+        .dropDuplicates(["_key", "ts"])
+        .drop("_key")
+    )

@@ -155,3 +155,16 @@ def test_word_totals_over_plain_text_files(spark, scratch):
     runner.run(jobs.word_totals(stream), f"{scratch}/ck", sink=runner.changelog_sink(out), output_mode="update")
     totals = runner.latest_per_key(spark.read.parquet(out), ["word"], ["count"])
     assert sorted(map(tuple, totals.collect())) == [("", 2), ("a", 2), ("b", 2), ("it", 1), ("s", 1)]
+
+
+def test_event_time_sink_decides_final_ranges(spark, scratch):
+    tx = random_transactions(spark, shuffle_times=True, seed=9)
+    land, out, work, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/work", f"{scratch}/ck"
+    sink = jobs.event_time_fraud_sink(work, runner.changelog_sink(out), lateness="15 minutes")
+
+    def leg():
+        return runner.run(jobs.events_once(replay.read(spark, land, TRANSACTIONS, 1), "15 minutes"), ck, sink=sink)
+
+    stream_in_legs(spark, tx, land, leg, ["arrival_ts", "seq"], close_times=["ts", "arrival_ts"])
+    got = sorted(r.seq for r in spark.read.parquet(out).collect())
+    assert got == sorted(r.seq for r in fraud_alerts(tx, time_col="ts").collect())
