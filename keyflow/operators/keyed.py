@@ -14,8 +14,9 @@ repair the block boundaries with a small per-block aggregate:
   block adds the totals of its key's earlier blocks.
 
 Re-delivered copies of a row (same ``seq``) agree on every column, so they
-fall into the same key and block; ``dedupe`` removes them inside the same
-exchange that the window needs, instead of paying for a separate shuffle.
+fall into the same key and block; ``partition_with_block`` removes them
+inside the exchange that the window needs, instead of paying for a separate
+shuffle.
 """
 
 from __future__ import annotations
