@@ -13,10 +13,10 @@ repair the block boundaries with a small per-block aggregate:
 * ``running_aggregates``: running count, sums and minima per key, where each
   block adds the totals of its key's earlier blocks.
 
-Re-delivered copies of a row (same ``seq``) agree on every column, so they
-fall into the same key and block; ``partition_with_block`` removes them
-inside the exchange that the window needs, instead of paying for a separate
-shuffle.
+Re-delivered copies of a row (same ``seq``) agree on every column;
+``partition_with_block`` collapses them with a map-side partial aggregate
+before the keyed exchange, so a large group of copies never piles into one
+task.
 """
 
 from __future__ import annotations
@@ -38,17 +38,17 @@ def _names(cols: str | Sequence[str]) -> list[str]:
 def partition_with_block(df: DataFrame, keys: Sequence[str], block: Column, dedupe_on: str | None) -> DataFrame:
     """Hash-partition by ``keys`` and a block column; drop copies sharing ``dedupe_on``.
 
-    One exchange serves both the copy removal and any later window, join or
-    aggregate over ``keys + block``.
+    Copies agree on every column, so a distinct over all columns removes
+    them. It runs before the keyed exchange: its partial aggregate collapses
+    copies inside every map task, so even a group of copies holding a large
+    share of all rows reaches the shuffle as one row per task. The keyed
+    exchange then serves every later window, join or aggregate over
+    ``keys + block``.
     """
+    out = df.distinct() if dedupe_on is not None else df
     # A non-nullable block keeps the optimizer from inferring null filters on
     # join keys, which would make the two uses of this exchange differ.
-    out = df.withColumn(BLOCK, F.coalesce(block, F.lit(0).cast("long"))).repartition(*keys, BLOCK)
-    if dedupe_on is not None:
-        # Copies agree on every column, so a distinct over all columns removes
-        # them with a hash aggregate (first() over strings would need a sort).
-        out = out.distinct()
-    return out
+    return out.withColumn(BLOCK, F.coalesce(block, F.lit(0).cast("long"))).repartition(*keys, BLOCK)
 
 
 def previous_row(

@@ -47,10 +47,9 @@ def window_totals(tx: DataFrame, window: str = "1 minute") -> DataFrame:
     rows = tx.filter(F.col("account_id").isNotNull() & F.col("ts").isNotNull()).select(
         "seq", "account_id", "ts", "amount"
     )
-    # Copies fall into the same account and window: remove them inside the
-    # aggregation's own partitioning rather than with a shuffle on seq.
-    rows = rows.withColumn("window_start", bucket_start("ts", size))
-    deduped = rows.repartition("account_id", "window_start").dropDuplicates(["account_id", "window_start", "seq"])
+    # Copies agree on every column: a distinct collapses them map-side
+    # before its shuffle, and the totals then combine partially as well.
+    deduped = rows.distinct().withColumn("window_start", bucket_start("ts", size))
     a = F.col("amount")
     ok = a.isNotNull() & ~F.isnan(a)
     return deduped.groupBy("account_id", "window_start").agg(
