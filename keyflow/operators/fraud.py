@@ -60,7 +60,7 @@ def fraud_alerts(
         time_col=time_col,
         order=["seq"],
         carry=["amount"],
-        horizon_us=timeout_us,
+        block_us=timeout_us,
         dedupe_on="seq" if dedupe else None,
         keep=is_large(F.col("amount"), large),
     )
@@ -109,7 +109,7 @@ def armed_accounts(
         time_col=time_col,
         order=["seq"],
         carry=[],
-        horizon_us=timeout_us,
+        block_us=timeout_us,
         dedupe_on="seq",
         keep=is_small(F.col("amount"), small),
     )

@@ -3,15 +3,18 @@
 A keyed stream processes each key's rows in order. On a table that becomes a
 window function partitioned by the key, which sends every row of a key to one
 task: a key holding a third of all rows would make one task read a third of
-the data. The helpers here split every key into blocks (time buckets or
-counter ranges), do the ordered work inside each block in parallel, and then
-repair the block boundaries with a small per-block aggregate:
-
-* ``previous_row`` / ``next_row``: the neighbouring row of the same key,
-  exact whenever the neighbour lies within a horizon (for detectors that only
-  look a bounded time back or ahead),
-* ``running_aggregates``: running count, sums and minima per key, where each
-  block adds the totals of its key's earlier blocks.
+the data. The helpers here find the hot keys first (keys holding more than a
+small share of all rows; there can be at most 1/share of them) and cut only
+those into blocks of their order (time buckets or counter ranges). Every
+block, and every ordinary key as a whole, is processed in parallel; the
+boundaries between a hot key's blocks are repaired with a small per-block
+table:
+
+* ``previous_row`` / ``next_row``: the neighbouring row of the same key, exact
+  at any distance; a block's first (last) row takes its neighbour from the
+  previous (next) non-empty block of its key,
+* ``running_aggregates``: running count, sums, minima and maxima per key,
+  where each block adds the totals of its key's earlier blocks.
 
 Re-delivered copies of a row (same ``seq``) agree on every column;
 ``partition_with_block`` collapses them with a map-side partial aggregate
@@ -29,26 +32,94 @@ from pyspark.sql import functions as F
 from keyflow.functions.timecols import bucket
 
 BLOCK = "_block"
+HOT = "_hot"
+
+# Keys holding more than this share of all rows are cut into blocks.
+HOT_SHARE = 0.001
 
 
 def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def partition_with_block(df: DataFrame, keys: Sequence[str], block: Column, dedupe_on: str | None) -> DataFrame:
-    """Hash-partition by ``keys`` and a block column; drop copies sharing ``dedupe_on``.
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_SHARE, total_of: DataFrame | None = None) -> DataFrame:
+    """Keys holding more than ``share`` of the rows of ``df``, with a flag.
+
+    Counting combines partially before its (small) shuffle. At most
+    ``1 / share`` keys can qualify, so the result is small by construction.
+    ``total_of`` names the frame whose row count is the base of the share
+    (by default ``df``); a plain scan keeps that count cheap.
+    """
+    total = (df if total_of is None else total_of).select(F.count(F.lit(1))).scalar()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > F.lit(share) * total).select(*keys, F.lit(True).alias(HOT))
+
+
+def partition_with_block(
+    df: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    dedupe_on: str | None,
+    hot_share: float | None = HOT_SHARE,
+) -> DataFrame:
+    """Drop copies, mark hot keys and hash-partition by ``keys`` and a block.
 
     Copies agree on every column, so a distinct over all columns removes
-    them. It runs before the keyed exchange: its partial aggregate collapses
-    copies inside every map task, so even a group of copies holding a large
-    share of all rows reaches the shuffle as one row per task. The keyed
-    exchange then serves every later window, join or aggregate over
-    ``keys + block``.
+    them; it runs before the keyed exchange, and its partial aggregate
+    collapses copies inside every map task. Hot keys get ``block`` (plus one)
+    as their block, every other key block 0, so only hot keys are split. The
+    hot-key table holds at most ``1 / hot_share`` rows and is broadcast.
+    Without keys (or with ``hot_share`` None) every row is blocked.
     """
     out = df.distinct() if dedupe_on is not None else df
+    if keys and hot_share is not None:
+        out = out.join(F.broadcast(hot_keys(out, keys, hot_share, total_of=df)), list(keys), "left")
+        out = out.withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
+    else:
+        out = out.withColumn(HOT, F.lit(True))
+    blocked = F.when(F.col(HOT), F.coalesce(block, F.lit(0).cast("long")) + F.lit(1)).otherwise(F.lit(0).cast("long"))
     # A non-nullable block keeps the optimizer from inferring null filters on
     # join keys, which would make the two uses of this exchange differ.
-    return out.withColumn(BLOCK, F.coalesce(block, F.lit(0).cast("long"))).repartition(*keys, BLOCK)
+    return out.withColumn(BLOCK, F.coalesce(blocked, F.lit(0).cast("long"))).repartition(*keys, BLOCK)
+
+
+def _neighbour(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    order: Sequence[str],
+    carry: Sequence[str],
+    block_us: int,
+    out: str,
+    dedupe_on: str | None,
+    keep: Column | None,
+    forward: bool,
+) -> DataFrame:
+    fields = [time_col, *order, *[c for c in carry if c not in (time_col, *order)]]
+    base = partition_with_block(df, keys, bucket(time_col, block_us), dedupe_on)
+    w = Window.partitionBy(*keys, BLOCK).orderBy(time_col, *order)
+    # Project the struct first: a window over an expression adds a second window operator.
+    packed = base.withColumn("_row", F.struct(*[F.col(c) for c in fields]))
+    step = F.lead("_row") if forward else F.lag("_row")
+    with_step = packed.withColumn("_near", step.over(w)).drop("_row")
+    if keep is not None:
+        with_step = with_step.filter(keep)
+    # One row per non-empty block of a hot key: its first or last row. The
+    # neighbouring non-empty block's edge comes from a window over this small
+    # table, ordered by block within the key.
+    # The block filter is applied to an aggregate output: a filter on the
+    # grouping columns would be pushed below the keyed exchange, which would
+    # then no longer be shared with the main branch.
+    edges = (
+        packed.groupBy(*keys, BLOCK)
+        .agg((F.min("_row") if forward else F.max("_row")).alias("_edge_row"), F.max(BLOCK).alias("_split"))
+        .filter(F.col("_split") > 0)
+    )
+    wb = Window.partitionBy(*keys).orderBy(BLOCK)
+    across = (F.lead("_edge_row") if forward else F.lag("_edge_row")).over(wb)
+    edge = edges.select(*keys, BLOCK, across.alias("_edge"))
+    joined = with_step.join(edge, [*keys, BLOCK], "left")
+    return joined.withColumn(out, F.coalesce("_near", "_edge")).drop("_near", "_edge", BLOCK, HOT)
 
 
 def previous_row(
@@ -57,39 +128,20 @@ def previous_row(
     time_col: str,
     order: Sequence[str],
     carry: Sequence[str],
-    horizon_us: int,
+    block_us: int,
     out: str = "prev",
     dedupe_on: str | None = None,
     keep: Column | None = None,
 ) -> DataFrame:
     """Add struct column ``out`` = (time, order..., carry...) of the directly
-    preceding row of the same key, in order ``(time_col, *order)``.
+    preceding row of the same key in order ``(time_col, *order)``; null for a
+    key's first row.
 
-    The result is exact whenever the preceding row is less than ``horizon_us``
-    before the row; farther neighbours may be reported as null. Rows are
-    blocked into time buckets of ``horizon_us`` so a hot key spreads over many
-    tasks; the first row of a bucket takes the last row of the previous bucket
-    through a join with a per-bucket aggregate.
-
-    ``keep`` optionally filters the rows that need a neighbour (for example
-    only large amounts) before the boundary join, which keeps that join small.
+    Hot keys are cut into time buckets of ``block_us``. ``keep`` optionally
+    filters the rows that need a neighbour (for example only large amounts)
+    before the boundary join, which keeps that join small.
     """
-    keys = _names(key)
-    fields = [time_col, *order, *carry]
-    base = partition_with_block(df, keys, bucket(time_col, horizon_us), dedupe_on)
-    w = Window.partitionBy(*keys, BLOCK).orderBy(time_col, *order)
-    # Project the struct first: a lag over an expression would add a second window operator.
-    packed = base.withColumn("_row", F.struct(*[F.col(c) for c in fields]))
-    with_lag = packed.withColumn("_lag", F.lag("_row").over(w)).drop("_row")
-    if keep is not None:
-        with_lag = with_lag.filter(keep)
-    lasts = (
-        packed.groupBy(*keys, BLOCK)
-        .agg(F.max("_row").alias("_edge"))
-        .withColumn(BLOCK, F.col(BLOCK) + F.lit(1))
-    )
-    joined = with_lag.join(lasts, [*keys, BLOCK], "left")
-    return joined.withColumn(out, F.coalesce("_lag", "_edge")).drop("_lag", "_edge", BLOCK)
+    return _neighbour(df, _names(key), time_col, order, carry, block_us, out, dedupe_on, keep, forward=False)
 
 
 def next_row(
@@ -98,28 +150,13 @@ def next_row(
     time_col: str,
     order: Sequence[str],
     carry: Sequence[str],
-    horizon_us: int,
+    block_us: int,
     out: str = "next",
     dedupe_on: str | None = None,
     keep: Column | None = None,
 ) -> DataFrame:
-    """Mirror of ``previous_row``: the directly following row of the same key,
-    exact whenever it is less than ``horizon_us`` after the row."""
-    keys = _names(key)
-    fields = [time_col, *order, *carry]
-    base = partition_with_block(df, keys, bucket(time_col, horizon_us), dedupe_on)
-    w = Window.partitionBy(*keys, BLOCK).orderBy(time_col, *order)
-    packed = base.withColumn("_row", F.struct(*[F.col(c) for c in fields]))
-    with_lead = packed.withColumn("_lead", F.lead("_row").over(w)).drop("_row")
-    if keep is not None:
-        with_lead = with_lead.filter(keep)
-    firsts = (
-        packed.groupBy(*keys, BLOCK)
-        .agg(F.min("_row").alias("_edge"))
-        .withColumn(BLOCK, F.col(BLOCK) - F.lit(1))
-    )
-    joined = with_lead.join(firsts, [*keys, BLOCK], "left")
-    return joined.withColumn(out, F.coalesce("_lead", "_edge")).drop("_lead", "_edge", BLOCK)
+    """Mirror of ``previous_row``: the directly following row of the same key."""
+    return _neighbour(df, _names(key), time_col, order, carry, block_us, out, dedupe_on, keep, forward=True)
 
 
 def _add_nullable(a: Column, b: Column) -> Column:
@@ -142,14 +179,15 @@ def running_aggregates(
     """Running count, sums, minima and maxima per key in ``order``.
 
     ``block`` must grow with ``order`` (a time bucket of the first order
-    column, or a counter range). Rows are partitioned by key and block; each
-    row's running value is its block-local running value plus the totals of
-    the key's earlier blocks, found by a window over the small per-block
-    table. ``inclusive=False`` aggregates only the rows strictly before.
+    column, or a counter range). Hot keys are split into blocks; each row's
+    running value is its block-local running value plus the totals of the
+    key's earlier blocks, found by a window over the small per-block table of
+    the hot keys. ``inclusive=False`` aggregates only the rows strictly
+    before.
 
-    With no ``keys`` the whole input is one ordered sequence: blocks still run
-    in parallel, and only the per-block table (one row per block) is ordered
-    in a single task.
+    With no ``keys`` the whole input is one ordered sequence: it is always
+    blocked, blocks run in parallel, and only the per-block table (one row
+    per block) is ordered in a single task.
 
     Output columns are named by the keys of ``sums``/``mins``/``maxes`` and
     by ``count``. Sums skip nulls, are null while every value was null, and
@@ -176,7 +214,17 @@ def running_aggregates(
         block_aggs.append(F.max(src).alias(f"_bx_{name}"))
 
     w_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = base.groupBy(*keys, BLOCK).agg(*block_aggs)
+    # As in ``_neighbour``: filter on an aggregate output so the keyed
+    # exchange stays shared. The block aggregates need fewer columns than the
+    # window, and pruning would then give this branch its own exchange; a
+    # (never null) maximum of a hash over every column, checked in the
+    # filter, keeps the branch's input identical.
+    every = [F.col(c) for c in base.columns if c != HOT]
+    blocks = (
+        base.groupBy(*keys, BLOCK)
+        .agg(*block_aggs, F.max(BLOCK).alias("_split"), F.max(F.xxhash64(*every)).alias("_rows_hash"))
+        .filter((F.col("_split") > 0) & F.col("_rows_hash").isNotNull())
+    )
     offsets = blocks.select(
         *keys,
         BLOCK,
@@ -196,4 +244,4 @@ def running_aggregates(
     for n in maxes:
         cols.append(F.greatest(F.col(f"_ox_{n}"), F.col(f"_lx_{n}")).alias(n))
     helper = [c for c in joined.columns if c.startswith(("_lc", "_ls_", "_lm_", "_lx_", "_oc", "_os_", "_om_", "_ox_"))]
-    return joined.select(*[c for c in joined.columns if c not in helper and c != BLOCK], *cols)
+    return joined.select(*[c for c in joined.columns if c not in helper and c not in (BLOCK, HOT)], *cols)

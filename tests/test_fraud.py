@@ -112,3 +112,22 @@ def test_armed_accounts_snapshot(spark):
     ]
     out = armed_accounts(tx_frame(spark, rows)).collect()
     assert [(r.id, r.armed_seq, int(seconds_of(r.at))) for r in out] == [(1, 0, 3600)]
+
+
+def test_against_sequential_model_with_mostly_quiet_accounts(spark):
+    # Made-up transactions: one hot account, a few busy ones and many quiet ones,
+    # so both split (hot) and whole (ordinary) accounts are exercised.
+    rng = random.Random(21)
+    rows = []
+    t_ms = 0
+    for seq in range(8000):
+        t_ms += rng.choice([100, 1000, 20000, 59000, 61000])
+        r = rng.random()
+        acct = 1 if r < 0.3 else (rng.randint(2, 6) if r < 0.6 else rng.randint(100, 5000))
+        amt = rng.choice([0.5, 20.0, 600.0, 900.0, NAN])
+        rows.append((seq, acct, t_ms, amt))
+    expected = sequential_model(rows, timeout=60000)
+    rows = [(seq, acct, t_ms / 1000, amt) for seq, acct, t_ms, amt in rows]
+    got = sorted(r.seq for r in fraud_alerts(tx_frame(spark, rows)).collect())
+    assert got == expected
+    assert len(expected) > 50

@@ -13,7 +13,8 @@ def test_running_aggregates_match_brute_force_across_many_blocks(spark):
     rng = random.Random(3)
     rows = []
     for seq in range(3000):
-        key = "hot" if rng.random() < 0.5 else rng.choice("abcdef")
+        r = rng.random()
+        key = "hot" if r < 0.5 else (rng.choice("abcdef") if r < 0.7 else f"quiet{rng.randint(0, 5000)}")
         val = rng.choice([None, 1.5, -2.0, 10.0, 0.25])
         rows.append((seq, key, val))
     df = spark.createDataFrame(rows, "seq long, k string, v double")
