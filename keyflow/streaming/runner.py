@@ -25,7 +25,8 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 def use_rocksdb(spark: SparkSession) -> None:
     """State kept per key across micro-batches lives in RocksDB: it spills to
-    local disk and checkpoints incrementally, so state can outgrow memory."""
+    local disk and checkpoints incrementally, so state can outgrow memory and
+    commits stay cheap. Every stream started through this module uses it."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
@@ -54,6 +55,7 @@ def run(
     Either ``sink`` (a ``foreachBatch`` function) or ``path`` (a file sink
     of ``fmt``) receives the output.
     """
+    use_rocksdb(stream.sparkSession)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
@@ -76,6 +78,7 @@ def run_every(
 ) -> None:
     """Run on a processing-time trigger until all available input is
     processed, then stop: open windows are reported every ``interval``."""
+    use_rocksdb(stream.sparkSession)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .outputMode(output_mode)
