@@ -1 +1 @@
-"""keyflow.functions"""
+"""Column expressions: the tokenizer, exact time buckets and record rendering."""

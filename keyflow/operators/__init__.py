@@ -1 +1,2 @@
-"""keyflow.operators"""
+"""Table operators: the fraud rule, skew-safe running aggregates, window
+aggregates, window joins, lateness and bounded-memory sketches."""

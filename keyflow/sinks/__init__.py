@@ -1 +1 @@
-"""keyflow.sinks"""
+"""Sinks: text folders, versioned keyed tables and JDBC delivery."""

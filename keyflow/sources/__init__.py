@@ -1 +1 @@
-"""keyflow.sources"""
+"""Declared schemas and readers of the keyed event tables."""

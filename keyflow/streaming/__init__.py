@@ -1 +1,2 @@
-"""keyflow.streaming"""
+"""Stream forms of the operators: ordered replay source, stateful processors,
+carried snapshots and the runner that drives streams to completion."""
