@@ -31,6 +31,8 @@ BAND = 5
 BANDS = REGISTERS // BAND
 # Log-likelihood that an overlap may fall short of the best one: five standard deviations.
 SLACK = 12.5
+# Documents that are compared with those of another block at once.
+BLOCK = 128
 
 
 def _first_times(hashes: np.ndarray, owner: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -150,6 +152,71 @@ def _confirm(percent: int):
     return run
 
 
+def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each set of one list has in common with each of the other."""
+    each = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])) for sets in (a, b)]
+    common, out = np.intersect1d(each[0][0], each[1][0]), np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, len(common), 1 << 14):
+        part, sides = common[start : start + (1 << 14)], []
+        for hashes, owner in each:
+            at = np.minimum(np.searchsorted(part, hashes), len(part) - 1)
+            has = part[at] == hashes
+            side = np.zeros((owner[-1] + 1, len(part)), np.float32)
+            side[owner[has], at[has]] = 1
+            sides.append(side)
+        out += sides[0] @ sides[1].T
+    return out
+
+
+def _meet(percent: int):
+    """One link for each two components that have one between the documents of two blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for x, y in zip(batch["docs_a"], batch["docs_b"], strict=True):
+                ids, groups, sets = [], [], []
+                for docs in (x.values, y.values):
+                    ids.append(docs.field("id").to_numpy())
+                    groups.append(docs.field("component").to_numpy())
+                    sets.append([np.frombuffer(s.as_py(), np.uint64) for s in docs.field("shingles")])
+                sizes = [np.array([len(s) for s in side]) for side in sets]
+                same = overlaps(*sets)
+                near = (100 * same >= percent * (sizes[0][:, None] + sizes[1][None] - same)) & (groups[0][:, None] != groups[1][None])
+                i, j = np.nonzero(near)
+                _, once = np.unique(np.stack((groups[0][i], groups[1][j])), axis=1, return_index=True)
+                found.append(np.stack((ids[0][i[once]], ids[1][j[once]])))
+            links = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+            yield _batch(a=pa.array(links[0]), b=pa.array(links[1]))
+
+    return run
+
+
+def _between(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links that join different components, one for each two blocks of documents at least.
+
+    ``member`` has (id, first, component) for the documents of buckets that hold
+    several components. Buckets that share a document form a family. Its
+    documents are dealt to blocks of a bounded size, those of a large component
+    to blocks of their own. All blocks of a family meet, but for two of the same
+    component: the work grows with the number of documents times that of those
+    outside the large components, and no pair of documents becomes a row."""
+    families = connected(member.where("id <> first").select("id", "first").distinct()).withColumnRenamed("component", "family")
+    people = saved(families.join(member.select("id", "component").distinct(), "id"), "families")
+    sizes = people.groupBy("family", "component").agg(F.count("*").alias("n"))
+    large = F.col("n") >= BLOCK // 2
+    pools = sizes.groupBy("family").agg(F.sum(F.when(~large, F.col("n"))).alias("pool"))
+    number = F.pmod(F.xxhash64(F.when(large, F.col("id")).otherwise(F.col("component"))), F.ceil(F.when(large, F.col("n")).otherwise(F.col("pool")) / BLOCK))
+    placed = people.join(sizes, ["family", "component"]).join(pools, "family")
+    placed = placed.select("family", "id", "component", F.struct(F.when(large, F.col("component")).alias("of"), number.alias("number")).alias("block"))
+    blocks = saved(placed.join(sets, "id").groupBy("family", "block").agg(F.collect_list(F.struct("id", "component", "shingles")).alias("docs")), "blocks")
+    names = blocks.select("family", "block")
+    pairs = names.join(names.withColumnRenamed("block", "other"), "family").where("block <= other and not (block.of is not null and block.of <=> other.of)")
+    pairs = pairs.join(blocks.withColumnRenamed("docs", "docs_a"), ["family", "block"])
+    pairs = pairs.join(blocks.toDF("family", "other", "docs_b"), ["family", "other"])
+    return pairs.select("docs_a", "docs_b").mapInArrow(_meet(percent), "a long, b long")
+
+
 def _both(pairs: DataFrame, table: DataFrame) -> DataFrame:
     """Add the columns of ``table`` for both ids of each pair."""
     for side in ("a", "b"):
@@ -169,9 +236,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Copies are joined through one of them before any search. Within a bucket
     of equal bands, each document is first compared with the bucket's smallest
-    id alone; a second search compares all members that are not connected by
-    then. So a large group costs one comparison for each member, and no link
-    between groups is passed over."""
+    id alone; documents that share a bucket but aren't connected by then are
+    compared in blocks. So a large group costs one comparison for each member,
+    and no link between groups is passed over."""
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = saved(docs.mapInArrow(_sketch(shingle), "id long, n long, digest binary, registers binary"), "sketches")
     filled = sketches.where("n > 0 and id is not null")
@@ -196,15 +263,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = saved(confirmed(stars.groupBy("a").agg(F.max_by("b", "guess").alias("b"))), "links")
     groups = connected(links)
 
-    member = buckets.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    member = buckets.join(groups, "id", "left").select("band", "id", "first", F.coalesce("component", "id").alias("component"))
     split = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    member = saved(member.join(split.select("band"), "band", "leftsemi"), "split")
-    kinds = member.select("band", "component").distinct()
-    meeting = kinds.join(kinds.select("band", F.col("component").alias("other")), "band").where("component < other")
-    left = member.select("band", "component", F.col("id").alias("a"))
-    right = member.select("band", F.col("component").alias("other"), F.col("id").alias("b"))
-    rest = meeting.join(left, ["band", "component"]).join(right, ["band", "other"]).select("a", "b")
-    groups = connected(links.unionByName(confirmed(likely(rest).select("a", "b"))))
+    member = saved(member.join(split.select("band"), "band", "leftsemi").drop("band").distinct(), "split")
+    groups = connected(links.unionByName(_between(member, sets, percent)))
 
     named = sketches.select("id", "n", "digest").join(copies, ["digest", "n"], "left")
     named = named.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
