@@ -195,14 +195,14 @@ def _meet(percent: int):
 def _between(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The links that join different components, one for each two blocks of documents at least.
 
-    ``member`` has (id, first, component) for the documents of buckets that hold
-    several components. Buckets that share a document form a family. Its
-    documents are dealt to blocks of a bounded size, those of a large component
+    ``member`` has (id, component, low) for the documents of buckets that hold
+    several components, of which low is the smallest. Components that meet in
+    buckets, directly or through others, form a family. Its documents are dealt to blocks of a bounded size, those of a large component
     to blocks of their own. All blocks of a family meet, but for two of the same
     component: the work grows with the number of documents times that of those
     outside the large components, and no pair of documents becomes a row."""
-    families = connected(member.where("id <> first").select("id", "first").distinct()).withColumnRenamed("component", "family")
-    people = saved(families.join(member.select("id", "component").distinct(), "id"), "families")
+    families = connected(member.where("component <> low").select("component", "low").distinct()).toDF("component", "family")
+    people = saved(families.join(member.select("id", "component").distinct(), "component"), "families")
     sizes = people.groupBy("family", "component").agg(F.count("*").alias("n"))
     large = F.col("n") >= BLOCK // 2
     pools = sizes.groupBy("family").agg(F.sum(F.when(~large, F.col("n"))).alias("pool"))
@@ -263,9 +263,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = saved(confirmed(stars.groupBy("a").agg(F.max_by("b", "guess").alias("b"))), "links")
     groups = connected(links)
 
-    member = buckets.join(groups, "id", "left").select("band", "id", "first", F.coalesce("component", "id").alias("component"))
+    member = buckets.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     split = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    member = saved(member.join(split.select("band"), "band", "leftsemi").drop("band").distinct(), "split")
+    member = saved(member.join(split.select("band", "low"), "band").drop("band").distinct(), "split")
     groups = connected(links.unionByName(_between(member, sets, percent)))
 
     named = sketches.select("id", "n", "digest").join(copies, ["digest", "n"], "left")
