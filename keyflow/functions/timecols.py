@@ -44,7 +44,7 @@ def micros(col: str | Column) -> Column:
 
 def floor_div(value: Column, size: int) -> Column:
     """Exact floor division of a BIGINT column by a positive constant."""
-    return ((value - F.pmod(value, F.lit(size))) / F.lit(size)).cast("long")
+    return F.call_function("div", value - F.pmod(value, F.lit(size)), F.lit(size).cast("long"))
 
 
 def bucket(col: str | Column, size_us: int) -> Column:

@@ -23,14 +23,21 @@ from keyflow.sinks import jdbc
 from keyflow.sources.tables import STUDENTS, TEXT_LINES, TRANSACTIONS, students, text_lines, transactions
 from keyflow.streaming import jobs, replay, runner
 
-FILES_PER_LEG = 2
-FILES_PER_BATCH = 1
+# A landed file holds about so many rows, so their number grows with the table.
+ROWS_PER_FILE = 2_000_000
+
+ALERTS = "id long, seq long, ts timestamp, amount double, prev_amount double"
 
 
 def _split_point(df: DataFrame, col: str = "seq"):
     return df.agg(F.percentile_approx(col, 0.5, 10_000)).first()[0]
 
 
+def files_per_leg(rows: int) -> int:
+    """The number of files that half of a table of so many rows lands in: two or more."""
+    return max(2, -(-rows // (2 * ROWS_PER_FILE)))
+
+
 def _legs(
     spark: SparkSession,
     table: DataFrame,
@@ -42,10 +49,10 @@ def _legs(
 ) -> None:
     """Land the first half of ``table`` (by seq), run; land the rest, run
     again from the checkpoint; optionally close the replay and run once more."""
-    split = _split_point(table)
-    replay.stage(table.filter(F.col("seq") < F.lit(split)), land, order, FILES_PER_LEG, prefix="a")
+    split, files = _split_point(table), files_per_leg(table.count())
+    replay.stage(table.filter(F.col("seq") < F.lit(split)), land, order, files, prefix="a")
     run_leg()
-    replay.stage(table.filter(F.col("seq") >= F.lit(split)), land, order, FILES_PER_LEG, prefix="b")
+    replay.stage(table.filter(F.col("seq") >= F.lit(split)), land, order, files, prefix="b")
     run_leg()
     if close_times:
         replay.close(spark, land, schema, close_times)
@@ -63,11 +70,11 @@ def fraud_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     sink = jobs.fraud_alerts_sink(f"{run}/carry", runner.changelog_sink(out))
 
     def leg() -> None:
-        stream = jobs.arrivals_once(replay.read(spark, land, TRANSACTIONS, FILES_PER_BATCH))
+        stream = jobs.arrivals_once(replay.read(spark, land, TRANSACTIONS, replay.share_of_files(spark, land)))
         runner.run(stream, f"{run}/checkpoint", sink=sink)
 
     _legs(spark, transactions(spark, root), land, ["arrival_ts", "seq"], leg, TRANSACTIONS)
-    return spark.read.parquet(out).select("id", "seq", "ts", "amount", "prev_amount")
+    return spark.read.schema(ALERTS).parquet(out).drop("batch_id")
 
 
 def fraud_alerts_event_time_stream(spark: SparkSession, root: str, lateness: str = "3 days") -> DataFrame:
@@ -79,11 +86,11 @@ def fraud_alerts_event_time_stream(spark: SparkSession, root: str, lateness: str
     sink = jobs.event_time_fraud_sink(f"{run}/work", runner.changelog_sink(out), lateness=lateness)
 
     def leg() -> None:
-        stream = jobs.events_once(replay.read(spark, land, TRANSACTIONS, FILES_PER_BATCH), lateness)
+        stream = jobs.events_once(replay.read(spark, land, TRANSACTIONS, replay.share_of_files(spark, land)), lateness)
         runner.run(stream, f"{run}/checkpoint", sink=sink)
 
     _legs(spark, transactions(spark, root), land, ["arrival_ts", "seq"], leg, TRANSACTIONS, close_times=["ts", "arrival_ts"])
-    return spark.read.parquet(out).select("id", "seq", "ts", "amount", "prev_amount")
+    return spark.read.schema(ALERTS).parquet(out).drop("batch_id")
 
 
 def fraud_detection_job(spark: SparkSession, root: str) -> DataFrame:
@@ -102,11 +109,11 @@ def fraud_detection_job(spark: SparkSession, root: str) -> DataFrame:
     sink = jobs.fraud_alerts_sink(f"{run}/carry", deliver)
 
     def leg() -> None:
-        stream = jobs.arrivals_once(replay.read(spark, land, TRANSACTIONS, FILES_PER_BATCH))
+        stream = jobs.arrivals_once(replay.read(spark, land, TRANSACTIONS, replay.share_of_files(spark, land)))
         runner.run(stream, f"{run}/checkpoint", sink=sink)
 
     _legs(spark, transactions(spark, root), land, ["arrival_ts", "seq"], leg, TRANSACTIONS)
-    return spark.read.parquet(out).select("id", "seq", "ts", "amount", "prev_amount", "line")
+    return spark.read.schema(f"{ALERTS}, line string").parquet(out).drop("batch_id")
 
 
 def rate_limited_replay(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
@@ -129,7 +136,7 @@ def stamp_processing_time(spark: SparkSession, root: str) -> DataFrame:
     land, out = f"{run}/landing", f"{run}/rows"
 
     def leg() -> None:
-        stream = jobs.stamp_batches(replay.read(spark, land, TRANSACTIONS, FILES_PER_BATCH))
+        stream = jobs.stamp_batches(replay.read(spark, land, TRANSACTIONS, replay.share_of_files(spark, land)))
         runner.run(stream, f"{run}/checkpoint", sink=runner.changelog_sink(out))
 
     _legs(spark, transactions(spark, root), land, ["arrival_ts", "seq"], leg, TRANSACTIONS)
@@ -149,11 +156,11 @@ def transaction_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
         rows.unpersist()
 
     def leg() -> None:
-        stream = jobs.valid_transactions(replay.read(spark, land, TRANSACTIONS, FILES_PER_BATCH))
+        stream = jobs.valid_transactions(replay.read(spark, land, TRANSACTIONS, replay.share_of_files(spark, land)))
         runner.run(stream, f"{run}/checkpoint", sink=sink)
 
     _legs(spark, transactions(spark, root), land, ["arrival_ts", "seq"], leg, TRANSACTIONS)
-    return spark.read.parquet(clean).select("seq", "account_id", "ts", "arrival_ts", "amount")
+    return spark.read.schema(TRANSACTIONS).parquet(clean).drop("batch_id")
 
 
 def active_accounts_hourly_stream(spark: SparkSession, root: str, lateness: str = "3 days") -> DataFrame:
@@ -163,7 +170,7 @@ def active_accounts_hourly_stream(spark: SparkSession, root: str, lateness: str
     land, out = f"{run}/landing", f"{run}/updates"
 
     def leg() -> None:
-        stream = jobs.hourly_active_accounts(replay.read(spark, land, TRANSACTIONS, FILES_PER_BATCH), lateness)
+        stream = jobs.hourly_active_accounts(replay.read(spark, land, TRANSACTIONS, replay.share_of_files(spark, land)), lateness)
         runner.run(stream, f"{run}/checkpoint", sink=runner.changelog_sink(out), output_mode="update")
 
     _legs(spark, transactions(spark, root), land, ["arrival_ts", "seq"], leg, TRANSACTIONS)
@@ -178,7 +185,7 @@ def _lines_stream_job(spark: SparkSession, root: str, job: str, build, output_mo
     land, out = f"{run}/landing", f"{run}/out"
 
     def leg() -> None:
-        stream = build(replay.read(spark, land, TEXT_LINES, FILES_PER_BATCH))
+        stream = build(replay.read(spark, land, TEXT_LINES, replay.share_of_files(spark, land)))
         if sink_kind == "changelog":
             runner.run(stream, f"{run}/checkpoint", sink=runner.changelog_sink(out), output_mode=output_mode)
         else:
@@ -209,7 +216,7 @@ def word_running_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     sink = jobs.running_word_counts_sink(f"{run}/totals", out)
 
     def leg() -> None:
-        stream = replay.read(spark, land, TEXT_LINES, FILES_PER_BATCH)
+        stream = replay.read(spark, land, TEXT_LINES, replay.share_of_files(spark, land))
         runner.run(stream, f"{run}/checkpoint", sink=sink)
 
     _legs(spark, text_lines(spark, root), land, ["seq"], leg, TEXT_LINES)
@@ -242,13 +249,13 @@ def _student_legs(spark: SparkSession, root: str, run: str, leg_for: Callable[[D
 
     def leg() -> None:
         leg_for(
-            replay.read(spark, land_a, STUDENTS, FILES_PER_BATCH),
-            replay.read(spark, land_b, STUDENTS, FILES_PER_BATCH),
+            replay.read(spark, land_a, STUDENTS, replay.share_of_files(spark, land_a)),
+            replay.read(spark, land_b, STUDENTS, replay.share_of_files(spark, land_b)),
         )
 
     for part, cond in (("a", F.col("seq") < F.lit(split)), ("b", F.col("seq") >= F.lit(split))):
-        replay.stage(a.filter(cond), land_a, ["seq"], FILES_PER_LEG, prefix=part)
-        replay.stage(b.filter(cond), land_b, ["seq"], FILES_PER_LEG, prefix=part)
+        replay.stage(a.filter(cond), land_a, ["seq"], files_per_leg(a.count()), prefix=part)
+        replay.stage(b.filter(cond), land_b, ["seq"], files_per_leg(b.count()), prefix=part)
         leg()
     if close:
         replay.close(spark, land_a, STUDENTS, ["ts"])
@@ -261,7 +268,7 @@ def _left_only(spark: SparkSession, root: str, job: str, build, output_mode: str
     land, out = f"{run}/landing", f"{run}/out"
 
     def leg() -> None:
-        stream = build(replay.read(spark, land, STUDENTS, FILES_PER_BATCH))
+        stream = build(replay.read(spark, land, STUDENTS, replay.share_of_files(spark, land)))
         if every:
             runner.run_every(stream, f"{run}/checkpoint", runner.changelog_sink(out), every, output_mode)
         elif sink_kind == "changelog":
@@ -328,7 +335,7 @@ def student_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
     def leg(a: DataFrame, b: DataFrame) -> None:
         for side, stream in (("a", a), ("b", b)):
-            clean = jobs.deduped_students(stream, "1 hour").select(F.lit(side).alias("side"), "seq", "id", "name", "age", "ts")
+            clean = jobs.deduped_students(stream, None).select(F.lit(side).alias("side"), "seq", "id", "name", "age", "ts")
             runner.run(clean, f"{run}/checkpoint_{side}", path=f"{run}/clean_{side}")
 
     _student_legs(spark, root, run, leg)
@@ -338,7 +345,7 @@ def student_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 # JDBC delivery. Without a URL the jobs use an embedded in-memory Derby
 # database inside the Spark JVM, which needs no server.
 
-_PAIR_DDL = "id INT, name VARCHAR(32000), age INT"
+_PAIR_DDL = "id INT, name CLOB, age INT"
 
 
 def _derby_url(job: str) -> str:
@@ -369,8 +376,8 @@ def student_join_jdbc_idempotent(spark: SparkSession, root: str, url: str | None
     micro-batch is merged, so a replayed batch leaves no pair twice."""
     url = url or _derby_url("student_pairs")
     run = run_folder(spark, "student_join_jdbc_idempotent")
-    ddl = f"{_PAIR_DDL}, left_seq BIGINT, right_seq BIGINT"
-    jdbc.create_or_truncate(spark, url, table, ddl)
+    ddl = f"{_PAIR_DDL}, left_seq BIGINT NOT NULL, right_seq BIGINT NOT NULL"
+    jdbc.create_or_truncate(spark, url, table, f"{ddl}, PRIMARY KEY (left_seq, right_seq)")
     jdbc.create_or_truncate(spark, url, f"{table}_stage", ddl)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

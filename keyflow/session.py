@@ -9,28 +9,25 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "keyflow") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "keyflow") -> SparkSession:
     """Build (or reuse) a session with the settings the library expects.
 
-    UTC as session zone keeps printed timestamps comparable with other tools;
-    the library's own time arithmetic does not depend on it.
+    Without a ``master`` or a number of shuffle partitions, those of
+    ``spark-submit`` or of Spark's own settings stay in force. UTC as session
+    zone keeps printed timestamps comparable with other tools; the library's
+    own time arithmetic does not depend on it.
     """
-    return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
-        .getOrCreate()
-    )
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+    if master:
+        settings["spark.master"] = master
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return SparkSession.builder.appName(app).config(map=settings).getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -121,11 +121,15 @@ def hourly_active_accounts(tx: DataFrame, lateness: str = "3 days", rsd: float =
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "accounts_estimate")
 
 
-def deduped_students(rows: DataFrame, lateness: str) -> DataFrame:
+def deduped_students(rows: DataFrame, lateness: str | None) -> DataFrame:
     """Usable student rows with copies removed across micro-batches; the
-    watermark on ``ts`` bounds how long a seq is remembered."""
+    watermark on ``ts`` bounds how long a seq is remembered. Without a
+    ``lateness`` no row is too late, and every seq is remembered."""
+    usable = rows.filter(F.col("seq").isNull() | (F.col("id").isNotNull() & F.col("ts").isNotNull()))
+    if lateness is None:
+        return usable.filter(F.col("seq").isNotNull()).dropDuplicates(["seq"])
     return (
-        rows.filter(F.col("seq").isNull() | (F.col("id").isNotNull() & F.col("ts").isNotNull()))
+        usable
         .withWatermark("ts", lateness)
         .filter(F.col("seq").isNotNull())
         .dropDuplicates(["seq", "ts"])
@@ -200,15 +204,11 @@ def window_join(left: DataFrame, right: DataFrame, window: str = "5 seconds", la
     )
 
 
-def valid_transactions(tx: DataFrame, lateness: str = "1 hour") -> DataFrame:
+def valid_transactions(tx: DataFrame) -> DataFrame:
     """Transactions once per seq with their validation ``reason`` (null when
-    valid); copies are remembered until the arrival-time watermark passes."""
-    return (
-        tx.withWatermark("arrival_ts", lateness)
-        .filter(F.col("seq").isNotNull())
-        .dropDuplicates(["seq", "arrival_ts"])
-        .withColumn("reason", first_failure())
-    )
+    valid). Rows may arrive at any time, so every seq is remembered, on the
+    executors' disks."""
+    return tx.filter(F.col("seq").isNotNull()).dropDuplicates(["seq"]).withColumn("reason", first_failure())
 
 
 def stamp_batches(rows: DataFrame) -> DataFrame:

@@ -108,6 +108,12 @@ def read_text(spark: SparkSession, folder: str, files_per_batch: int | None = 1,
     return reader.load(folder)
 
 
+def share_of_files(spark: SparkSession, folder: str, batches: int = 4) -> int:
+    """How many files to admit at once so that what has landed takes about
+    ``batches`` micro-batches: larger inputs make larger batches, not more."""
+    return max(1, -(-len(_data_files(spark, folder)) // batches))
+
+
 def data_rows(stream: DataFrame) -> DataFrame:
     """Drop end-of-input markers (rows without ``seq``); a stream without a
     ``seq`` column has none."""

@@ -30,9 +30,10 @@ def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
-def await_query(query: StreamingQuery, timeout_s: float = 600.0) -> None:
+def await_query(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait until the query ends; only with a ``timeout_s`` is it stopped before."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception() is not None:
@@ -46,7 +47,7 @@ def run(
     path: str | None = None,
     output_mode: str = "append",
     fmt: str = "parquet",
-    timeout_s: float = 600.0,
+    timeout_s: float | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Process all available input of ``stream`` and stop; returns the
@@ -74,7 +75,6 @@ def run_every(
     sink: Callable[[DataFrame, int], None],
     interval: str = "1 second",
     output_mode: str = "update",
-    timeout_s: float = 600.0,
 ) -> None:
     """Run on a processing-time trigger until all available input is
     processed, then stop: open windows are reported every ``interval``."""
