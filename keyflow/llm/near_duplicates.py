@@ -169,23 +169,21 @@ def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 
 
 def _meet(percent: int):
-    """One link for each two components that have one between the documents of two blocks."""
+    """The pairs of components that have a link between the documents of two blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for x, y in zip(batch["docs_a"], batch["docs_b"], strict=True):
-                ids, groups, sets = [], [], []
+                groups, sets = [], []
                 for docs in (x.values, y.values):
-                    ids.append(docs.field("id").to_numpy())
                     groups.append(docs.field("component").to_numpy())
                     sets.append([np.frombuffer(s.as_py(), np.uint64) for s in docs.field("shingles")])
                 sizes = [np.array([len(s) for s in side]) for side in sets]
                 same = overlaps(*sets)
                 near = (100 * same >= percent * (sizes[0][:, None] + sizes[1][None] - same)) & (groups[0][:, None] != groups[1][None])
                 i, j = np.nonzero(near)
-                _, once = np.unique(np.stack((groups[0][i], groups[1][j])), axis=1, return_index=True)
-                found.append(np.stack((ids[0][i[once]], ids[1][j[once]])))
+                found.append(np.unique(np.stack((groups[0][i], groups[1][j])), axis=1))
             links = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
             yield _batch(a=pa.array(links[0]), b=pa.array(links[1]))
 
@@ -193,14 +191,15 @@ def _meet(percent: int):
 
 
 def _between(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The links that join different components, one for each two blocks of documents at least.
+    """The pairs of different components that a link joins.
 
     ``member`` has (id, component, low) for the documents of buckets that hold
     several components, of which low is the smallest. Components that meet in
-    buckets, directly or through others, form a family. Its documents are dealt to blocks of a bounded size, those of a large component
-    to blocks of their own. All blocks of a family meet, but for two of the same
-    component: the work grows with the number of documents times that of those
-    outside the large components, and no pair of documents becomes a row."""
+    buckets, directly or through others, form a family. Its documents are dealt
+    to blocks of a bounded size, those of a large component to blocks of their
+    own. All blocks of a family meet, but for two of the same component: the work
+    grows with the number of documents times that of those outside the large
+    components, and no pair of documents becomes a row."""
     families = connected(member.where("component <> low").select("component", "low").distinct()).toDF("component", "family")
     people = saved(families.join(member.select("id", "component").distinct(), "component"), "families")
     sizes = people.groupBy("family", "component").agg(F.count("*").alias("n"))
@@ -209,7 +208,7 @@ def _between(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     number = F.pmod(F.xxhash64(F.when(large, F.col("id")).otherwise(F.col("component"))), F.ceil(F.when(large, F.col("n")).otherwise(F.col("pool")) / BLOCK))
     placed = people.join(sizes, ["family", "component"]).join(pools, "family")
     placed = placed.select("family", "id", "component", F.struct(F.when(large, F.col("component")).alias("of"), number.alias("number")).alias("block"))
-    blocks = saved(placed.join(sets, "id").groupBy("family", "block").agg(F.collect_list(F.struct("id", "component", "shingles")).alias("docs")), "blocks")
+    blocks = saved(placed.join(sets, "id").groupBy("family", "block").agg(F.collect_list(F.struct("component", "shingles")).alias("docs")), "blocks")
     names = blocks.select("family", "block")
     pairs = names.join(names.withColumnRenamed("block", "other"), "family").where("block <= other and not (block.of is not null and block.of <=> other.of)")
     pairs = pairs.join(blocks.withColumnRenamed("docs", "docs_a"), ["family", "block"])
@@ -266,11 +265,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     member = buckets.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     split = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     member = saved(member.join(split.select("band", "low"), "band").drop("band").distinct(), "split")
-    groups = connected(links.unionByName(_between(member, sets, percent)))
+    wider = connected(_between(member, sets, percent))
 
     named = sketches.select("id", "n", "digest").join(copies, ["digest", "n"], "left")
-    named = named.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
-    component = F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.coalesce("component", "first")).otherwise(F.col("id"))
+    named = named.join(groups.toDF("first", "group"), "first", "left").withColumn("group", F.coalesce("group", "first"))
+    named = named.join(wider.toDF("group", "component"), "group", "left")
+    component = F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.coalesce("component", "group")).otherwise(F.col("id"))
     return named.select(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),
