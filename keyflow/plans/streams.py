@@ -346,6 +346,8 @@ def student_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 # database inside the Spark JVM, which needs no server.
 
 _PAIR_DDL = "id INT, name CLOB, age INT"
+_PAIR_KEY = ["left_seq", "right_seq"]
+_KEYED_PAIR_DDL = f"{_PAIR_DDL}, left_seq BIGINT NOT NULL, right_seq BIGINT NOT NULL"
 
 
 def _derby_url(job: str) -> str:
@@ -355,20 +357,24 @@ def _derby_url(job: str) -> str:
 
 
 def student_join_jdbc_job(spark: SparkSession, root: str, url: str | None = None, table: str = "student") -> DataFrame:
-    """Stream join of both student streams, every pair appended over JDBC;
-    returns the table read back."""
+    """Stream join of both student streams, every pair appended over JDBC
+    once, also when a micro-batch runs again; returns the table read back."""
     url = url or _derby_url("student_join")
     run = run_folder(spark, "student_join_jdbc_job")
+    stage, delivered = f"{table}_stage", f"{table}_batches"
     jdbc.create_or_truncate(spark, url, table, _PAIR_DDL)
+    jdbc.create_or_truncate(spark, url, delivered, "batch_id BIGINT NOT NULL PRIMARY KEY")
+    jdbc.create_staging(spark, url, stage, _KEYED_PAIR_DDL)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        jdbc.append(batch.select("id", "name", "age"), url, table)
+        rows = batch.select("id", "name", "age", *_PAIR_KEY)
+        jdbc.append_batch(rows, url, table, _PAIR_KEY, stage, delivered, batch_id)
 
     def leg(a: DataFrame, b: DataFrame) -> None:
         runner.run(jobs.window_join(a, b), f"{run}/checkpoint", sink=sink)
 
     _student_legs(spark, root, run, leg)
-    return jdbc.read(spark, url, table).select(F.col("id").cast("int"), "name", F.col("age").cast("int"))
+    return jdbc.read(spark, url, table, split_by="id").select(F.col("id").cast("int"), "name", F.col("age").cast("int"))
 
 
 def student_join_jdbc_idempotent(spark: SparkSession, root: str, url: str | None = None, table: str = "student_pairs") -> DataFrame:
@@ -376,18 +382,16 @@ def student_join_jdbc_idempotent(spark: SparkSession, root: str, url: str | None
     micro-batch is merged, so a replayed batch leaves no pair twice."""
     url = url or _derby_url("student_pairs")
     run = run_folder(spark, "student_join_jdbc_idempotent")
-    ddl = f"{_PAIR_DDL}, left_seq BIGINT NOT NULL, right_seq BIGINT NOT NULL"
-    jdbc.create_or_truncate(spark, url, table, f"{ddl}, PRIMARY KEY (left_seq, right_seq)")
-    jdbc.create_or_truncate(spark, url, f"{table}_stage", ddl)
+    jdbc.create_or_truncate(spark, url, table, f"{_KEYED_PAIR_DDL}, PRIMARY KEY (left_seq, right_seq)")
+    jdbc.create_staging(spark, url, f"{table}_stage", _KEYED_PAIR_DDL)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("id", "name", "age", "left_seq", "right_seq")
-        jdbc.merge_by_key(rows, url, table, ["left_seq", "right_seq"], f"{table}_stage")
+        jdbc.merge_by_key(batch.select("id", "name", "age", *_PAIR_KEY), url, table, _PAIR_KEY, f"{table}_stage")
 
     def leg(a: DataFrame, b: DataFrame) -> None:
         runner.run(jobs.window_join(a, b), f"{run}/checkpoint", sink=sink)
 
     _student_legs(spark, root, run, leg)
-    return jdbc.read(spark, url, table).select(
+    return jdbc.read(spark, url, table, split_by="left_seq").select(
         F.col("id").cast("int"), "name", F.col("age").cast("int"), F.col("left_seq").cast("long"), F.col("right_seq").cast("long")
     )

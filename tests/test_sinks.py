@@ -3,7 +3,9 @@
 import tempfile
 import uuid
 
-from keyflow.functions.render import aggregate_line, transaction_line
+from pyspark.sql import functions as F
+
+from keyflow.functions.render import aggregate_line, double_text, transaction_line
 from keyflow.sinks import files, jdbc
 from keyflow.sources.tables import TRANSACTIONS
 
@@ -44,19 +46,31 @@ def test_text_round_trip(spark):
     assert sorted(r.line for r in files.read_lines(spark, folder).collect()) == ["Alert{id=-2}", "Alert{id=1}", "Alert{id=1}"]
 
 
-def test_jdbc_append_and_idempotent_merge(spark):
+def test_jdbc_delivery_survives_replays(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
-    ddl = "id INT, name VARCHAR(100), age INT, left_seq BIGINT, right_seq BIGINT"
-    jdbc.create_or_truncate(spark, url, "pairs", ddl)
-    jdbc.create_or_truncate(spark, url, "pairs_stage", ddl)
-    rows = spark.createDataFrame([(1, "a#b", 3, 10, 11), (2, "c#d", 4, 12, 13)], "id int, name string, age int, left_seq long, right_seq long")
-    jdbc.merge_by_key(rows, url, "pairs", ["left_seq", "right_seq"], "pairs_stage")
-    jdbc.merge_by_key(rows, url, "pairs", ["left_seq", "right_seq"], "pairs_stage")
-    assert jdbc.read(spark, url, "pairs").count() == 2
-    jdbc.create_or_truncate(spark, url, "plain", "id INT, name VARCHAR(100), age INT")
-    jdbc.append(rows.select("id", "name", "age"), url, "plain")
-    jdbc.append(rows.select("id", "name", "age"), url, "plain")
-    assert jdbc.read(spark, url, "plain").count() == 4
+    plain, keys = "id INT, name CLOB, age INT", ["left_seq", "right_seq"]
+    keyed = f"{plain}, left_seq BIGINT NOT NULL, right_seq BIGINT NOT NULL"
+    jdbc.create_or_truncate(spark, url, "pairs", f"{keyed}, PRIMARY KEY (left_seq, right_seq)")
+    jdbc.create_or_truncate(spark, url, "plain", plain)
+    jdbc.create_or_truncate(spark, url, "batches", "batch_id BIGINT NOT NULL PRIMARY KEY")
+    jdbc.create_staging(spark, url, "stage", keyed)
+    columns = "id int, name string, age int, left_seq long, right_seq long"
+    # Two equal pairs with keys of their own, and one that a repeated task has written twice.
+    rows = spark.createDataFrame([(1, "a#b", 3, 10, 11), (1, "a#b", 3, 10, 12), (None, "c#d", 4, 12, 13), (None, "c#d", 4, 12, 13)], columns)
+    for _ in range(2):
+        jdbc.merge_by_key(rows, url, "pairs", keys, "stage")
+        jdbc.append_batch(rows, url, "plain", keys, "stage", "batches", 0)
+    assert jdbc.read(spark, url, "pairs", split_by="left_seq", parts=3).count() == 3
+    jdbc.append_batch(rows.where("right_seq = 11").withColumn("id", F.lit(9)), url, "plain", keys, "stage", "batches", 1)
+    found = jdbc.read(spark, url, "plain", split_by="id", parts=3)
+    assert sorted(map(str, map(tuple, found.collect()))) == ["(1, 'a#b', 3)", "(1, 'a#b', 3)", "(9, 'a#b', 3)", "(None, 'c#d', 4)"]
+
+
+def test_numbers_print_without_exponent(spark):
+    values = [0.0, -0.0, 1e7, -12345678.25, 1.5e22, 0.001, -1.25e-7, 123456789012.5, float("-inf")]
+    texts = [r.t for r in spark.createDataFrame([(v,) for v in values], "v double").select(double_text("v").alias("t")).collect()]
+    assert texts[:4] == ["0.0", "-0.0", "10000000.0", "-12345678.25"]
+    assert texts[4:] == ["15000000000000000000000.0", "0.001", "-0.000000125", "123456789012.5", "-Infinity"]
 
 
 def test_versioned_tables_are_idempotent(spark):
