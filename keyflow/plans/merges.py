@@ -17,9 +17,10 @@ def merge_alerts(table: str, alerts: DataFrame) -> DataFrame:
 
 
 def lines_batch_id(lines: DataFrame) -> str:
-    """An identifier of a batch of lines: its seq range and size."""
-    r = lines.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    return f"lines:{r.lo}-{r.hi}:{r.n}"
+    """An identifier of a batch of lines, made from its contents in any order."""
+    sums = [F.sum(F.xxhash64(F.lit(k), "seq", "value").cast("decimal(38,0)")) for k in range(2)]
+    first, second, n = lines.agg(*sums, F.count(F.lit(1))).first()
+    return f"lines:{first}:{second}:{n}"
 
 
 def merge_word_counts(table: str, lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from keyflow.functions.render import aggregate_line, double_text, transaction_line
+from keyflow.plans.merges import lines_batch_id
 from keyflow.sinks import files, jdbc
 from keyflow.sources.tables import TRANSACTIONS
 
@@ -85,3 +86,12 @@ def test_versioned_tables_are_idempotent(spark):
     rows = spark.createDataFrame([(1, "x"), (2, "y")], "seq long, v string")
     files.merge_new_keys(keyed, rows, ["seq"])
     assert files.merge_new_keys(keyed, rows, ["seq"]).count() == 2
+
+
+def test_batches_of_lines_are_told_apart_by_contents(spark):
+    columns = "seq long, value string"
+    rows = [(1, "a b"), (2, "c"), (3, None)]
+    name = lines_batch_id(spark.createDataFrame(rows, columns))
+    assert name == lines_batch_id(spark.createDataFrame(rows[::-1], columns))
+    assert name != lines_batch_id(spark.createDataFrame([(1, "a b"), (2, "d"), (3, None)], columns))
+    assert lines_batch_id(spark.createDataFrame([], columns)) == "lines:None:None:0"
