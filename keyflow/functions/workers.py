@@ -1,6 +1,6 @@
 """Making library code that runs inside Python workers self-contained.
 
-Stateful processors and pandas UDFs execute in Python worker processes,
+Pandas and Arrow functions execute in Python worker processes,
 which may not have this package installed. Registering their module with
 PySpark's cloudpickle sends the module's functions and classes by value with
 the job, so the workers need nothing but numpy, pandas and pyarrow.

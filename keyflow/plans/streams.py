@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.functions.render import alert_line
+from keyflow.operators.windows import AGGREGATE_COLUMNS
 from keyflow.session import run_folder
 from keyflow.sinks import files as file_sink
 from keyflow.sinks import jdbc
@@ -78,19 +79,17 @@ def fraud_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_alerts_event_time_stream(spark: SparkSession, root: str, lateness: str = "3 days") -> DataFrame:
-    """Fraud alerts on event time: each micro-batch decides the rows that the
-    lateness allowance has made final, and the end of the replay releases the
-    rest."""
+    """Fraud alerts on event time: rows are decided once the lateness allowance
+    has made their window final, and the end of the replay releases the rest."""
     run = run_folder(spark, "fraud_alerts_event_time_stream")
     land, out = f"{run}/landing", f"{run}/alerts"
-    sink = jobs.event_time_fraud_sink(f"{run}/work", runner.changelog_sink(out), lateness=lateness)
 
     def leg() -> None:
-        stream = jobs.events_once(replay.read(spark, land, TRANSACTIONS, replay.share_of_files(spark, land)), lateness)
-        runner.run(stream, f"{run}/checkpoint", sink=sink)
+        stream = replay.read(spark, land, TRANSACTIONS, replay.share_of_files(spark, land))
+        runner.run(jobs.fraud_alerts_by_event_time(stream, lateness=lateness), f"{run}/checkpoint", path=out)
 
     _legs(spark, transactions(spark, root), land, ["arrival_ts", "seq"], leg, TRANSACTIONS, close_times=["ts", "arrival_ts"])
-    return spark.read.schema(ALERTS).parquet(out).drop("batch_id")
+    return spark.read.schema(ALERTS).parquet(out)
 
 
 def fraud_detection_job(spark: SparkSession, root: str) -> DataFrame:
@@ -263,21 +262,14 @@ def _student_legs(spark: SparkSession, root: str, run: str, leg_for: Callable[[D
         leg()
 
 
-def _left_only(spark: SparkSession, root: str, job: str, build, output_mode: str, sink_kind: str, every: str | None = None):
-    run = run_folder(spark, job)
-    land, out = f"{run}/landing", f"{run}/out"
+def _left_only(spark: SparkSession, root: str, run: str, run_stream: Callable[[DataFrame], object]) -> None:
+    """Land the left student table and run ``run_stream`` on it as a stream."""
+    land = f"{run}/landing"
 
     def leg() -> None:
-        stream = build(replay.read(spark, land, STUDENTS, replay.share_of_files(spark, land)))
-        if every:
-            runner.run_every(stream, f"{run}/checkpoint", runner.changelog_sink(out), every, output_mode)
-        elif sink_kind == "changelog":
-            runner.run(stream, f"{run}/checkpoint", sink=runner.changelog_sink(out), output_mode=output_mode)
-        else:
-            runner.run(stream, f"{run}/checkpoint", path=out, output_mode=output_mode)
+        run_stream(replay.read(spark, land, STUDENTS, replay.share_of_files(spark, land)))
 
     _legs(spark, students(spark, root, "a"), land, ["seq"], leg, STUDENTS)
-    return spark.read.parquet(out)
 
 
 _AGG_VALUES = ["window_end", "last_id", "age_sum", "first_ts"]
@@ -285,29 +277,32 @@ _AGG_VALUES = ["window_end", "last_id", "age_sum", "first_ts"]
 
 def student_window_aggregate_stream(spark: SparkSession, root: str) -> DataFrame:
     """Parity window aggregate updated as rows arrive; last update per group."""
-    log = _left_only(spark, root, "student_window_aggregate_stream", jobs.parity_window_aggregate, "update", "changelog")
-    return runner.latest_per_key(log, ["window_start", "key"], _AGG_VALUES).select(
-        "window_start", "window_end", "key", "last_id", "age_sum", "first_ts"
+    run = run_folder(spark, "student_window_aggregate_stream")
+    out = f"{run}/out"
+    _left_only(
+        spark, root, run, lambda rows: runner.run(jobs.parity_window_aggregate(rows), f"{run}/checkpoint", sink=runner.changelog_sink(out), output_mode="update")
     )
+    return runner.latest_per_key(spark.read.parquet(out), ["window_start", "key"], _AGG_VALUES).select(AGGREGATE_COLUMNS)
 
 
 def student_early_firings_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Open windows reported every second of processing time; the last
+    """All open windows reported every second of processing time; the last
     report per window and key is the result."""
-    log = _left_only(
-        spark, root, "student_window_early_firings_stream", jobs.parity_window_aggregate, "update", "changelog", every="1 second"
-    )
-    return runner.latest_per_key(log, ["window_start", "key"], _AGG_VALUES).select(
-        "window_start", "window_end", "key", "last_id", "age_sum", "first_ts"
-    )
-
-
-def student_window_aggregate_per_row_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The running window aggregate after every row, kept per window and key."""
-    runner.use_rocksdb(spark)
-    return _left_only(
-        spark, root, "student_window_aggregate_per_row_stream", jobs.parity_window_per_row, "append", "files"
-    ).select("seq", "window_start", "key", "last_id", "age_sum", "first_ts")
+    run = run_folder(spark, "student_window_early_firings_stream")
+    out = f"{run}/out"
+    sink = jobs.open_windows_sink(f"{run}/open", out)
+    _left_only(spark, root, run, lambda rows: runner.run_every(jobs.parity_window_aggregate(rows), f"{run}/checkpoint", sink, "1 second", "update"))
+    return runner.latest_per_key(spark.read.parquet(out), ["window_start", "key"], _AGG_VALUES).select(AGGREGATE_COLUMNS)
+
+
+def student_window_aggregate_per_row_stream(spark: SparkSession, root: str, lateness: str = "1 hour") -> DataFrame:
+    """The running window aggregate after every row; what open windows hold is
+    carried from batch to batch."""
+    run = run_folder(spark, "student_window_aggregate_per_row_stream")
+    out = f"{run}/out"
+    sink = jobs.parity_window_per_row_sink(f"{run}/totals", out, lateness=lateness)
+    _left_only(spark, root, run, lambda rows: runner.run(jobs.deduped_students(rows, lateness), f"{run}/checkpoint", sink=sink))
+    return spark.read.parquet(out).select("seq", "window_start", "key", "last_id", "age_sum", "first_ts")
 
 
 def student_window_join_stream(spark: SparkSession, root: str) -> DataFrame:

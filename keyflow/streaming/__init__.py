@@ -1,2 +1,2 @@
-"""Stream forms of the operators: ordered replay source, stateful processors,
+"""Stream forms of the operators: ordered replay source,
 carried snapshots and the runner that drives streams to completion."""

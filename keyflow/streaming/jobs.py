@@ -1,80 +1,54 @@
 """Stream forms of the operators: streaming DataFrame in, streaming DataFrame out.
 
-Order-free work (totals, window aggregates, joins, copy removal) uses Spark's
-own stateful operators with watermarks, which release state once a window or
-a key can no longer change. Order-dependent work (the fraud rule, running
-counts per occurrence) uses the processors of ``keyflow.streaming.processors``
-keyed by account, word or window, through ``applyInPandasWithState``.
+Totals, windows, joins and the fraud rule on event time use Spark's own
+stateful operators with watermarks, which release state once a window or a key
+can no longer change. Where each row needs what came before it in the stream,
+a ``foreachBatch`` sink runs the table operator on the micro-batch and carries a
+small table of the latest values to the next one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions.timecols import micros, to_micros
 from keyflow.functions.tokens import tokenize
+from keyflow.operators.fraud import LARGE, SMALL, TIMEOUT, fraud_alerts, is_large, is_small
 from keyflow.operators.joins import combined_name
 from keyflow.operators.transactions import first_failure
-from keyflow.operators.windows import parity_key
-from keyflow.streaming import processors as P
+from keyflow.operators.windows import parity_key, window_aggregate, window_aggregate_per_row
+from keyflow.operators.words import line_tokens, running_word_counts, word_counts
+from keyflow.streaming import runner, snapshots
 from keyflow.streaming.replay import data_rows
 
 
-def _alerts_out(df: DataFrame) -> DataFrame:
-    return df.select("id", "seq", F.timestamp_micros("t_us").alias("ts"), "amount", "prev_amount")
-
-
-def fraud_alerts_by_arrival(
-    tx: DataFrame, small: float = 1.0, large: float = 500.0, timeout: str = "60 seconds", time_col: str = "arrival_ts"
+def fraud_alerts_by_event_time(
+    tx: DataFrame, small: float = SMALL, large: float = LARGE, timeout: str = TIMEOUT, lateness: str = "3 days"
 ) -> DataFrame:
-    """The fraud rule over a stream in arrival order, alerts emitted at once.
+    """The fraud rule on event time over an unordered stream.
 
-    The watermark on the arrival time drops re-delivered copies that arrive
-    after their time has passed, and drives the timers that free an
-    account's state after the timeout.
+    Windows of twice the timeout start once per timeout. A row in the second
+    half of a window has every row that could arm its alert in the same window, so
+    each row is decided there, once the watermark says that the window is
+    complete. The rows of a window form a set, in which copies count once; a
+    busy account is split by time.
     """
-    rows = (
-        data_rows(tx)
-        .filter(F.col("account_id").isNotNull() & F.col(time_col).isNotNull())
-        .withWatermark(time_col, "0 seconds")
-        .select("account_id", "seq", micros(time_col).alias("t_us"), "amount", time_col)
-    )
-    out = rows.groupBy("account_id").applyInPandasWithState(
-        P.arrival_fraud_detector(small, large, to_micros(timeout)),
-        outputStructType=P.ALERT_OUTPUT,
-        stateStructType=P.LAST_ROW_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return _alerts_out(out)
-
-
-def fraud_alerts_by_event_time(
-    tx: DataFrame,
-    small: float = 1.0,
-    large: float = 500.0,
-    timeout: str = "60 seconds",
-    lateness: str = "3 days",
-) -> DataFrame:
-    """The fraud rule on event time over an unordered stream: rows wait until
-    no older row can still arrive within ``lateness``, then are decided."""
-    # End-of-input markers (null seq) must reach the watermark, and a filter
-    # on seq would be pushed below it; the processor skips them instead.
-    rows = (
-        tx.filter((F.col("account_id").isNotNull() & F.col("ts").isNotNull()) | F.col("seq").isNull())
-        .withWatermark("ts", lateness)
-        .select("account_id", "seq", micros("ts").alias("t_us"), "amount", "ts")
-    )
-    out = rows.groupBy("account_id").applyInPandasWithState(
-        P.event_time_fraud_detector(small, large, to_micros(timeout)),
-        outputStructType=P.ALERT_OUTPUT,
-        stateStructType=P.WAITING_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return _alerts_out(out)
+    step = to_micros(timeout)
+    # A filter in front would be moved below the watermark and keep an
+    # end-of-input marker from advancing it, so unusable rows are left out here.
+    usable = F.when(F.col("seq").isNotNull() & F.col("account_id").isNotNull(), F.struct("ts", "seq", "amount"))
+    span = F.window("ts", f"{2 * step} microseconds", f"{step} microseconds")
+    spans = tx.withWatermark("ts", lateness).groupBy("account_id", span.alias("span")).agg(F.sort_array(F.collect_set(usable)).alias("rows"))
+    pairs = F.transform("rows", lambda row, i: F.struct(row.alias("row"), F.get("rows", i - 1).alias("prev")))
+    pairs = spans.select("account_id", F.col("span.start").alias("start"), F.explode(pairs).alias("pair"))
+    row, prev = F.col("pair.row"), F.col("pair.prev")
+    return pairs.where(
+        is_large(row["amount"], large)
+        & is_small(prev["amount"], small)
+        & (micros(row["ts"]) - micros(prev["ts"]) < step)
+        & (micros(row["ts"]) - micros("start") >= step)
+    ).select(F.col("account_id").alias("id"), row["seq"].alias("seq"), row["ts"].alias("ts"), row["amount"].alias("amount"), prev["amount"].alias("prev_amount"))
 
 
 def word_totals(lines: DataFrame) -> DataFrame:
@@ -83,19 +57,6 @@ def word_totals(lines: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_counts(lines: DataFrame) -> DataFrame:
-    """Every occurrence with the running count of its word, carried across batches."""
-    toks = data_rows(lines).select("seq", F.posexplode(tokenize("value")).alias("pos", "word"))
-    out = toks.select("seq", F.col("pos").cast("long").alias("pos"), "word").groupBy("word").applyInPandasWithState(
-        P.running_word_counter,
-        outputStructType=P.RUNNING_COUNT_OUTPUT,
-        stateStructType=P.COUNT_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return out.select("seq", F.col("pos").cast("int").alias("pos"), "word", "count")
-
-
 def windowed_word_totals(lines: DataFrame, window: str = "1 hour", lateness: str = "10 minutes") -> DataFrame:
     """Word counts per tumbling window of arrival time; windows close after
     ``lateness`` behind the newest arrival."""
@@ -149,40 +110,6 @@ def parity_window_aggregate(rows: DataFrame, window: str = "5 seconds", lateness
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "key", "last_id", "age_sum", "first_ts")
 
 
-def parity_window_per_row(rows: DataFrame, window: str = "5 seconds", lateness: str = "1 hour", modulus: int = 2) -> DataFrame:
-    """The running window aggregate after every row, kept per (window, key)."""
-    size = to_micros(window)
-    keyed = (
-        rows.filter(F.col("seq").isNull() | (F.col("id").isNotNull() & F.col("ts").isNotNull()))
-        .withWatermark("ts", lateness)
-        .filter(F.col("seq").isNotNull())
-        .select(
-            (micros("ts") - F.pmod(micros("ts"), F.lit(size))).alias("window_us"),
-            parity_key("id", modulus).cast("long").alias("key"),
-            "seq",
-            "id",
-            F.col("age").cast("long").alias("age"),
-            micros("ts").alias("t_us"),
-            "ts",
-        )
-    )
-    out = keyed.groupBy("window_us", "key").applyInPandasWithState(
-        P.running_window_aggregate(size, to_micros(lateness)),
-        outputStructType=P.WINDOW_ROW_OUTPUT,
-        stateStructType=P.WINDOW_ROW_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return out.select(
-        "seq",
-        F.timestamp_micros("window_us").alias("window_start"),
-        F.col("key").cast("int").alias("key"),
-        F.col("last_id").cast("int").alias("last_id"),
-        "age_sum",
-        F.timestamp_micros("first_us").alias("first_ts"),
-    )
-
-
 def window_join(left: DataFrame, right: DataFrame, window: str = "5 seconds", lateness: str = "1 hour") -> DataFrame:
     """Stream-stream inner join on id and tumbling window; each pair is
     emitted once, as soon as both rows are present, and join state is
@@ -216,21 +143,6 @@ def stamp_batches(rows: DataFrame) -> DataFrame:
     return data_rows(rows).withColumn("processed_at", F.current_timestamp())
 
 
-__all__ = [
-    "fraud_alerts_by_arrival",
-    "fraud_alerts_by_event_time",
-    "word_totals",
-    "running_word_counts",
-    "windowed_word_totals",
-    "hourly_active_accounts",
-    "parity_window_aggregate",
-    "parity_window_per_row",
-    "window_join",
-    "valid_transactions",
-    "stamp_batches",
-]
-
-
 def running_word_counts_sink(totals: str, out: str):
     """``foreachBatch`` sink of per-occurrence running word counts.
 
@@ -241,9 +153,6 @@ def running_word_counts_sink(totals: str, out: str):
     batch's snapshot. Output rows go to the batch's partition of ``out``, so
     a replayed batch rewrites the same rows from the same snapshot.
     """
-    from keyflow.operators.words import line_tokens, running_word_counts, word_counts
-    from keyflow.streaming import runner, snapshots
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.filter(F.col("seq").isNotNull()).persist()
@@ -295,9 +204,6 @@ def fraud_alerts_sink(
     them to ``on_alerts(alerts, batch_id)``. Accounts quiet for longer than
     the timeout drop out of the carried table, which frees their state.
     """
-    from keyflow.operators.fraud import fraud_alerts
-    from keyflow.streaming import snapshots
-
     timeout_us = to_micros(timeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -319,110 +225,55 @@ def fraud_alerts_sink(
     return sink
 
 
-def event_time_fraud_sink(
-    work: str,
-    on_alerts,
-    small: float = 1.0,
-    large: float = 500.0,
-    timeout: str = "60 seconds",
-    lateness: str = "3 days",
-):
-    """``foreachBatch`` sink applying the fraud rule on event time.
-
-    Rows become final once no older row can still arrive: the stream's
-    watermark is the newest event time seen minus ``lateness``. Each
-    micro-batch appends its rows to a pending log partitioned by event hour
-    (written once, never rewritten), advances the watermark, and decides
-    only the newly final range [previous watermark, watermark): those rows,
-    read back by partition pruning, plus each account's last decided row
-    within the timeout (a small carried snapshot) go through the skew-safe
-    table operator. No row of a hot account ever waits in a per-key state,
-    and every batch's work is proportional to the rows it makes final.
-
-    Rows without ``seq`` are end-of-input markers: they only move the
-    watermark. Rows older than the previous watermark arrive too late and
-    are ignored, as an event-time stream drops them.
+def _open(windows: DataFrame, window: str, lateness: str) -> DataFrame:
+    """The windows that a row within the lateness can still change."""
+    newest = windows.agg(F.max(micros("window_end"))).scalar()
+    return windows.filter(micros("window_end") > newest - F.lit(to_micros(window) + to_micros(lateness)))
+
+
+def parity_window_per_row_sink(totals: str, out: str, window: str = "5 seconds", lateness: str = "1 hour", modulus: int = 2):
+    """``foreachBatch`` sink of the window aggregate after every row.
+
+    The table operator computes it within the micro-batch, in blocks, so that
+    one parity's rows are shared by many tasks. What a window had before the
+    batch comes from the snapshot table ``totals``, with one row for each open window
+    and key. Rows go to the batch's partition of ``out``.
     """
-    import uuid
-
-    from keyflow.operators.fraud import fraud_alerts
-    from keyflow.streaming import snapshots
-
-    timeout_us, lateness_us, hour_us = to_micros(timeout), to_micros(lateness), to_micros("1 hour")
-    pending, commits = f"{work}/pending", f"{work}/pending/_commits"
-
-    def committed_attempts(spark) -> dict[int, str]:
-        p = spark._jvm.org.apache.hadoop.fs.Path(commits)
-        fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return {}
-        latest: dict[int, tuple[int, str]] = {}
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            k = int(name.split("-")[0])
-            if k not in latest or status.getModificationTime() >= latest[k][0]:
-                latest[k] = (status.getModificationTime(), name)
-        return {k: v[1] for k, v in latest.items()}
+
+    def plus(a: str, b: str) -> Column:
+        return F.coalesce(F.col(a) + F.col(b), a, b)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        clock = snapshots.before(spark, f"{work}/clock", batch_id)
-        prev_max = None if clock is None else clock.first()["max_us"]
-        batch_max = batch.agg(F.max(micros("ts"))).first()[0]
-        seen = [v for v in (prev_max, batch_max) if v is not None]
-        new_max = max(seen) if seen else None
-        prev_wm = None if prev_max is None else prev_max - lateness_us
-        new_wm = None if new_max is None else new_max - lateness_us
-        rows = batch.filter(F.col("seq").isNotNull() & F.col("account_id").isNotNull() & F.col("ts").isNotNull())
-        if prev_wm is not None:
-            rows = rows.filter(micros("ts") >= F.lit(prev_wm))
-        attempt = f"{batch_id:020d}-{uuid.uuid4().hex[:12]}"
-        (
-            rows.select("seq", "account_id", "ts", "amount")
-            .withColumn("hour", F.floor(micros("ts") / F.lit(hour_us)).cast("long"))
-            .withColumn("attempt", F.lit(attempt))
-            .repartition("hour")
-            .write.mode("append")
-            .partitionBy("hour", "attempt")
-            .parquet(pending)
-        )
-        spark.createDataFrame([(attempt,)], "attempt string").write.text(f"{commits}/{attempt}")
-        carry = snapshots.before(spark, f"{work}/carry", batch_id)
-        if new_wm is not None and (prev_wm is None or new_wm > prev_wm):
-            valid = [a for k, a in committed_attempts(spark).items() if k <= batch_id]
-            lo = prev_wm if prev_wm is not None else -(2**62)
-            final = (
-                spark.read.parquet(pending)
-                .filter(F.col("attempt").isin(valid))
-                .filter(F.col("hour") >= F.lit(lo // hour_us))
-                .filter(F.col("hour") <= F.lit(new_wm // hour_us))
-                .filter((micros("ts") >= F.lit(lo)) & (micros("ts") < F.lit(new_wm)))
-                .select("seq", "account_id", "ts", "amount")
+        rows = batch.persist()
+        local = window_aggregate_per_row(rows, window, modulus)
+        now = window_aggregate(rows, window, modulus).select("window_start", "window_end", "key", "age_sum", "first_ts")
+        prior = snapshots.before(batch.sparkSession, totals, batch_id)
+        if prior is not None:
+            earlier = prior.select("window_start", "key", F.col("age_sum").alias("_sum"), F.col("first_ts").alias("_first"))
+            local = local.join(earlier, ["window_start", "key"], "left").select(
+                "seq", "window_start", "key", "last_id", plus("age_sum", "_sum").alias("age_sum"), F.least("first_ts", "_first").alias("first_ts")
             )
-            both = final if carry is None else final.unionByName(carry)
-            alerts = fraud_alerts(both, small, large, timeout, time_col="ts", dedupe=False)
-            on_alerts(alerts.join(final.select("seq"), "seq", "left_semi"), batch_id)
-            last = both.groupBy("account_id").agg(F.max(F.struct("ts", "seq", "amount")).alias("r"))
-            carry = last.select(
-                F.col("r.seq").alias("seq"), "account_id", F.col("r.ts").alias("ts"), F.col("r.amount").alias("amount")
-            ).filter(micros("ts") >= F.lit(new_wm - timeout_us))
-        if carry is not None:
-            snapshots.commit(carry, f"{work}/carry", batch_id)
-        if new_max is not None:
-            snapshots.commit(spark.createDataFrame([(new_max,)], "max_us long"), f"{work}/clock", batch_id)
-        batch.unpersist()
+            now = now.unionByName(prior).groupBy("window_start", "window_end", "key").agg(F.sum("age_sum").alias("age_sum"), F.min("first_ts").alias("first_ts"))
+        runner.changelog_sink(out)(local, batch_id)
+        snapshots.commit(_open(now, window, lateness), totals, batch_id)
+        rows.unpersist()
 
     return sink
 
 
-def events_once(tx: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Transactions of a stream with re-delivered copies dropped across
-    micro-batches (remembered until the event-time watermark passes them);
-    end-of-input markers pass through."""
-    marked = tx.withColumn("_key", F.coalesce(F.col("seq"), F.lit(-1).cast("long")))
-    return (
-        marked.withWatermark("ts", lateness)
-        .dropDuplicates(["_key", "ts"])
-        .drop("_key")
-    )
+def open_windows_sink(carry: str, out: str, window: str = "5 seconds", lateness: str = "1 hour"):
+    """``foreachBatch`` sink that reports all open windows in every micro-batch.
+
+    The stream hands over the windows that changed; the others are carried from
+    the last report in the snapshot table ``carry``.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.persist()
+        prior = snapshots.before(batch.sparkSession, carry, batch_id)
+        report = changed if prior is None else changed.unionByName(prior.join(changed, ["window_start", "key"], "left_anti"))
+        runner.changelog_sink(out)(report, batch_id)
+        snapshots.commit(_open(report, window, lateness), carry, batch_id)
+        changed.unpersist()
+
+    return sink

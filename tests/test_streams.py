@@ -1,5 +1,6 @@
 """Stream forms equal the table forms, across micro-batches and restarts."""
 
+import itertools
 import os
 import random
 import tempfile
@@ -10,7 +11,7 @@ from keyflow.operators.fraud import fraud_alerts
 from keyflow.operators.joins import window_join
 from keyflow.operators.words import line_tokens, running_word_counts
 from keyflow.plans import streams
-from keyflow.sources.tables import TRANSACTIONS, students, text_lines
+from keyflow.sources.tables import STUDENTS, TRANSACTIONS, students, text_lines
 from keyflow.streaming import jobs, replay, runner
 
 from moments import at
@@ -47,23 +48,6 @@ def stream_in_legs(spark, table, land, run_leg, order, legs=3, files=4, close_ti
     return query
 
 
-def test_arrival_stream_equals_table_and_frees_state(spark, scratch):
-    runner.use_rocksdb(spark)
-    tx = random_transactions(spark)
-    land, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
-
-    def leg():
-        return runner.run(jobs.fraud_alerts_by_arrival(replay.read(spark, land, TRANSACTIONS, 1)), ck, path=out)
-
-    query = stream_in_legs(spark, tx, land, leg, ["arrival_ts", "seq"])
-    got = sorted(r.seq for r in spark.read.parquet(out).collect())
-    want = sorted(r.seq for r in fraud_alerts(tx).collect())
-    assert got == want and want
-    # Only accounts whose last row is within the timeout of the newest arrival keep state.
-    state_rows = query.lastProgress["stateOperators"][0]["numRowsTotal"]
-    assert state_rows <= 9
-
-
 def test_event_time_stream_waits_for_late_rows(spark, scratch):
     runner.use_rocksdb(spark)
     tx = random_transactions(spark, shuffle_times=True, seed=5)
@@ -157,14 +141,19 @@ def test_word_totals_over_plain_text_files(spark, scratch):
     assert sorted(map(tuple, totals.collect())) == [("", 2), ("a", 2), ("b", 2), ("it", 1), ("s", 1)]
 
 
-def test_event_time_sink_decides_final_ranges(spark, scratch):
-    tx = random_transactions(spark, shuffle_times=True, seed=9)
-    land, out, work, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/work", f"{scratch}/ck"
-    sink = jobs.event_time_fraud_sink(work, runner.changelog_sink(out), lateness="15 minutes")
+def test_every_open_window_is_reported(spark, scratch):
+    """Made-up students: the second batch touches another window than the first."""
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    rows = spark.createDataFrame([(i, 1, "a", 20, at(t)) for i, t in enumerate([0, 1, 10, 7200])], STUDENTS)
 
     def leg():
-        return runner.run(jobs.events_once(replay.read(spark, land, TRANSACTIONS, 1), "15 minutes"), ck, sink=sink)
-
-    stream_in_legs(spark, tx, land, leg, ["arrival_ts", "seq"], close_times=["ts", "arrival_ts"])
-    got = sorted(r.seq for r in spark.read.parquet(out).collect())
-    assert got == sorted(r.seq for r in fraud_alerts(tx, time_col="ts").collect())
+        stream = jobs.parity_window_aggregate(replay.read(spark, f"{scratch}/in", STUDENTS, 1))
+        return runner.run(stream, ck, sink=jobs.open_windows_sink(f"{scratch}/open", out), output_mode="update")
+
+    stream_in_legs(spark, rows, f"{scratch}/in", leg, ["seq"], legs=4, files=1)
+    reports = {}
+    for r in spark.read.parquet(out).collect():
+        reports.setdefault(r.batch_id, []).append(r.age_sum)
+    # Spark adds batches without rows when the watermark moves; they report the same windows again.
+    changes = [sums for sums, _ in itertools.groupby(sorted(reports[b]) for b in sorted(reports))]
+    assert changes == [[20], [40], [20, 40], [20, 20, 40], [20]]
