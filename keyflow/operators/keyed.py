@@ -3,9 +3,9 @@
 A keyed stream processes each key's rows in order. On a table that becomes a
 window function partitioned by the key, which sends every row of a key to one
 task: a key holding a third of all rows would make one task read a third of
-the data. The helpers here find the hot keys first (keys holding more than a
-small share of all rows; there can be at most 1/share of them) and cut only
-those into blocks of their order (time buckets or counter ranges). Every
+the data. The helpers here find the hot keys first (keys with more rows than one
+task should sort) and cut only those into blocks of their order (time buckets
+or counter ranges). Every
 block, and every ordinary key as a whole, is processed in parallel; the
 boundaries between a hot key's blocks are repaired with a small per-block
 table:
@@ -34,25 +34,26 @@ from keyflow.functions.timecols import bucket
 BLOCK = "_block"
 HOT = "_hot"
 
-# Keys holding more than this share of all rows are cut into blocks.
-HOT_SHARE = 0.001
+# Keys with more rows than this are cut into blocks.
+HOT_ROWS = 1_000_000
+# There are fewer hot keys than this, so that their table can be broadcast: beyond
+# HOT_ROWS * MAX_HOT_KEYS rows in all, a key needs more rows to be hot.
+MAX_HOT_KEYS = 1_000_000
 
 
 def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_SHARE, total_of: DataFrame | None = None) -> DataFrame:
-    """Keys holding more than ``share`` of the rows of ``df``, with a flag.
+def hot_keys(df: DataFrame, keys: Sequence[str], total_of: DataFrame) -> DataFrame:
+    """Keys with more than ``HOT_ROWS`` rows in ``df``, with a flag; fewer than ``MAX_HOT_KEYS``.
 
-    Counting combines partially before its (small) shuffle. At most
-    ``1 / share`` keys can qualify, so the result is small by construction.
-    ``total_of`` names the frame whose row count is the base of the share
-    (by default ``df``); a plain scan keeps that count cheap.
+    Counting combines partially before its (small) shuffle. ``total_of`` has all
+    rows of ``df`` or more; a plain scan keeps its count cheap.
     """
-    total = (df if total_of is None else total_of).select(F.count(F.lit(1))).scalar()
+    total = total_of.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") > F.lit(share) * total).select(*keys, F.lit(True).alias(HOT))
+    return counts.filter(F.col("_n") > F.greatest(F.lit(HOT_ROWS), total / F.lit(MAX_HOT_KEYS))).select(*keys, F.lit(True).alias(HOT))
 
 
 def partition_with_block(
@@ -60,7 +61,6 @@ def partition_with_block(
     keys: Sequence[str],
     block: Column,
     dedupe_on: str | None,
-    hot_share: float | None = HOT_SHARE,
 ) -> DataFrame:
     """Drop copies, mark hot keys and hash-partition by ``keys`` and a block.
 
@@ -68,12 +68,12 @@ def partition_with_block(
     them; it runs before the keyed exchange, and its partial aggregate
     collapses copies inside every map task. Hot keys get ``block`` (plus one)
     as their block, every other key block 0, so only hot keys are split. The
-    hot-key table holds at most ``1 / hot_share`` rows and is broadcast.
-    Without keys (or with ``hot_share`` None) every row is blocked.
+    hot-key table has a bounded number of rows and is broadcast. Without keys
+    every row is blocked.
     """
     out = df.distinct() if dedupe_on is not None else df
-    if keys and hot_share is not None:
-        out = out.join(F.broadcast(hot_keys(out, keys, hot_share, total_of=df)), list(keys), "left")
+    if keys:
+        out = out.join(F.broadcast(hot_keys(out, keys, total_of=df)), list(keys), "left")
         out = out.withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
     else:
         out = out.withColumn(HOT, F.lit(True))

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from keyflow.operators import keyed
 from keyflow.session import build_session
 
 DATA = os.environ["TEST_DATA_DIR"]
@@ -30,3 +31,9 @@ def odd_root():
     if not os.path.isdir(path):
         pytest.skip("no table copy with odd rows")
     return path
+
+
+@pytest.fixture(autouse=True)
+def few_rows_make_a_key_hot(monkeypatch):
+    """Small tables then have both kinds of keys: whole ones and ones cut into blocks."""
+    monkeypatch.setattr(keyed, "HOT_ROWS", 5)
