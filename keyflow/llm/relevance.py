@@ -4,6 +4,11 @@ One bigram model is counted from target documents, the other from all. They
 share a vocabulary, a smoothing and a size: the counts of all documents are
 scaled to the target's. A text that the target model finds easier than the
 other is like the target.
+
+Every word and pair of words counts, however rare. The counts of common ones
+are sent to all executors. The places of the others are dealt out by a hash in
+packed columns, so that all places of a word or pair meet in one group, which
+counts them and returns each text's share of the losses.
 """
 
 from __future__ import annotations
@@ -15,14 +20,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from keyflow.llm import wordhash
 from keyflow.llm.saved import lookup
 
-# Words and pairs are in the models if they come up once in so many bytes of
-# text, 1 / ENTRIES of all. As each takes two bytes or more, there are never
-# more than ENTRIES of them, which at 24 bytes fit every executor.
-ENTRIES = 1 << 22
+# A word or pair is common if it comes up so often in a sample of about so many
+# bytes; all others are too rare to make a group uneven. The number of common
+# ones is limited by the sample, and the counts don't depend on it.
+SAMPLE_BYTES, COMMON = 1 << 26, 8
+# Rare words and pairs are dealt to one group for so many bytes of text, and a few more.
+GROUP_BYTES, MORE_GROUPS = 1 << 25, 8
 # A pair's count weighs against this many words of the unpaired distribution.
 SMOOTHING = 20.0
 
@@ -31,11 +40,23 @@ _TOTAL = 0  # the key under which all words are counted; others are odd for word
 
 
 class Model(NamedTuple):
-    keys: np.ndarray  # sorted hashes of words and pairs
+    keys: np.ndarray  # sorted hashes of common words and pairs
     counts: np.ndarray  # of each in the target and in all documents, scaled; 0 after the last
-    rest: np.ndarray  # words outside the vocabulary, in both
-    total: np.ndarray
-    kinds: int  # words in the vocabulary
+    total: float  # words in the target
+    scale: np.ndarray  # what one occurrence in the target and in all documents counts
+    kinds: int  # different words in all documents
+
+    def shares(self, counts: np.ndarray) -> np.ndarray:
+        """The weight of words with these counts when the word before says nothing."""
+        return SMOOTHING * (counts + 1) / (self.total + self.kinds + 1)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each wanted key among sorted ones, or their number, and whether it is there."""
+    at = np.searchsorted(keys, wanted)
+    known = at < len(keys)
+    known[known] = keys[at[known]] == wanted[known]
+    return np.where(known, at, len(keys)), known
 
 
 def _keys(found: wordhash.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,71 +68,154 @@ def _keys(found: wordhash.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found.hashes | _U(1), pairs, follows
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lo, hi in wordhash.slices(batch["text"]):
-            found = wordhash.words(batch["text"].slice(lo, hi - lo), lower=True)
-            target = np.repeat(batch["target"].slice(lo, hi - lo).to_numpy(zero_copy_only=False), np.diff(found.firsts))
-            words, pairs, follows = _keys(found)
-            keys = np.concatenate((words, pairs[follows])).view(np.int64)
-            good = np.concatenate((target, target[follows]))
-            order = np.argsort(keys)
-            keys, good = keys[order], good[order]
-            starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-            every = np.diff(np.append(starts, len(keys)))
-            good = np.add.reduceat(good.astype(np.int64), starts) if len(starts) else every
-            yield pa.RecordBatch.from_pydict(
-                {"key": np.append(keys[starts], _TOTAL), "target": np.append(good, target.sum()).astype(np.int64), "every": np.append(every, len(target)).astype(np.int64)}
-            )
-
-
-def count_models(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
-    """Count both models over every word of all documents; ``target`` has the target's ids."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
-    good = lookup(target.select(F.col(target.columns[0]).alias("good")).where("good is not null").distinct(), "target")
-    rows = rows.join(good, F.col("id") == F.col("good"), "left").select(F.col("good").isNotNull().alias("target"), "text")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counts = rows.mapInArrow(_counted, "key long, target long, every long").groupBy("key").agg(F.sum("target").alias("target"), F.sum("every").alias("every"))
-    table = counts.where((F.col("every") >= size / ENTRIES) | (F.col("key") == _TOTAL)).toArrow()
+def _counted(common: np.ndarray | None = None):
+    """Count words and pairs; given the common ones, all words but only common pairs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in wordhash.slices(batch["text"]):
+                found = wordhash.words(batch["text"].slice(lo, hi - lo), lower=True)
+                target = np.repeat(batch["target"].slice(lo, hi - lo).to_numpy(zero_copy_only=False), np.diff(found.firsts))
+                words, pairs, follows = _keys(found)
+                if common is not None:
+                    follows &= _find(common, pairs)[1]
+                keys, of = np.unique(np.concatenate((words, pairs[follows])), return_inverse=True)
+                good = np.bincount(of, np.concatenate((target, target[follows])), len(keys))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "key": np.append(keys.view(np.int64), _TOTAL),
+                        "common": np.append(_find(common, keys)[1] if common is not None else np.zeros(len(keys), bool), True),
+                        "target": np.append(good, target.sum()).astype(np.int64),
+                        "every": np.append(np.bincount(of, minlength=len(keys)), len(target)).astype(np.int64),
+                    }
+                )
+
+    return run
+
+
+def _sums(rows: DataFrame, common: np.ndarray | None = None) -> DataFrame:
+    counts = rows.mapInArrow(_counted(common), "key long, common boolean, target long, every long")
+    return counts.groupBy("key", "common").agg(F.sum("target").alias("target"), F.sum("every").alias("every"))
+
+
+def count_models(rows: DataFrame, size: int) -> Model:
+    """Count the common words and pairs of (target, text) rows with ``size`` bytes of text, and all different words."""
+    part = rows.sample(SAMPLE_BYTES / size, seed=0) if size > SAMPLE_BYTES else rows
+    common = np.sort(_sums(part).where((F.col("every") >= COMMON) & (F.col("key") != _TOTAL)).select("key").toArrow()["key"].to_numpy().view(_U))
+    # All rare words end up in one row, which says how many there are.
+    table = _sums(rows, common).groupBy(F.when(F.col("common"), F.col("key")).alias("key")).agg(F.sum("target").alias("target"), F.sum("every").alias("every"), F.count("*").alias("n")).toArrow()
+    rare = sum(table.filter(table["key"].is_null())["n"].to_pylist())
+    table = table.filter(table["key"].is_valid())
     keys = table["key"].to_numpy().view(_U)
     order = np.argsort(keys)
     keys, both = keys[order], np.stack((table["target"].to_numpy(), table["every"].to_numpy()), axis=1)[order].astype(float)
     if not len(keys):
-        return Model(keys, np.zeros((1, 2)), np.zeros(2), np.zeros(2), 0)
-    both[:, 1] *= both[0, 0] / max(both[0, 1], 1.0)
-    word = keys[1:] & _U(1) == 1
-    return Model(keys[1:], np.concatenate((both[1:], np.zeros((1, 2)))), both[0] - both[1:][word].sum(axis=0), both[0], int(word.sum()))
+        return Model(keys, np.zeros((1, 2)), 0.0, np.zeros(2), 0)
+    scale = np.array([1.0, both[0, 0] / max(both[0, 1], 1.0)])
+    return Model(keys[1:], np.concatenate((both[1:] * scale, np.zeros((1, 2)))), both[0, 0], scale, rare + int((keys[1:] & _U(1)).sum()))
 
 
-def losses(found: wordhash.Words, model: Model) -> np.ndarray:
-    """The negative logarithm of every word's probability under both models."""
+def _per_text(texts: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    return np.stack([np.bincount(texts, values[:, k], n).astype(float) for k in (0, 1)], axis=1)
 
-    def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(model.keys, keys)
-        known = at < len(model.keys)
-        known[known] = model.keys[at[known]] == keys[known]
-        return model.counts[np.where(known, at, len(model.keys))], known
 
-    words, pairs, follows = _keys(found)
-    alone, known = counted(words)
-    before = np.zeros_like(alone)
-    before[1:] = alone[:-1]
-    before[~follows] = 0
-    together = counted(pairs)[0] * (before > 0)
-    share = (np.where(known[:, None], alone, model.rest) + 1) / (model.total + model.kinds + 1)
-    return -np.log((together + SMOOTHING * share) / (np.maximum(before, together) + SMOOTHING))
+def _dealt(model: Model, groups: int, schema: pa.Schema):
+    """One row for each slice with what is known of its texts, and one for each group with the places of rare words and pairs.
 
+    A word's loss is -log(share + pair) + log(before + SMOOTHING), with the
+    counts of the pair and of the word before. The last part is added where
+    the word before is counted. A rare word goes to its own group with the
+    pair it ends; a rare pair that ends in a common word, to the pair's."""
 
-def _scored(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi in wordhash.slices(batch["text"]):
-                found = wordhash.words(batch["text"].slice(lo, hi - lo), lower=True)
-                sums = np.concatenate((np.zeros((1, 2)), np.cumsum(losses(found, model), axis=0)))
+                part, n = batch.slice(lo, hi - lo), hi - lo
+                found = wordhash.words(part["text"], lower=True)
                 size = np.diff(found.firsts)
-                mean = (sums[found.firsts[1:]] - sums[found.firsts[:-1]]) / np.maximum(size, 1)[:, None]
-                columns = (pa.array(x, mask=size == 0) for x in (mean[:, 0], mean[:, 1], mean[:, 0] - mean[:, 1]))
-                yield pa.RecordBatch.from_arrays([batch["id"].slice(lo, hi - lo), pa.array(size), *columns], names=["id", "n_words", "target_loss", "general_loss", "difference"])
+                text = np.repeat(np.arange(n), size)
+                words, pairs, follows = _keys(found)
+                leads = np.append(follows[1:], False)[: len(words)]
+                (at, known), (pair_at, pair_known) = _find(model.keys, words), _find(model.keys, pairs)
+                pair_known &= follows
+                alone = model.counts[at]
+                each = np.where(known[:, None], -np.log(model.shares(alone) + np.where(pair_known[:, None], model.counts[pair_at], 0)), 0)
+                each += np.where((known & leads)[:, None], np.log(alone + SMOOTHING), 0) + np.where(follows, 0, np.log(SMOOTHING))[:, None]
+                row = part["row"].to_numpy()
+                yield _record(schema, group=int(row[0] % groups), rows=row, ids=part["id"], sizes=size, losses=_per_text(text, each, n))
+
+                # The lowest bit of a rare word says whether another word follows.
+                rare, open_ = np.flatnonzero(~known), np.flatnonzero(known & follows & ~pair_known)
+                columns = {
+                    "words": (rare, words[rare], (words[rare] & ~_U(1)) | leads[rare]),
+                    "befores": (rare, words[rare], np.where(follows[rare], pairs[rare], 0)),
+                    "pairs": (open_, pairs[open_], pairs[open_]),
+                    "ends": (open_, pairs[open_], at[open_].astype(np.uint32)),
+                }
+                sent = {}
+                for name, (places, keys, values) in columns.items():
+                    if name in ("words", "pairs"):
+                        group = (wordhash.mix(keys) % _U(groups)).astype(np.int64)
+                        order = np.argsort(group.astype(np.uint16) if groups < 1 << 16 else group, kind="stable")
+                        cuts = np.searchsorted(group[order], np.arange(groups + 1))
+                        sent[f"n_{name}"] = np.bincount(group * n + text[places], minlength=groups * n).reshape(groups, n).astype(np.uint32)
+                    values = values[order]
+                    sent[name] = [values[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                flagged = np.diff(row * 2 + part["target"].to_numpy(zero_copy_only=False), prepend=0)
+                for group in range(groups):
+                    if len(sent["words"][group]) + len(sent["pairs"][group]):
+                        yield _record(schema, group=group, flagged=flagged, **{name: values[group] for name, values in sent.items()})
+
+    return run
+
+
+def _record(schema: pa.Schema, **values) -> pa.RecordBatch:
+    """One row of packed columns; those not given are null."""
+    columns = []
+    for field in schema:
+        value = values.get(field.name)
+        if isinstance(value, np.ndarray):
+            value = value.tobytes()
+        if isinstance(value, pa.Array):
+            columns.append(pa.ListArray.from_arrays(pa.array([0, len(value)], pa.int32()), value).cast(field.type))
+        else:
+            columns.append(pa.array([value], field.type))
+    return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def _tally(keys: np.ndarray, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """How often each key comes up in the target and in all, for every place."""
+    _, of = np.unique(keys, return_inverse=True)
+    return np.stack((np.bincount(of, target), np.bincount(of)), axis=1)[of] * scale if len(keys) else np.zeros((0, 2))
+
+
+def _settled(model: Model, schema: pa.Schema):
+    """Count the rare words and pairs of a group, and sum their losses for each text."""
+
+    def run(table: pa.Table) -> pa.Table:
+        def joined(name: str, kind: type, rows: pa.Table) -> np.ndarray:
+            return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+
+        whole, parts = table.filter(table["rows"].is_valid()), table.filter(table["rows"].is_null())
+        ids = pa.chunked_array([x.flatten() for x in whole["ids"].chunks], schema.field("id").type)
+        losses = joined("losses", np.float64, whole).reshape(-1, 2)
+        out = [pa.Table.from_arrays([pa.array(joined("rows", np.int64, whole)), ids, pa.array(joined("sizes", np.int64, whole)), pa.array(losses[:, 0]), pa.array(losses[:, 1])], schema=schema)]
+        if len(parts):
+            flagged = np.concatenate([np.cumsum(np.frombuffer(x, np.int64)) for x in parts["flagged"].to_pylist()])
+            target, n = flagged & 1, len(flagged)
+            text = np.repeat(np.arange(n), joined("n_words", np.uint32, parts))
+            words, befores = joined("words", _U, parts), joined("befores", _U, parts)
+            alone = _tally(words | _U(1), target[text], model.scale)
+            together = np.where((befores > 0)[:, None], _tally(befores, target[text], model.scale), 0)
+            each = np.where((words & _U(1) > 0)[:, None], np.log(alone + SMOOTHING), 0) - np.log(model.shares(alone) + together)
+            sums = _per_text(text, each, n)
+            text = np.repeat(np.arange(n), joined("n_pairs", np.uint32, parts))
+            together = _tally(joined("pairs", _U, parts), target[text], model.scale)
+            sums -= _per_text(text, np.log1p(together / model.shares(model.counts[joined("ends", np.uint32, parts)])), n)
+            some = np.flatnonzero(sums.any(axis=1))
+            nothing = [pa.nulls(len(some), schema.field(name).type) for name in ("id", "n_words")]
+            out.append(pa.Table.from_arrays([pa.array(flagged[some] >> 1), *nothing, pa.array(sums[some, 0]), pa.array(sums[some, 1])], schema=schema))
+        return pa.concat_tables(out)
 
     return run
 
@@ -126,7 +230,18 @@ def relevance(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_c
     are null or without words have no losses. Rows are scored one by one, so
     ids may be null or repeated; without target documents all words are as
     likely under the target model."""
-    model = count_models(docs, target, id_col, text_col)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_scored(model), f"id {kind}, n_words long, target_loss double, general_loss double, difference double").withColumnRenamed("id", id_col)
+    good = lookup(target.select(F.col(target.columns[0]).alias("good")).where("good is not null").distinct(), "target")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = rows.join(good, F.col("id") == F.col("good"), "left").select("row", "id", F.col("good").isNotNull().alias("target"), "text")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    model = count_models(rows.select("target", "text"), size)
+
+    kind = rows.schema["id"].dataType
+    packed = ("rows", "sizes", "losses", "flagged", "words", "befores", "pairs", "ends", "n_words", "n_pairs")
+    dealt = StructType([StructField("group", LongType()), StructField("ids", ArrayType(kind)), *(StructField(name, BinaryType()) for name in packed)])
+    settled = StructType([StructField("row", LongType()), StructField("id", kind), StructField("n_words", LongType()), StructField("t", DoubleType()), StructField("g", DoubleType())])
+    places = rows.mapInArrow(_dealt(model, size // GROUP_BYTES + MORE_GROUPS, to_arrow_schema(dealt)), dealt)
+    sums = places.groupBy("group").applyInArrow(_settled(model, to_arrow_schema(settled)), settled)
+    sums = sums.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), F.max("n_words").alias("n_words"), F.sum("t").alias("t"), F.sum("g").alias("g"))
+    losses = [F.when(F.col("n_words") > 0, F.col(name) / F.col("n_words")) for name in ("t", "g")]
+    return sums.select(F.col("id").alias(id_col), "n_words", losses[0].alias("target_loss"), losses[1].alias("general_loss"), (losses[0] - losses[1]).alias("difference"))

@@ -33,10 +33,7 @@ def brute_force(rows, target):
     return out
 
 
-def test_losses_equal_plain_models(spark):
-    rng = random.Random(7)
-    rows = [(i, prose(rng, rng.randrange(1, 80), 40 + 40 * (i % 2))) for i in range(60)] + [(100 + i, t) for i, t in enumerate(ODD)]
-    target = range(0, 60, 2)
+def compare(spark, rows, target):
     docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, target int").repartition(4)
     found = {x.doc_id: x for x in r.relevance(docs, spark.createDataFrame([(i,) for i in target], "doc_id long")).collect()}
     for i, (n, good, general) in brute_force(rows, target).items():
@@ -48,6 +45,20 @@ def test_losses_equal_plain_models(spark):
             assert found[i].target_loss is None and found[i].difference is None
 
 
+def test_losses_equal_plain_models(spark):
+    rng = random.Random(7)
+    rows = [(i, prose(rng, rng.randrange(1, 80), 40 + 40 * (i % 2))) for i in range(60)] + [(100 + i, t) for i, t in enumerate(ODD)]
+    compare(spark, rows, range(0, 60, 2))
+
+
+def test_rare_words_count_in_a_large_corpus(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 60, 10**6, "rare") + " " + prose(rng, 20, 50)) for i in range(40)]
+    rows += [(40 + i, rows[i][1]) for i in range(10)] + [(1000 + i, prose(rng, 10000, 50)) for i in range(250)]
+    assert sum(len(text) for _, text in rows) > 2 * (1 << 22)
+    compare(spark, rows, range(0, 50, 2))
+
+
 def test_without_documents_or_target(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, None)], "doc_id long, text string")
     none = docs.select("doc_id").limit(0)
