@@ -44,8 +44,8 @@ def target_relevance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of the documents that repeats an earlier one, one word apart at most."""
-    return repeated_lines(_table(spark, root, "documents")).withColumnsRenamed({"doc": "doc_id", "of_doc": "of_doc_id"})
+    """Every line of the documents that repeats an earlier one, however short, or a longer one but for one word."""
+    return repeated_lines(_table(spark, root, "documents"), min_words=1).withColumnsRenamed({"doc": "doc_id", "of_doc": "of_doc_id"})
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+from keyflow.llm.jobs import repeated_document_lines
 from keyflow.llm.line_dedup import one_edit_apart, repeated_lines, without_repeated_lines
 from tests.llm.texts import ODD, WORD, edited, prose
 
@@ -57,6 +58,13 @@ def test_lines_of_the_test_data(spark, small_root):
     assert {tuple(r) for r in repeated_lines(docs).collect()} == brute_force(rows, same=one_edit_apart)
 
 
+def test_short_lines_are_reported(spark, tmp_path):
+    rows = [*sample(3), (200, "Yes.\nall rights reserved"), (201, "all rights reserved\nNo.\nYes.")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {tuple(r) for r in repeated_document_lines(spark, str(tmp_path)).collect()}
+    assert found == brute_force(rows, min_words=1) and {(201, 0, 200, 1), (201, 2, 200, 0)} < found
+
+
 def test_texts_without_repeated_lines(spark):
     rows = [(i, t, "x") for i, t in [*sample(2), (None, "a b c d e"), (500, None)]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, line string")
