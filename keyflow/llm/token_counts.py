@@ -27,12 +27,15 @@ KEPT_WORDS = 1 << 22
 def load_pieces(path: str) -> dict[bytes, float]:
     """The pieces of a SentencePiece model with the logarithm of their probability.
 
-    A model built by merging has ranks instead of probabilities; by Zipf's law
-    the piece of rank r has a probability in proportion to 1 / (r + 1)."""
+    A model built by merging has ranks, which are whole numbers, instead of
+    probabilities; by Zipf's law the piece of rank r has a probability in
+    proportion to 1 / (r + 1)."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     plain = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
+    if any(model.get_score(i) % 1 for i in plain):
+        return {model.id_to_piece(i).encode(): model.get_score(i) for i in plain}
     total = math.log(sum(1 / (rank + 1) for rank in range(len(plain))))
     ranked = sorted(plain, key=lambda i: (-model.get_score(i), i))
     return {model.id_to_piece(i).encode(): -math.log(rank + 1) - total for rank, i in enumerate(ranked)}

@@ -35,6 +35,18 @@ def test_counts_equal_single_cuts(spark):
         assert found[i] == (len(words), sum(cut(SPACE + w.encode(), pieces, byte) for w in words))
 
 
+def test_a_unigram_model_keeps_its_probabilities(tmp_path):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    rng = random.Random(5)
+    lines = [" ".join("".join(rng.choices(["ka", "lo", "mi", "tu", "ren"], k=rng.randrange(1, 4))) for _ in range(8)) for _ in range(400)]
+    sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter(lines), model_prefix=f"{tmp_path}/m", model_type="unigram", vocab_size=60, hard_vocab_limit=False, minloglevel=2)
+    model = sentencepiece.SentencePieceProcessor(model_file=f"{tmp_path}/m.model")
+    pieces = load_pieces(f"{tmp_path}/m.model")
+    assert all(score == model.get_score(model.piece_to_id(piece.decode())) for piece, score in pieces.items())
+    words = sorted({word for line in lines for word in line.split()})
+    assert Counter(pieces).count([SPACE + word.encode() for word in words]) == [len(model.encode(word)) for word in words]
+
+
 def test_pieces_of_a_model_file():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
