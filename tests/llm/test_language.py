@@ -44,6 +44,14 @@ def test_words_of_mixed_text(spark, mid_root):
     assert np.mean([a == b for a, b in zip(guess, truth, strict=True)]) > 0.9
 
 
+def test_every_language_is_in_the_sample(spark):
+    common = [(f"a line of the common language {i}", "aa") for i in range(20000)]
+    rare = [(f"one of few lines in another language {i}", "bb") for i in range(9)]
+    docs = spark.createDataFrame([*common * 2, *[common[0]] * 5000, *rare], "text string, lang string")
+    lines = lang.sample_lines(docs, "text", "lang")
+    assert len(set(lines)) == len(lines) == lang.LANGUAGE_LINES + len(rare) and set(rare) < set(lines)
+
+
 def test_odd_texts(spark):
     texts = [*ODD, "1234 !? --", "١٢٣", "你好", "x" * 50000]
     docs = spark.createDataFrame([(i, t, "en" if i % 2 else None, 0.0) for i, t in enumerate(texts)] + [(None, "text", "en", 1.0)], "doc_id long, text string, lang string, score double")
