@@ -3,7 +3,9 @@
 The words and word pairs of a text are hashed to a fixed number of buckets.
 One multinomial over the buckets is counted from trusted documents, another
 from all. A text's score is the mean logarithm of their ratio over its words
-and pairs. Everything is built from SQL functions; arrays that a function
+and pairs. Texts fall into two halves, and each is scored with the counts of
+the other: no text vouches for itself, so trusted ones score like others of
+their kind in a corpus of any size. Everything is built from SQL functions; arrays that a function
 needs for each of its elements are handed to it in a one-element array, so
 that they are computed once for each text.
 """
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from keyflow.llm.saved import lookup
 
 BUCKETS = 1 << 16
-# Texts below this mean logarithm are unlike the trusted ones.
-THRESHOLD = -0.09
+# Texts that score below all but this share of the trusted ones are unlike them.
+LOWEST = 0.01
 MIN_WORDS = 50
 
 _SPACE = " \t\n\x0b\x0c\r"
@@ -72,21 +74,51 @@ def repeated_line_count(text: Column) -> Column:
     return _let(F.filter(F.split(text, "\n"), lambda line: _trimmed(line) != ""), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
-    """The log-likelihood ratio of every bucket, as a constant array.
+def text_half(text: Column) -> Column:
+    """Which half a text belongs to, 0 or 1; copies belong to the same."""
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
+
+
+def bucket_weights(docs: DataFrame) -> list[Column]:
+    """The log-likelihood ratio of every bucket for the texts of each half, as constant arrays.
+
+    ``docs`` has the columns text and trusted. The counts are those of the
+    other half. Both multinomials add one to each bucket, so that none is
+    impossible. All documents are counted; the counts of the buckets, whose
+    number is fixed, are all that reaches the driver."""
+    each = docs.select(F.col("trusted").cast("long").alias("good"), text_half(F.col("text")).cast("long").alias("half"), F.explode(_let(word_hashes(F.col("text")), _buckets)).alias("bucket"))
+    sums = [F.count("*").alias("all"), F.sum("good").alias("good"), F.sum("half").alias("all1"), F.sum(F.col("good") * F.col("half")).alias("good1")]
+    counts = {row["bucket"]: row for row in each.groupBy("bucket").agg(*sums).collect()}
+
+    def count(bucket: int, side: str, half: int) -> int:
+        row = counts.get(bucket)
+        return 0 if row is None else row[f"{side}1"] if half else row[side] - row[f"{side}1"]
+
+    def weights(other: int) -> Column:
+        sides = [[1 + count(b, side, other) for b in range(BUCKETS)] for side in ("good", "all")]
+        ratio = math.log(sum(sides[1]) / sum(sides[0]))
+        return F.split(F.lit(",".join(f"{math.log(good / every) + ratio:.5f}" for good, every in zip(*sides, strict=True))), ",").cast("array<double>")
+
+    return [weights(1), weights(0)]
 
-    ``trusted`` has the ids of the trusted documents in its only column. Both
-    multinomials add one to each bucket, so that none is impossible. All
-    documents are counted; the counts of the buckets, whose number is fixed,
-    are all that reaches the driver."""
-    good = lookup(trusted.select(F.col(trusted.columns[0]).alias("__good")).where("__good is not null").distinct(), "trusted")
-    flagged = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(good, F.col("id") == F.col("__good"), "left")
-    each = flagged.select(F.col("__good").isNotNull().cast("long").alias("good"), F.explode(_let(word_hashes(F.col("text")), _buckets)).alias("bucket"))
-    counts = {row["bucket"]: row for row in each.groupBy("bucket").agg(F.count("*").alias("all"), F.sum("good").alias("good")).collect()}
-    sides = [[1 + (counts[b][side] if b in counts else 0) for b in range(BUCKETS)] for side in ("good", "all")]
-    ratio = math.log(sum(sides[1]) / sum(sides[0]))
-    weights = ",".join(f"{math.log(good / every) + ratio:.5f}" for good, every in zip(*sides, strict=True))
-    return F.split(F.lit(weights), ",").cast("array<double>")
+
+def _found(text: Column, weights: list[Column]) -> Column:
+    """A text's number of words, how many of them are repeated, and its score."""
+    own = F.when(text_half(text) == 0, weights[0]).otherwise(weights[1])
+
+    def judged(words: Column) -> Column:
+        buckets = _let(F.struct(_buckets(words).alias("at"), own.alias("of")), lambda s: F.aggregate(s["at"], F.lit(0.0), lambda total, b: total + F.get(s["of"], b)))
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            repeated_words(words).cast("long").alias("n_repeat_words"),
+            (buckets / F.when(F.size(words) > 0, 2 * F.size(words) - 1)).alias("score"),
+        )
+
+    return _let(word_hashes(text), judged)
+
+
+def _failed(found: str) -> Column:
+    return (F.col(f"{found}.n_words") < MIN_WORDS) | (100 * F.col(f"{found}.n_repeat_words") > 50 * F.col(f"{found}.n_words"))
 
 
 def quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,31 +129,28 @@ def quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_co
     equal an earlier one; n_repeat_words: words in a run of three that occurs
     twice or more, the first included; base_failed: fewer than 50 words, or
     more than half of them repeated. ``score`` is the mean log-likelihood ratio,
-    null without words. A text is kept if the base rules pass and the score is
-    -0.09 or more.
+    null without words. A text is kept if the base rules pass and it doesn't
+    score below 99 % of the trusted texts that pass them; without such texts,
+    the base rules decide. ``trusted`` has the ids of the trusted documents in
+    its only column.
 
     A null or empty text has counts of 0 and fails. Rows are judged one by
     one, so repeated and null ids stay as they are."""
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
-    weights = bucket_weights(docs, trusted, id_col, text_col)
+    good = lookup(trusted.select(F.col(trusted.columns[0]).alias("__good")).where("__good is not null").distinct(), "trusted")
+    plain_rows = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"))
+    weights = bucket_weights(plain_rows.join(good, F.col("id") == F.col("__good"), "left").select("text", F.col("__good").isNotNull().alias("trusted")))
+    scores = plain_rows.join(good, F.col("id") == F.col("__good"), "left_semi").select(_found(F.col("text"), weights).alias("found"))
+    threshold = scores.agg(F.percentile_approx(F.when(~_failed("found"), F.col("found.score")), LOWEST, 10000)).first()[0]
     plain = F.translate(text, _SPACE, "")
-
-    def judged(words: Column) -> Column:
-        buckets = _let(F.struct(_buckets(words).alias("at"), weights.alias("of")), lambda s: F.aggregate(s["at"], F.lit(0.0), lambda total, b: total + F.get(s["of"], b)))
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            repeated_words(words).cast("long").alias("n_repeat_words"),
-            (buckets / F.when(F.size(words) > 0, 2 * F.size(words) - 1)).alias("score"),
-        )
-
     rows = docs.select(
         F.col(f"`{id_col}`"),
-        _let(word_hashes(text), judged).alias("found"),
+        _found(text, weights).alias("found"),
         F.length(plain).cast("long").alias("word_chars"),
         (F.length(plain) - F.length(F.translate(plain, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         repeated_line_count(text).cast("long").alias("n_dup_lines"),
     )
-    failed = (F.col("found.n_words") < MIN_WORDS) | (100 * F.col("found.n_repeat_words") > 50 * F.col("found.n_words"))
+    failed = _failed("found")
     return rows.select(
         F.col(f"`{id_col}`"),
         "found.n_words",
@@ -130,6 +159,6 @@ def quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_co
         "n_dup_lines",
         "found.n_repeat_words",
         failed.alias("base_failed"),
-        (~failed & (F.col("found.score") >= THRESHOLD)).alias("kept"),
+        (~failed & (F.col("found.score") >= (-math.inf if threshold is None else threshold))).alias("kept"),
         "found.score",
     )

@@ -33,21 +33,35 @@ def test_counts_and_verdicts(spark):
     trusted = spark.createDataFrame([(i,) for i in range(0, 40, 2)] + [(None,), (0,)], "doc_id long")
     found = {r.doc_id: r for r in q.quality(docs, trusted).collect()}
     assert len(found) == len(rows) + 1
+    threshold = min(found[i].score for i in range(0, 40, 2) if not found[i].base_failed)
     for i, text in rows:
         assert tuple(found[i])[1:7] == counts(text), (i, text)
-        assert found[i].kept == (not found[i].base_failed and found[i].score >= q.THRESHOLD)
+        assert found[i].kept == (not found[i].base_failed and found[i].score >= threshold)
     assert min(found[i].score for i in range(40)) > max(found[i].score for i in range(40, 80))
     assert found[None].kept == found[0].kept
     assert q.quality(docs.limit(0), trusted.limit(0)).count() == 0
 
 
-def test_score_is_the_mean_log_ratio(spark):
-    docs = spark.createDataFrame([(1, "a b a"), (2, "b c")], "doc_id long, text string")
-    found = {r.doc_id: r.score for r in q.quality(docs, spark.createDataFrame([(1,)], "doc_id long")).collect()}
-    good, every = Counter(["a", "b", "a", "ab", "ba"]), Counter(["a", "b", "a", "ab", "ba", "b", "c", "bc"])
+def test_score_is_the_mean_log_ratio_in_the_other_half(spark):
+    rows = [(i, f"a b{i} a") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in q.quality(docs, spark.createDataFrame([(i,) for i in range(0, 12, 3)], "doc_id long")).collect()}
+    half = {r.doc_id: r.half for r in docs.select("doc_id", q.text_half(docs.text).alias("half")).collect()}
+    assert set(half.values()) == {0, 1}
 
-    def weight(key):
-        return math.log((good[key] + 1) / (5 + q.BUCKETS)) - math.log((every[key] + 1) / (8 + q.BUCKETS))
+    def keys(i):
+        return ["a", f"b{i}", "a", f"a b{i}", f"b{i} a"]
 
-    assert abs(found[1] - sum(map(weight, ["a", "b", "a", "ab", "ba"])) / 5) < 1e-4
-    assert abs(found[2] - sum(map(weight, ["b", "c", "bc"])) / 3) < 1e-4
+    for i, _ in rows:
+        every = Counter(k for j, _ in rows if half[j] != half[i] for k in keys(j))
+        good = Counter(k for j, _ in rows if half[j] != half[i] and j % 3 == 0 for k in keys(j))
+        weights = [math.log((good[k] + 1) / (good.total() + q.BUCKETS)) - math.log((every[k] + 1) / (every.total() + q.BUCKETS)) for k in keys(i)]
+        assert abs(found[i] - sum(weights) / 5) < 1e-4
+
+
+def test_trusted_texts_score_like_others_of_their_kind(spark):
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(i, prose(rng, 200, 5000)) for i in range(300)], "doc_id long, text string")
+    found = q.quality(docs, spark.createDataFrame([(i,) for i in range(100)], "doc_id long")).collect()
+    assert sum(r.kept for r in found if r.doc_id < 100) >= 95
+    assert sum(r.kept for r in found if r.doc_id >= 100) >= 180
