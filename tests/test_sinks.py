@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from keyflow.functions.render import aggregate_line, double_text, transaction_line
+from keyflow.plans.delivery import strict_insert
 from keyflow.plans.merges import lines_batch_id
 from keyflow.sinks import files, jdbc
 from keyflow.sources.tables import TRANSACTIONS
@@ -67,11 +68,35 @@ def test_jdbc_delivery_survives_replays(spark):
     assert sorted(map(str, map(tuple, found.collect()))) == ["(1, 'a#b', 3)", "(1, 'a#b', 3)", "(9, 'a#b', 3)", "(None, 'c#d', 4)"]
 
 
-def test_numbers_print_without_exponent(spark):
-    values = [0.0, -0.0, 1e7, -12345678.25, 1.5e22, 0.001, -1.25e-7, 123456789012.5, float("-inf")]
-    texts = [r.t for r in spark.createDataFrame([(v,) for v in values], "v double").select(double_text("v").alias("t")).collect()]
-    assert texts[:4] == ["0.0", "-0.0", "10000000.0", "-12345678.25"]
-    assert texts[4:] == ["15000000000000000000000.0", "0.001", "-0.000000125", "123456789012.5", "-Infinity"]
+def test_numbers_print_with_the_fewest_digits(spark):
+    texts = {
+        0.0: "0.0",
+        500.0: "500.0",
+        0.219: "0.219",
+        -12.5: "-12.5",
+        9999999.5: "9999999.5",
+        1e7: "1.0E7",
+        -12345678.25: "-1.234567825E7",
+        0.001: "0.001",
+        -2.5e-4: "-2.5E-4",
+        1e23: "1.0E23",
+        2e23: "2.0E23",
+        1.7976931348623157e308: "1.7976931348623157E308",
+        float("-inf"): "-Infinity",
+    }
+    rows = spark.createDataFrame([(v,) for v in texts], "v double").select("v", double_text("v").alias("t")).collect()
+    assert {r.v: r.t for r in rows} == texts
+    odd = spark.createDataFrame([(-0.0,), (float("nan"),), (None,)], "v double").select(double_text("v").alias("t"))
+    assert [r.t for r in odd.collect()] == ["-0.0", "NaN", None]
+
+
+def test_rejected_candidates_block_no_later_one(spark):
+    """Made-up students in the order in which they are inserted."""
+    rows = [(1, "x" * 26), (1, "first"), (1, "second"), (2, "held"), (0, "zero"), (3, None), (3, "late")]
+    candidates = spark.createDataFrame([(i, n, 20, k, k, k, k) for k, (i, n) in enumerate(rows)], "id int, name string, age int, left_seq long, right_seq long, hi long, lo long")
+    decided = strict_insert(candidates, spark.createDataFrame([(2, "a", 1)], "id long, name string, age int")).orderBy("left_seq").collect()
+    assert [r.reason for r in decided] == ["name_too_long", None, "duplicate_key", "duplicate_key", "id_not_positive", None, "duplicate_key"]
+    assert all(r.accepted == (r.reason is None) for r in decided)
 
 
 def test_versioned_tables_are_idempotent(spark):
