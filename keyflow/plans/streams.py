@@ -176,6 +176,21 @@ def active_accounts_hourly_stream(spark: SparkSession, root: str, lateness: str
     return runner.latest_per_key(spark.read.parquet(out), ["window_start"], ["window_end", "accounts_estimate"])
 
 
+def account_session_job(spark: SparkSession, root: str, gap: str = "30 minutes", lateness: str = "3 days") -> DataFrame:
+    """Each account's sessions of activity, written once the lateness has made
+    them final; the end of the replay releases the open ones."""
+    run = run_folder(spark, "account_session_job")
+    land, out = f"{run}/landing", f"{run}/sessions"
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+
+    def leg() -> None:
+        stream = replay.read(spark, land, TRANSACTIONS, replay.share_of_files(spark, land))
+        runner.run(jobs.account_sessions(stream, gap, lateness), f"{run}/checkpoint", path=out)
+
+    _legs(spark, transactions(spark, root), land, ["arrival_ts", "seq"], leg, TRANSACTIONS, close_times=["ts", "arrival_ts"])
+    return spark.read.schema("account_id long, session_start timestamp, session_end timestamp, transactions long, spent double").parquet(out)
+
+
 # Text lines
 
 
@@ -295,6 +310,18 @@ def student_early_firings_stream(spark: SparkSession, root: str) -> DataFrame:
     return runner.latest_per_key(spark.read.parquet(out), ["window_start", "key"], _AGG_VALUES).select(AGGREGATE_COLUMNS)
 
 
+def student_report_log_job(spark: SparkSession, root: str, lateness: str = "1 hour") -> DataFrame:
+    """Every second a numbered report of all open windows of the left stream,
+    changed or not; returns the log of all reports."""
+    run = run_folder(spark, "student_report_log_job")
+    out = f"{run}/reports"
+    sink = jobs.report_log_sink(f"{run}/open", out, lateness=lateness)
+    _left_only(spark, root, run, lambda rows: runner.run_every(jobs.deduped_students(rows, lateness), f"{run}/checkpoint", sink, "1 second", "append"))
+    return spark.read.parquet(out).select(
+        F.col("batch_id").cast("long").alias("report_id"), "window_start", "window_end", "key", "last_id", "age_sum", "first_ts", "rows"
+    )
+
+
 def student_window_aggregate_per_row_stream(spark: SparkSession, root: str, lateness: str = "1 hour") -> DataFrame:
     """The running window aggregate after every row; what open windows hold is
     carried from batch to batch."""

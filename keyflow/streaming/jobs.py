@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.timecols import micros, to_micros
+from keyflow.functions.timecols import bucket_start, micros, shift, to_micros
 from keyflow.functions.tokens import tokenize
 from keyflow.operators.fraud import LARGE, SMALL, TIMEOUT, fraud_alerts, is_large, is_small
 from keyflow.operators.joins import combined_name
@@ -147,27 +147,25 @@ def running_word_counts_sink(totals: str, out: str):
     """``foreachBatch`` sink of per-occurrence running word counts.
 
     Inside each micro-batch the running counts come from the table operator
-    (blocked, so a frequent word is counted by many tasks); the words'
-    totals before the batch come from the snapshot table ``totals`` and are
-    added with a join on the word; the new totals are committed as the
-    batch's snapshot. Output rows go to the batch's partition of ``out``, so
-    a replayed batch rewrites the same rows from the same snapshot.
+    (blocked, so a frequent word is counted by many tasks); what the batch's
+    words had before comes from the tables in ``totals`` and is added with a join on
+    the word. The batch then stores what it counted itself. Output rows go to
+    the batch's partition of ``out``, so a replayed batch rewrites the same rows.
     """
+    kept = snapshots.Totals(totals, "word", "count")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         lines = batch.filter(F.col("seq").isNotNull()).persist()
         toks = line_tokens(lines)
         local = running_word_counts(toks)
-        prior = snapshots.before(spark, totals, batch_id)
+        counts = word_counts(toks)
+        prior = kept.before(counts, batch_id)
         if prior is not None:
             local = local.join(prior.withColumnRenamed("count", "_prior"), "word", "left").select(
                 "seq", "pos", "word", (F.col("count") + F.coalesce("_prior", F.lit(0))).alias("count")
             )
         runner.changelog_sink(out)(local, batch_id)
-        counts = word_counts(toks).select("word", F.col("count").cast("long").alias("count"))
-        if prior is not None:
-            counts = prior.unionByName(counts).groupBy("word").agg(F.sum("count").cast("long").alias("count"))
-        snapshots.commit(counts, totals, batch_id)
+        kept.add(counts, batch_id)
         lines.unpersist()
 
     return sink
@@ -205,11 +203,11 @@ def fraud_alerts_sink(
     the timeout drop out of the carried table, which frees their state.
     """
     timeout_us = to_micros(timeout)
+    kept = snapshots.Snapshots(carry)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.withColumn("_new", F.lit(True)).persist()
-        prior = snapshots.before(spark, carry, batch_id)
+        prior = kept.before(batch.sparkSession, batch_id)
         both = rows if prior is None else rows.unionByName(prior.withColumn("_new", F.lit(False)))
         alerts = fraud_alerts(both, small, large, timeout, time_col=time_col, dedupe=False)
         fresh = alerts.join(rows.select("seq").withColumn("_keep", F.lit(True)), "seq", "left_semi")
@@ -219,7 +217,7 @@ def fraud_alerts_sink(
             "account_id", F.col(f"r.{time_col}").alias(time_col), F.col("r.seq").alias("seq"), F.col("r.amount").alias("amount")
         )
         recent = last.filter(micros(time_col) > latest.scalar() - F.lit(timeout_us))
-        snapshots.commit(recent.select("seq", "account_id", time_col, "amount"), carry, batch_id)
+        kept.commit(recent.select("seq", "account_id", time_col, "amount"), batch_id)
         rows.unpersist()
 
     return sink
@@ -243,11 +241,13 @@ def parity_window_per_row_sink(totals: str, out: str, window: str = "5 seconds",
     def plus(a: str, b: str) -> Column:
         return F.coalesce(F.col(a) + F.col(b), a, b)
 
+    kept = snapshots.Snapshots(totals)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         local = window_aggregate_per_row(rows, window, modulus)
         now = window_aggregate(rows, window, modulus).select("window_start", "window_end", "key", "age_sum", "first_ts")
-        prior = snapshots.before(batch.sparkSession, totals, batch_id)
+        prior = kept.before(batch.sparkSession, batch_id)
         if prior is not None:
             earlier = prior.select("window_start", "key", F.col("age_sum").alias("_sum"), F.col("first_ts").alias("_first"))
             local = local.join(earlier, ["window_start", "key"], "left").select(
@@ -255,7 +255,7 @@ def parity_window_per_row_sink(totals: str, out: str, window: str = "5 seconds",
             )
             now = now.unionByName(prior).groupBy("window_start", "window_end", "key").agg(F.sum("age_sum").alias("age_sum"), F.min("first_ts").alias("first_ts"))
         runner.changelog_sink(out)(local, batch_id)
-        snapshots.commit(_open(now, window, lateness), totals, batch_id)
+        kept.commit(_open(now, window, lateness), batch_id)
         rows.unpersist()
 
     return sink
@@ -267,13 +267,80 @@ def open_windows_sink(carry: str, out: str, window: str = "5 seconds", lateness:
     The stream hands over the windows that changed; the others are carried from
     the last report in the snapshot table ``carry``.
     """
+    kept = snapshots.Snapshots(carry)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()
-        prior = snapshots.before(batch.sparkSession, carry, batch_id)
+        prior = kept.before(batch.sparkSession, batch_id)
         report = changed if prior is None else changed.unionByName(prior.join(changed, ["window_start", "key"], "left_anti"))
         runner.changelog_sink(out)(report, batch_id)
-        snapshots.commit(_open(report, window, lateness), carry, batch_id)
+        kept.commit(_open(report, window, lateness), batch_id)
         changed.unpersist()
 
     return sink
+
+
+def report_log_sink(carry: str, out: str, window: str = "5 seconds", lateness: str = "1 hour", modulus: int = 2):
+    """``foreachBatch`` sink that logs a report of all open windows per micro-batch.
+
+    Takes students once each. A window is open until a time later than its end
+    plus the ``lateness`` was seen; that newest time is carried with the open windows,
+    so that one that left the reports never returns, not even after a restart.
+    Reports are numbered like the micro-batches, from 0 and without gaps, and a
+    batch that runs again replaces its own report.
+    """
+    size, allowed = to_micros(window), to_micros(lateness)
+    kept = snapshots.Snapshots(carry)
+    group = ["window_start", "key"]
+
+    def is_open(newest: Column) -> Column:
+        return micros("window_start") + F.lit(size + allowed) >= F.coalesce(newest, F.lit(0))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            bucket_start("ts", size).alias("window_start"),
+            parity_key("id", modulus).alias("key"),
+            F.struct("seq", "id").alias("last"),
+            F.col("age").cast("long").alias("age_sum"),
+            F.col("ts").alias("first_ts"),
+            F.lit(1).cast("long").alias("rows"),
+            micros("ts").alias("newest"),
+        )
+        prior = kept.before(batch.sparkSession, batch_id)
+        if prior is not None:
+            seen = prior.agg(F.max("newest")).scalar()
+            rows = rows.filter(is_open(seen)).unionByName(prior)
+        sums = rows.groupBy(*group).agg(
+            F.max("last").alias("last"), F.sum("age_sum").alias("age_sum"), F.min("first_ts").alias("first_ts"), F.sum("rows").alias("rows"), F.max("newest").alias("newest")
+        ).persist()
+        report = sums.filter("window_start is not null").select(
+            "window_start", shift("window_start", size).alias("window_end"), "key", F.col("last.id").alias("last_id"), "age_sum", "first_ts", "rows"
+        )
+        runner.changelog_sink(out)(report, batch_id)
+        # A row without a window keeps the newest time when no window is open.
+        newest = sums.agg(F.max("newest")).scalar()
+        clock = sums.agg(F.max("newest").alias("newest"))
+        kept.commit(sums.filter(is_open(newest)).unionByName(clock, allowMissingColumns=True), batch_id)
+        sums.unpersist()
+
+    return sink
+
+
+def account_sessions(tx: DataFrame, gap: str = "30 minutes", lateness: str = "3 days") -> DataFrame:
+    """Sessions of activity per account, on event time, once nothing can change them.
+
+    A row at most ``gap`` after the account's row before it belongs to the same
+    session. Rows may come in any order within the ``lateness``: a late one extends
+    a session or joins two. Copies count once. Spark keeps open sessions in its
+    state and merges those of one account within each task before the shuffle.
+    """
+    # End-of-input markers have no seq; they must reach the watermark.
+    usable = F.col("account_id").isNotNull() | F.col("seq").isNull()
+    rows = tx.withWatermark("ts", lateness).filter(usable & F.col("ts").isNotNull()).dropDuplicates(["seq", "ts"])
+    amount = F.col("amount")
+    spent = F.when(amount.isNotNull() & ~F.isnan(amount) & (amount > 0), amount).otherwise(0.0)
+    # A session window ends before its gap is over; one microsecond more includes that moment.
+    session = F.session_window("ts", f"{to_micros(gap) + 1} microseconds")
+    return rows.groupBy("account_id", session.alias("session")).agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("transactions"), F.sum(spent).alias("spent")
+    ).select("account_id", "session_start", "session_end", "transactions", "spent")

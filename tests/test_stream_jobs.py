@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.functions.timecols import epoch_millis
-from keyflow.plans import delivery, reference_sql, streams
-from keyflow.sources.tables import TRANSACTIONS
+from keyflow.operators.windows import window_aggregate
+from keyflow.plans import delivery, reference_sql, streams, transactions
+from keyflow.sources.tables import TRANSACTIONS, students
 from keyflow.testing import assert_same_rows, duckdb_query
 
 JOBS = {
+    "account_session_job": streams.account_session_job,
     "fraud_detection_job": streams.fraud_detection_job,
     "fraud_alerts_event_time": streams.fraud_alerts_event_time_stream,
     "transaction_ingest": streams.transaction_stream_ingest,
@@ -28,6 +30,23 @@ def test_stream_job_matches_sql(spark, small_root, name):
     assert_same_rows(JOBS[name](spark, small_root), duckdb_query(small_root, reference_sql(name)))
 
 
+def test_hourly_accounts_of_the_stream_equal_the_table(spark, small_root):
+    stream = {r.window_start: r.accounts_estimate for r in streams.active_accounts_hourly_stream(spark, small_root).collect()}
+    table = {r.window_start: r.accounts_estimate for r in transactions.active_accounts(spark, small_root).collect()}
+    assert stream == table
+
+
+def test_reports_hold_every_open_window(spark, small_root):
+    log = streams.student_report_log_job(spark, small_root).collect()
+    reports = {}
+    for r in log:
+        reports.setdefault((r.window_start, r.key), {})[r.report_id] = tuple(r)[1:]
+    assert {r.report_id for r in log} == set(range(max(r.report_id for r in log) + 1))
+    assert all(max(found) - min(found) + 1 == len(found) for found in reports.values())
+    final = sorted(found[max(found)] for found in reports.values())
+    assert final == sorted(map(tuple, window_aggregate(students(spark, small_root, "a"), with_rows=True).collect()))
+
+
 def test_streams_without_any_alert(spark, tmp_path):
     rows = [(i, 1, f"2024-03-04 10:00:0{i}", f"2024-03-04 10:00:0{i}", 20.0) for i in range(8)]
     table = spark.createDataFrame(rows, "seq long, account_id long, ts string, arrival_ts string, amount double")

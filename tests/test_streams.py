@@ -12,9 +12,9 @@ from keyflow.operators.joins import window_join
 from keyflow.operators.words import line_tokens, running_word_counts
 from keyflow.plans import streams
 from keyflow.sources.tables import STUDENTS, TRANSACTIONS, students, text_lines
-from keyflow.streaming import jobs, replay, runner
+from keyflow.streaming import jobs, replay, runner, snapshots
 
-from moments import at
+from moments import at, seconds_of
 
 
 @pytest.fixture()
@@ -157,3 +157,43 @@ def test_every_open_window_is_reported(spark, scratch):
     # Spark adds batches without rows when the watermark moves; they report the same windows again.
     changes = [sums for sums, _ in itertools.groupby(sorted(reports[b]) for b in sorted(reports))]
     assert changes == [[20], [40], [20, 40], [20, 20, 40], [20]]
+
+
+def test_sessions_of_a_stream_with_late_rows(spark, scratch):
+    """Made-up transactions: a gap of exactly the limit, a late row that joins two sessions, and copies."""
+    minute = [(1, 0), (1, 30), (1, 61), (2, 0), (2, 40), (2, 20), (2, 20), (None, 5)]
+    rows = [(i - (i == 6), a, at(60 * m), at(i), float("nan") if i == 1 else 10.0) for i, (a, m) in enumerate(minute)]
+    tx = spark.createDataFrame([*rows, (9, 1, None, at(9), 5.0)], TRANSACTIONS)
+
+    def leg():
+        return runner.run(jobs.account_sessions(replay.read(spark, f"{scratch}/in", TRANSACTIONS, 1)), f"{scratch}/ck", path=f"{scratch}/out")
+
+    stream_in_legs(spark, tx, f"{scratch}/in", leg, ["seq"], close_times=["ts", "arrival_ts"])
+    got = sorted((r.account_id, seconds_of(r.session_start) / 60, seconds_of(r.session_end) / 60, r.transactions, r.spent) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [(1, 0, 30, 2, 10.0), (1, 61, 61, 1, 10.0), (2, 0, 40, 3, 30.0)]
+
+
+def test_a_closed_window_never_returns_to_the_reports(spark, scratch):
+    """Made-up students: the third comes after its window was given up, with no other window open."""
+    sink = jobs.report_log_sink(f"{scratch}/open", f"{scratch}/out", lateness="0 seconds")
+    batches = [[(1, 1, "a", 20, at(0))], [(2, 1, "a", 30, at(20))], [(3, 1, "a", 40, at(2))], [(4, 2, "b", None, at(21))]]
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, STUDENTS), i)
+    sink(spark.createDataFrame(batches[3], STUDENTS), 3)  # a batch that runs again
+    log = sorted((r.batch_id, seconds_of(r.window_start), r.key, r.age_sum, r.rows) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert log == [(0, 0, 1, 20, 1), (1, 0, 1, 20, 1), (1, 20, 1, 30, 1), (2, 20, 1, 30, 1), (3, 20, 0, None, 1), (3, 20, 1, 30, 1)]
+
+
+def test_carried_tables_stay_few(spark, scratch):
+    """Totals over 17 batches are right, and the number of stored tables doesn't grow with the batches."""
+    totals, last = snapshots.Totals(f"{scratch}/totals", "word", "count"), snapshots.Snapshots(f"{scratch}/last")
+    for i in range(17):
+        counts = spark.createDataFrame([("each", 1), (f"w{i}", 2)], "word string, count long")
+        before = totals.before(spark.createDataFrame([("each",), ("w0",)], "word string"), i)
+        if i:
+            assert {r.word: r["count"] for r in before.collect()} == {"each": i, "w0": 2}
+            assert [r.word for r in last.before(spark, i).collect()] == ["each", f"w{i - 1}"]
+        totals.add(counts.coalesce(1), i)
+        last.commit(counts.coalesce(1), i)
+        assert len(os.listdir(f"{scratch}/totals")) <= 8
+        assert len(os.listdir(f"{scratch}/last")) <= 2
