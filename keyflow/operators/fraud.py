@@ -15,11 +15,15 @@ neither small nor large are what break a pattern.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.timecols import micros, shift, to_micros
-from keyflow.operators.keyed import next_row, previous_row
+from keyflow.functions.timecols import MICROS, bucket, micros, shift, to_micros
+from keyflow.operators.keyed import next_row, previous_row, running_aggregates
+from keyflow.operators.ranges import around
 
 SMALL = 1.00
 LARGE = 500.00
@@ -37,6 +41,47 @@ def is_large(amount: Column, large: float) -> Column:
     return amount.isNotNull() & ~F.isnan(amount) & (amount > F.lit(large))
 
 
+def _alerting(small: float, large: float, timeout_us: int, time_col: str) -> Column:
+    """Whether a row alerts, given its predecessor ``prev`` = (time, seq, amount)."""
+    prev = F.col("prev")
+    return (
+        is_large(F.col("amount"), large)
+        & prev.isNotNull()
+        & is_small(prev["amount"], small)
+        & ((micros(time_col) - micros(prev[time_col])) < F.lit(timeout_us))
+    )
+
+
+def _with_predecessor(tx: DataFrame, timeout_us: int, time_col: str, key: str, dedupe: bool, keep: Column | None, carry: Sequence[str] = ()) -> DataFrame:
+    rows = tx.select("seq", key, time_col, "amount", *carry).filter(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+    return previous_row(
+        rows,
+        key=key,
+        time_col=time_col,
+        order=["seq"],
+        carry=["amount"],
+        block_us=timeout_us,
+        dedupe_on="seq" if dedupe else None,
+        keep=keep,
+    )
+
+
+def alert_pairs(
+    tx: DataFrame,
+    small: float,
+    large: float,
+    timeout: str | int | float,
+    time_col: str,
+    key: str,
+    dedupe: bool,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """The alerting rows with their predecessor as struct ``prev`` = (time, seq, amount)."""
+    timeout_us = to_micros(timeout)
+    with_prev = _with_predecessor(tx, timeout_us, time_col, key, dedupe, is_large(F.col("amount"), large), carry)
+    return with_prev.filter(_alerting(small, large, timeout_us, time_col))
+
+
 def fraud_alerts(
     tx: DataFrame,
     small: float = SMALL,
@@ -45,38 +90,100 @@ def fraud_alerts(
     time_col: str = "arrival_ts",
     key: str = "account_id",
     dedupe: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Alerts of the fraud rule over transactions ``(seq, key, time_col, amount)``.
 
     Rows with a null key or time are dropped; with ``dedupe`` re-delivered
     copies (same ``seq``) count once. One row per alerting transaction:
-    ``id`` (the account), ``seq``, ``ts`` (its time), ``amount``, ``prev_amount``.
+    ``id`` (the account), ``seq``, ``ts`` (its time), ``amount``,
+    ``prev_amount``, and its further columns named in ``carry``.
     """
-    timeout_us = to_micros(timeout)
-    rows = tx.select("seq", key, time_col, "amount").filter(F.col(key).isNotNull() & F.col(time_col).isNotNull())
-    with_prev = previous_row(
-        rows,
-        key=key,
-        time_col=time_col,
-        order=["seq"],
-        carry=["amount"],
-        block_us=timeout_us,
-        dedupe_on="seq" if dedupe else None,
-        keep=is_large(F.col("amount"), large),
-    )
-    prev = F.col("prev")
-    alert = (
-        prev.isNotNull()
-        & is_small(prev["amount"], small)
-        & ((micros(time_col) - micros(prev[time_col])) < F.lit(timeout_us))
-    )
-    return with_prev.filter(alert).select(
+    return alert_pairs(tx, small, large, timeout, time_col, key, dedupe, carry).select(
         F.col(key).alias("id"),
         F.col("seq"),
         F.col(time_col).alias("ts"),
         F.col("amount"),
-        prev["amount"].alias("prev_amount"),
+        F.col("prev")["amount"].alias("prev_amount"),
+        *carry,
+    )
+
+
+def backtest(
+    tx: DataFrame,
+    smalls: Sequence[float],
+    larges: Sequence[float],
+    timeouts_s: Sequence[int],
+    time_col: str = "arrival_ts",
+    key: str = "account_id",
+) -> DataFrame:
+    """What the rule would have raised under every combination of settings.
+
+    The rule's widest setting finds each pair of rows that any setting alerts
+    on. A pair alerts from some small bound up, some large bound down and some
+    timeout up, so pairs are first summed by account and these three bounds;
+    only the sums are multiplied with the settings they count for. One row for
+    each combination, also without alerts: ``small``, ``large``, ``timeout_s``,
+    ``alerts``, ``accounts``, ``alert_amount``.
+    """
+    smalls, larges, timeouts_s = (sorted(set(bounds)) for bounds in (smalls, larges, timeouts_s))
+    pairs = alert_pairs(tx, smalls[-1], larges[0], timeouts_s[-1], time_col, key, dedupe=True)
+    gap = micros(time_col) - micros(F.col("prev")[time_col])
+
+    def bounds(values: Sequence[float], kind: str) -> Column:
+        return F.array(*[F.lit(v) for v in values]).cast(f"array<{kind}>")
+
+    before = F.col("prev")["amount"]
+    sums = pairs.groupBy(
+        F.col(key).alias("account"),
+        F.array_min(F.filter(bounds(smalls, "double"), lambda b: before < b)).alias("from_small"),
+        F.array_max(F.filter(bounds(larges, "double"), lambda b: F.col("amount") > b)).alias("to_large"),
+        F.array_min(F.filter(bounds(timeouts_s, "int"), lambda b: gap < b.cast("long") * 1_000_000)).alias("from_timeout"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+    for name, values, kind, bound in (
+        ("small", smalls, "double", lambda b: b >= F.col("from_small")),
+        ("large", larges, "double", lambda b: b <= F.col("to_large")),
+        ("timeout_s", timeouts_s, "int", lambda b: b >= F.col("from_timeout")),
+    ):
+        sums = sums.withColumn(name, F.explode(F.filter(bounds(values, kind), bound)))
+    setting = ["small", "large", "timeout_s"]
+    per_account = sums.groupBy(*setting, "account").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    found = per_account.groupBy(*setting).agg(F.sum("n").alias("alerts"), F.count(F.lit(1)).alias("accounts"), F.sum("total").alias("alert_amount"))
+    grid = tx.sparkSession.createDataFrame(list(itertools.product(map(float, smalls), map(float, larges), timeouts_s)), "small double, large double, timeout_s int")
+    return grid.join(found, setting, "left").na.fill(0, ["alerts", "accounts", "alert_amount"])
+
+
+def alert_cases(
+    tx: DataFrame,
+    small: float = SMALL,
+    large: float = LARGE,
+    timeout: str | int | float = TIMEOUT,
+    time_col: str = "arrival_ts",
+    key: str = "account_id",
+    reach: str = "1 hour",
+) -> DataFrame:
+    """Every alert with what its account did around it.
+
+    ``id``, ``seq``, ``ts``, ``amount`` of the alert; ``rows_before`` and
+    ``rows_after``: the account's rows at most ``reach`` older and newer;
+    ``earlier_alerts``: its alerts before this one, however old;
+    ``spent_after``: the sum of the positive amounts among the later rows, 0
+    without any.
+    """
+    timeout_us = to_micros(timeout)
+    amount = F.col("amount")
+    flagged = _with_predecessor(tx, timeout_us, time_col, key, True, None).select(
+        "seq",
+        key,
+        time_col,
+        "amount",
+        F.when(amount.isNotNull() & ~F.isnan(amount) & (amount > 0), amount).alias("spent"),
+        F.coalesce(_alerting(small, large, timeout_us, time_col), F.lit(False)).alias("alerts"),
     )
+    nearby = around(flagged, "alerts", key, time_col, "seq", "spent", reach).withColumnRenamed("sum_after", "spent_after")
+    alerts = fraud_alerts(tx, small, large, timeout, time_col, key).select("id", "seq", "ts", "amount")
+    numbered = running_aggregates(alerts, "id", ["ts", "seq"], bucket("ts", MICROS["day"]), count="earlier_alerts", inclusive=False)
+    return numbered.join(nearby, "seq").select("id", "seq", "ts", "amount", "rows_before", "earlier_alerts", "rows_after", "spent_after")
 
 
 def armed_accounts(

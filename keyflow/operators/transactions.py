@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.timecols import bucket, bucket_start, epoch_millis, micros, shift, to_micros
@@ -81,6 +81,38 @@ def running_totals(tx: DataFrame, block: str = "1 minute") -> DataFrame:
     return out.select("account_id", "seq", "ts", "running_count", "running_amount")
 
 
+def delivery_report(tx: DataFrame, lateness: str = "60 seconds") -> DataFrame:
+    """Per UTC hour of arrival with rows: how the stream delivered.
+
+    ``delivered`` rows, ``copies`` among them, ``invalid`` and ``late`` transactions (more
+    than ``lateness`` after they happened), the longest delay ``max_delay_us``, and
+    ``silent_hours``: whole hours without rows since the previous listed one, null
+    for the first. Copies agree on every column, so they are counted by grouping
+    on all of them; one shuffle serves the plain and the distinct counts.
+    """
+    hour = to_micros("1 hour")
+    once = tx.select("seq", "account_id", "ts", "arrival_ts", "amount").groupBy("seq", "account_id", "ts", "arrival_ts", "amount").agg(F.count(F.lit(1)).alias("times"))
+    delay = micros("arrival_ts") - micros("ts")
+    hours = once.groupBy(bucket("arrival_ts", hour).alias("_hour")).agg(
+        F.sum("times").alias("delivered"),
+        F.sum(F.col("times") - 1).alias("copies"),
+        F.count_if(first_failure().isNotNull()).cast("long").alias("invalid"),
+        F.count_if(delay > to_micros(lateness)).cast("long").alias("late"),
+        F.max(delay).alias("max_delay_us"),
+    )
+    # One row per hour is left: few enough to put in order in one task.
+    before = F.lag("_hour").over(Window.orderBy("_hour"))
+    return hours.select(
+        F.timestamp_micros(F.col("_hour") * hour).alias("hour"),
+        "delivered",
+        "copies",
+        "invalid",
+        "late",
+        "max_delay_us",
+        (F.col("_hour") - before - 1).alias("silent_hours"),
+    )
+
+
 def epoch_millis_roundtrip(tx: DataFrame) -> DataFrame:
     """Times as whole epoch milliseconds (floored) and back to a timestamp."""
     ms = epoch_millis("ts")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyflow.functions.timecols import bucket_start, floor_div, shift, to_micros
+from keyflow.functions.timecols import bucket_start, floor_div, shift, to_micros, utc_day
 from keyflow.functions.tokens import split_lines, tokenize
 from keyflow.operators.keyed import running_aggregates
 
@@ -60,6 +60,28 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "word", "count")
 
 
+def trending_words(lines: DataFrame, k: int = 20, time_col: str = "arrival_ts") -> DataFrame:
+    """Per UTC day but the first, the ``k`` words whose count rose most over the day before.
+
+    ``day``, ``rank``, ``word``, ``count``, ``previous`` (0 if the word didn't occur);
+    ties go by word in code point order, and words that didn't rise are left
+    out. Each count is sent to its own day and, as the previous one, to the
+    next, so no day is joined with another. Spark keeps the first ``k`` words of
+    every task before it ranks a day, however many words the day has.
+    """
+    days = lines.select(utc_day(time_col).alias("day"), "value")
+    counts = days.select("day", F.explode(tokenize("value")).alias("word")).groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+    both = F.array(
+        F.struct("day", F.col("n").alias("count"), F.lit(0).cast("long").alias("previous")),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("long").alias("count"), F.col("n").alias("previous")),
+    )
+    rises = counts.select("word", F.inline(both)).groupBy("day", "word").agg(F.sum("count").alias("count"), F.sum("previous").alias("previous"))
+    first = days.agg(F.min("day")).scalar()
+    order = Window.partitionBy("day").orderBy((F.col("count") - F.col("previous")).desc(), "word")
+    rising = rises.filter((F.col("count") > F.col("previous")) & (F.col("day") > first))
+    return rising.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("day", "rank", "word", "count", "previous")
+
+
 def windowed_word_counts(lines: DataFrame, window: str = "1 hour", time_col: str = "arrival_ts") -> DataFrame:
     """Occurrences per epoch-aligned tumbling window of ``time_col`` and word."""
     size = to_micros(window)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.timecols import utc_day
-from keyflow.operators.fraud import LARGE, SMALL, TIMEOUT, armed_accounts, fraud_alerts
+from keyflow.functions.timecols import micros, utc_day
+from keyflow.operators.fraud import LARGE, SMALL, TIMEOUT, alert_cases, armed_accounts, backtest, fraud_alerts
+from keyflow.operators.quantiles import exact_quantiles
 from keyflow.sources.tables import events_as_transactions, transactions
 
 
@@ -96,3 +97,26 @@ def clock_disagreements(spark: SparkSession, root: str) -> DataFrame:
         "arrival_prev_amount",
         "event_prev_amount",
     )
+
+
+def case_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert with the account's activity in the hour before it, and what
+    blocking the card for an hour would have saved."""
+    return alert_cases(transactions(spark, root), SMALL, LARGE, TIMEOUT, reach="1 hour")
+
+
+def rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What 27 settings of the rule would have raised, to choose its bounds."""
+    return backtest(transactions(spark, root), smalls=[0.5, 1.0, 5.0], larges=[200.0, 500.0, 1000.0], timeouts_s=[30, 60, 300])
+
+
+def alert_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of the alert, how long after the transaction happened it was
+    raised: exact quantiles in microseconds. Alerts of transactions without a
+    time are left out."""
+    tx = transactions(spark, root).withColumn("happened", F.col("ts"))
+    waits = fraud_alerts(tx, SMALL, LARGE, TIMEOUT, carry=["happened"]).select(
+        utc_day("ts").alias("day"), (micros("ts") - micros("happened")).alias("wait")
+    )
+    found = exact_quantiles(waits, ["day"], "wait", {"p50_us": 50, "p90_us": 90, "p99_us": 99})
+    return found.select("day", F.col("n").alias("alerts"), "p50_us", "p90_us", "p99_us", F.col("greatest").alias("max_us"))

@@ -10,7 +10,8 @@ from keyflow.functions.timecols import floor_div
 from keyflow.operators import joins as J
 from keyflow.operators import windows as W
 from keyflow.operators.lateness import late_rows
-from keyflow.sources.tables import students
+from keyflow.operators.registry import audit
+from keyflow.sources.tables import registry, students
 
 
 def parity_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +71,8 @@ def late_rows_both(spark: SparkSession, root: str, lateness: str = "10 seconds")
     both = side("a").unionByName(side("b"))
     late = late_rows(both, time_col="ts", order=["seq"], block=floor_div(F.col("seq"), 1_000_000), lateness=lateness)
     return late.select("side", "seq", "id", "ts", "behind")
+
+
+def registry_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Ids missing from the registry or the left stream, and records that differ."""
+    return audit(students(spark, root, "a"), registry(spark, root))

@@ -67,3 +67,8 @@ def late_arrivals(spark: SparkSession, root: str, lateness: str = "1 hour") -> D
         lateness=lateness,
     )
     return late.select("seq", "account_id", "ts", "arrival_ts", "behind")
+
+
+def delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly health of the transaction stream: volume, copies, invalid and late rows, silence."""
+    return T.delivery_report(transactions(spark, root), "60 seconds")

@@ -56,3 +56,8 @@ def frequent_words(spark: SparkSession, root: str) -> DataFrame:
 def document_totals(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over the documents, each split into lines, then tokens."""
     return W.word_counts(W.line_tokens(W.document_lines(documents(spark, root))))
+
+
+def rising_words(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 words of each day that were used more than the day before by most."""
+    return W.trending_words(text_lines(spark, root), k=20)

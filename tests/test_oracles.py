@@ -14,6 +14,12 @@ JOBS = {
     "fraud_armed_accounts": fraud.armed_each_hour,
     "alert_per_transaction": fraud.every_transaction_as_alert,
     "fraud_clock_disagreements": fraud.clock_disagreements,
+    "fraud_case_job": fraud.case_files,
+    "fraud_rule_backtest_job": fraud.rule_backtest,
+    "fraud_alert_latency": fraud.alert_latency,
+    "transaction_delivery_report": transactions.delivery_report,
+    "trending_words_job": words.rising_words,
+    "student_registry_audit": students.registry_audit,
     "small_transactions": transactions.small_amounts,
     "large_transactions": transactions.large_amounts,
     "transaction_quarantine": transactions.quarantined,
