@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyflow.llm.decontamination import benchmark_passages
 from keyflow.llm.language import languages
 from keyflow.llm.line_dedup import repeated_lines
 from keyflow.llm.mixing import mix_sources, tempered_weights
 from keyflow.llm.near_duplicates import near_duplicates
+from keyflow.llm.packing import packed_sequences
 from keyflow.llm.quality import quality
 from keyflow.llm.relevance import relevance
 from keyflow.llm.token_counts import load_pieces, token_counts
@@ -74,3 +76,14 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     return languages(_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens, with a checksum of its ids.
+
+    ``tokenizer`` is the file of a byte-level BPE tokenizer; by default the one in the
+    folder that the environment variable TOKENIZER_DIR names."""
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        pieces = packed_sequences(_table(spark, root, "documents"), file.read())
+    length = F.call_function("div", F.octet_length("ids"), F.lit(4))
+    return pieces.select("doc_id", "start", length.cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
