@@ -24,6 +24,8 @@ ROWS = 1 << 16
 # The field is fitted on at most so many different lines of each language, chosen by a hash from all, and so many words of each.
 LANGUAGE_LINES, SAMPLE_WORDS = 1500, 60
 _U = np.uint64
+# Lines of up to so many characters are only learned from where longer ones are too few.
+SHORT_LINE = 20
 
 
 class Model(NamedTuple):
@@ -138,15 +140,17 @@ def fit(lines: list[tuple[str, str]], rounds: int = 4, seed: int = 0) -> Model:
 def sample_lines(docs: DataFrame, text_col: str, language_col: str) -> list[tuple[str, str]]:
     """At most ``LANGUAGE_LINES`` different lines of each language, those with the smallest hashes.
 
-    Each language is first cut down to about twice as many by its number of
-    different lines, so that only few lines are compared and ordered."""
+    Lines of more than ``SHORT_LINE`` characters come first, as they say more; a language
+    with too few of them is learned from its short lines too. Each language is
+    first cut down to about twice as many lines of either kind by its number of
+    different ones, so that only few lines are compared and ordered."""
     lines = docs.where(F.col(language_col).isNotNull()).select(F.explode(F.split(text_col, "\n")).alias("line"), F.col(language_col).alias("language"))
-    short = F.array_join(F.slice(F.split(F.trim("line"), " "), 1, SAMPLE_WORDS), " ")
-    lines = lines.select(short.alias("line"), "language").where(F.length("line") > 20).withColumn("hash", F.xxhash64("line"))
-    sizes = lines.groupBy("language").agg(F.approx_count_distinct("hash").alias("n"))
+    first = F.array_join(F.slice(F.split(F.trim("line"), " "), 1, SAMPLE_WORDS), " ")
+    lines = lines.select(first.alias("line"), "language").where("line != ''").withColumn("hash", F.xxhash64("line")).withColumn("short", F.length("line") <= SHORT_LINE)
+    sizes = lines.groupBy("language", "short").agg(F.approx_count_distinct("hash").alias("n"))
     share = (F.col("hash").cast("double") + 2.0**63) / 2.0**64
-    few = lines.join(F.broadcast(sizes), "language").where(share * F.col("n") <= 2 * LANGUAGE_LINES).select("language", "hash", "line").distinct()
-    place = F.row_number().over(Window.partitionBy("language").orderBy("hash", "line"))
+    few = lines.join(F.broadcast(sizes), ["language", "short"]).where(share * F.col("n") <= 2 * LANGUAGE_LINES).select("language", "short", "hash", "line").distinct()
+    place = F.row_number().over(Window.partitionBy("language").orderBy("short", "hash", "line"))
     chosen = few.withColumn("place", place).where(F.col("place") <= LANGUAGE_LINES)
     return [tuple(row) for row in chosen.orderBy("hash", "line", "language").select("line", "language").collect()]
 

@@ -52,6 +52,14 @@ def test_every_language_is_in_the_sample(spark):
     assert len(set(lines)) == len(lines) == lang.LANGUAGE_LINES + len(rare) and set(rare) < set(lines)
 
 
+def test_short_lines_teach_a_language_without_longer_ones(spark):
+    """Made-up short lines of two languages."""
+    words = {"aa": ["bo", "boko", "kobo", "obbo"], "bb": ["shi", "shish", "hish", "ishi"]}
+    rows = [(i, " ".join(words[k][(i + j) % 4] for j in range(1 + i % 3)), k) for i, k in enumerate(["aa", "bb"] * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(r.lang_pred == k for r, (*_, k) in zip(lang.languages(docs).orderBy("doc_id").collect(), rows, strict=True))
+
+
 def test_odd_texts(spark):
     texts = [*ODD, "1234 !? --", "١٢٣", "你好", "x" * 50000]
     docs = spark.createDataFrame([(i, t, "en" if i % 2 else None, 0.0) for i, t in enumerate(texts)] + [(None, "text", "en", 1.0)], "doc_id long, text string, lang string, score double")
