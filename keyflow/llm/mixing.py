@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.saved import lookup, saved
 
+# The highest mean of a single Poisson draw.
+HIGHEST_RATE = 500
+
 
 def tempered_weights(docs: DataFrame, power: float = 0.5, source_col: str = "source", text_col: str = "text") -> DataFrame:
     """A weight for each source: its number of characters to the given power.
@@ -25,7 +28,7 @@ def mix_sources(
     about ``size`` times the characters of ``docs``, in proportion to the
     weights. A source's repetition rate follows from its share now, and each
     document is repeated by a Poisson number with that mean: the inverse of the
-    distribution at a hash of seed, id and text. So the same rows come out each
+    distribution at a hash of seed, id and text, or for high rates the sum of several. So the same rows come out each
     time, whatever the partitions. A null source is a source of its own; one
     without a weight, or with one of 0 or less, is left out. Texts that are
     null or empty follow their source's rate.
@@ -44,6 +47,8 @@ def mix_sources(
     share = F.col("weight") * F.lit(size * (total["now"] or 0) / (total["weight"] or 1))
     rates = amounts.where("weight is not null").select("source", F.when(F.col("now") > 0, share / F.col("now")).otherwise(F.lit(float(size))).alias("rate"))
 
+    # A high rate is the sum of draws with lower ones, so that no source needs many steps.
+    rates = rates.withColumn("draws", F.greatest(F.ceil(F.col("rate") / HIGHEST_RATE), F.lit(1))).withColumn("rate", F.col("rate") / F.col("draws"))
     # The distribution's steps, in logarithms so that high rates don't vanish.
     last = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 20)
     steps = F.aggregate(
@@ -54,14 +59,17 @@ def mix_sources(
             F.array_append(so_far["up_to"], F.element_at(so_far["up_to"], -1) + F.exp(so_far["log"] + F.log("rate") - F.log(k))).alias("up_to"),
         ),
     )["up_to"]
-    rates = lookup(rates.select(F.col("source").alias("__source"), steps.alias("__steps")), "rates")
+    rates = lookup(rates.select(F.col("source").alias("__source"), steps.alias("__steps"), F.col("draws").alias("__draws")), "rates")
 
     def draw(salt: str):
         return F.xxhash64(F.lit(f"{seed} {salt}"), F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
 
-    chance = (F.shiftrightunsigned(draw("count"), 11) + F.lit(0.5)) * F.lit(2.0**-53)
-    copies = F.size(F.filter("__steps", lambda step: step <= chance))
-    out = docs.join(rates, source.eqNullSafe(F.col("__source"))).withColumn("__copies", copies).where("__copies > 0")
+    def drawn(i):
+        chance = (F.shiftrightunsigned(F.xxhash64("__hash", i), 11) + F.lit(0.5)) * F.lit(2.0**-53)
+        return F.size(F.filter("__steps", lambda step: step <= chance))
+
+    copies = F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("__draws")), F.lit(0), lambda so_far, i: so_far + drawn(i))
+    out = docs.join(rates, source.eqNullSafe(F.col("__source"))).withColumn("__hash", draw("count")).withColumn("__copies", copies).where("__copies > 0")
     out = out.select(*(F.col(f"`{c}`") for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias(name))
     place = F.xxhash64(draw("place"), F.col(name))
     return out.repartition(place).sortWithinPartitions(F.xxhash64(F.lit("order"), place))

@@ -46,3 +46,11 @@ def test_rows_come_in_random_order(spark):
     ids = [r.doc_id for r in mix_sources(documents(spark), tempered_weights(documents(spark))).collect()]
     rising = sum(a < b for a, b in zip(ids, ids[1:]))
     assert abs(rising / len(ids) - 0.5) < 0.05
+
+
+def test_a_tiny_source_can_be_repeated_very_often(spark):
+    docs = spark.createDataFrame([(1, "x" * 10, "tiny"), (2, "y" * 10_000_000, "large"), (3, None, "tiny"), (4, "", None)], "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("tiny", 1.0), ("large", 1.0), (None, 1e-9)], "source string, weight double")
+    counts = {r.doc_id: r["count"] for r in mix_sources(docs, weights, size=0.4).groupBy("doc_id").count().collect()}
+    for doc in (1, 3):  # a null text follows its source
+        assert abs(counts[doc] - 200_000) < 5 * math.sqrt(200_000)
