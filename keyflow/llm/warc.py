@@ -100,8 +100,13 @@ def frame_places(archive: pa.NativeFile) -> list[tuple[int, int]]:
     return places
 
 
+def address(path: str) -> str:
+    """A folder of Hadoop's as Arrow writes it: s3a and s3n are its names for s3."""
+    return re.sub("^s3[an]:", "s3:", path) if ":/" in path else f"file://{path}"
+
+
 def _store(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if ":/" in path else f"file://{path}")
+    return fs.FileSystem.from_uri(address(path))
 
 
 def _write(folder: str):

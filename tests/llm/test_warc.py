@@ -55,3 +55,9 @@ def test_one_record_and_plain_readers(spark, tmp_path):
             data = zstandard.ZstdDecompressor().stream_reader(f, read_across_frames=True).read()
         total += data.count(b"WARC-Record-ID: <urn:page:")
     assert total == len(PAGES)
+
+
+def test_stores_are_named_as_arrow_names_them():
+    assert warc.address("s3a://bucket/a b") == "s3://bucket/a b"
+    assert warc.address("/shared/s3a:x") == "file:///shared/s3a:x"
+    assert warc.address("file:/shared") == "file:/shared"
