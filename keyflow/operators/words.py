@@ -172,3 +172,25 @@ def heavy_hitters(tokens: DataFrame, share: float = 0.001, error: float = 0.0002
     summed = summaries.groupBy("word").agg(F.sum("count").cast("long").alias("est_count"))
     total = tokens.agg(F.count(F.lit(1)).alias("n")).scalar()
     return summed.filter(F.col("est_count") >= F.lit(share - error) * total)
+
+
+def keywords(docs: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text", group_col: str = "lang") -> DataFrame:
+    """The ``k`` words that tell each document from others of its language.
+
+    ``count`` is a word's number in the document, ``df`` the number of the language's documents
+    with it. The score is count * ln(N / df), to 6 decimals, with N the language's documents
+    that have a word at all; words of all of them are left out. Ties go by word in
+    code point order. Empty tokens are no words, and null is a language of its
+    own. The id must be unique. A document's words are counted first, so
+    a frequent word is one row for each document, and Spark splits what is left of it
+    in the join.
+    """
+    words = F.filter(F.flatten(F.transform(split_lines(text_col), tokenize)), lambda word: word != "")
+    counts = docs.select(F.col(id_col), F.col(group_col).alias("_group"), F.explode(words).alias("word")).groupBy(id_col, "_group", "word").agg(F.count(F.lit(1)).alias("count"))
+    sizes = docs.filter(F.size(words) > 0).groupBy(F.col(group_col).alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
+    spread = counts.groupBy(F.col("_group").alias("_in"), F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("df"))
+    spread = spread.join(sizes, F.col("_in").eqNullSafe(F.col("_of"))).filter(F.col("df") < F.col("_n"))
+    scored = counts.join(spread, (F.col("word") == F.col("_word")) & F.col("_group").eqNullSafe(F.col("_in")))
+    scored = scored.withColumn("score", F.round(F.col("count") * F.log(F.col("_n") / F.col("df")), 6))
+    order = Window.partitionBy(id_col).orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(id_col, "rank", "word", "count", "df", "score")

@@ -115,6 +115,21 @@ def fraud_detection_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(f"{ALERTS}, line string").parquet(out).drop("batch_id")
 
 
+def fraud_notification_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud alerts by arrival time, told to each account at most once in 24
+    hours; the last version of every notification counts all of its alerts."""
+    run = run_folder(spark, "fraud_notification_job")
+    land, out = f"{run}/landing", f"{run}/notifications"
+    sink = jobs.fraud_alerts_sink(f"{run}/carry", jobs.notification_sink(f"{run}/latest", out))
+
+    def leg() -> None:
+        stream = jobs.arrivals_once(replay.read(spark, land, TRANSACTIONS, replay.share_of_files(spark, land)))
+        runner.run(stream, f"{run}/checkpoint", sink=sink)
+
+    _legs(spark, transactions(spark, root), land, ["arrival_ts", "seq"], leg, TRANSACTIONS)
+    return runner.latest_per_key(spark.read.parquet(out), ["id", "seq"], ["opened_at", "last_at", "alerts", "alert_amount"])
+
+
 def rate_limited_replay(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
     """The transaction table replayed with at most ``files_per_batch`` files
     per micro-batch; every row once with the batch that admitted it."""
@@ -351,6 +366,18 @@ def student_window_join_per_arrival_stream(spark: SparkSession, root: str) -> Da
     )
 
 
+def student_nearest_match_job(spark: SparkSession, root: str, lateness: str = "1 hour") -> DataFrame:
+    """Each left student with the right one of its id nearest in time, less than
+    5 seconds away; the stream writes all near pairs, the nearest is chosen from them."""
+    run = run_folder(spark, "student_nearest_match_job")
+
+    def leg(a: DataFrame, b: DataFrame) -> None:
+        runner.run(jobs.near_pairs(a, b, lateness=lateness), f"{run}/checkpoint", path=f"{run}/pairs")
+
+    _student_legs(spark, root, run, leg, close=True)
+    return jobs.nearest_matches(spark.read.parquet(f"{run}/pairs"))
+
+
 def student_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Both student streams cleaned into one table per side, copies once."""
     run = run_folder(spark, "student_stream_ingest")

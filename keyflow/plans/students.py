@@ -10,7 +10,7 @@ from keyflow.functions.timecols import floor_div
 from keyflow.operators import joins as J
 from keyflow.operators import windows as W
 from keyflow.operators.lateness import late_rows
-from keyflow.operators.registry import audit
+from keyflow.operators.registry import audit, name_history
 from keyflow.sources.tables import registry, students
 
 
@@ -76,3 +76,8 @@ def late_rows_both(spark: SparkSession, root: str, lateness: str = "10 seconds")
 def registry_audit(spark: SparkSession, root: str) -> DataFrame:
     """Ids missing from the registry or the left stream, and records that differ."""
     return audit(students(spark, root, "a"), registry(spark, root))
+
+
+def names_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every student's names with the period in which each was valid."""
+    return name_history(students(spark, root, "a"))

@@ -61,3 +61,8 @@ def document_totals(spark: SparkSession, root: str) -> DataFrame:
 def rising_words(spark: SparkSession, root: str) -> DataFrame:
     """The 20 words of each day that were used more than the day before by most."""
     return W.trending_words(text_lines(spark, root), k=20)
+
+
+def document_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that characterise each document best within its language."""
+    return W.keywords(documents(spark, root), k=10)

@@ -344,3 +344,80 @@ def account_sessions(tx: DataFrame, gap: str = "30 minutes", lateness: str = "3
     return rows.groupBy("account_id", session.alias("session")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("transactions"), F.sum(spent).alias("spent")
     ).select("account_id", "session_start", "session_end", "transactions", "spent")
+
+
+def near_pairs(left: DataFrame, right: DataFrame, within: str = "5 seconds", lateness: str = "1 hour") -> DataFrame:
+    """Every left student with each right one of its id less than ``within`` away.
+
+    A left row without any comes alone, once no right one can arrive any more.
+    State is released as time passes."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        # End-of-input markers have no seq; they must reach the watermark.
+        usable = (F.col("id").isNotNull() | F.col("seq").isNull()) & F.col("ts").isNotNull()
+        once = rows.withWatermark("ts", lateness).filter(usable).dropDuplicates(["seq", "ts"])
+        return once.select(*(F.col(c).alias(f"{name}_{c}") for c in ("seq", "id", "name", "age", "ts")))
+
+    reach = F.expr(f"INTERVAL '{to_micros(within) / 1e6:.6f}' SECOND")
+    near = (F.col("right_ts") > F.col("left_ts") - reach) & (F.col("right_ts") < F.col("left_ts") + reach)
+    return side(left, "left").join(side(right, "right"), (F.col("left_id") == F.col("right_id")) & near, "left_outer")
+
+
+def nearest_matches(pairs: DataFrame) -> DataFrame:
+    """Of each left row's pairs the one nearest in time; then the earlier, then the smaller seq."""
+    gap = micros("right_ts") - micros("left_ts")
+    match = F.when(F.col("right_seq").isNotNull(), F.struct(F.abs(gap).alias("far"), "right_ts", "right_seq", "right_name", gap.alias("gap")))
+    best = pairs.filter(F.col("left_seq").isNotNull()).groupBy("left_seq", "left_id", "left_name", "left_age").agg(F.min(match).alias("m"))
+    name = F.when(F.col("m").isNotNull(), combined_name(F.col("left_name"), F.col("m.right_name")))
+    return best.select("left_seq", F.col("left_id").alias("id"), name.alias("name"), F.col("left_age").alias("age"), "m.right_seq", F.col("m.gap").alias("gap_us"))
+
+
+def grouped_alerts(alerts: DataFrame, open_ones: DataFrame, span: str = "24 hours") -> DataFrame:
+    """Notifications that each cover an account's alerts of ``span`` from the one that opened it.
+
+    ``open_ones`` are the accounts' latest notifications so far; alerts within their span join
+    them. An account's first alert beyond opens the next one. Every round settles
+    one notification of all accounts at once, so there are as many rounds as
+    the alerts span days, and no account is gathered in one place.
+    """
+    length = to_micros(span)
+    rows = alerts.select("id", F.struct("ts", "seq").alias("at"), "amount").persist()
+    known = open_ones.select("id", F.struct(F.col("opened_at").alias("ts"), "seq").alias("first"))
+    settled, used = open_ones.select("id", "seq", "opened_at", "last_at", "alerts", "alert_amount"), [rows]
+    opening = rows.groupBy("id").agg(F.min("at").alias("own")).join(known, "id", "left").select("id", F.coalesce("first", "own").alias("first"))
+    while True:
+        joined = rows.join(opening, "id").persist()
+        used.append(joined)
+        inside = micros("at.ts") - micros("first.ts") < length
+        found = joined.filter(inside).groupBy("id", "first").agg(F.max("at.ts").alias("last_at"), F.count(F.lit(1)).alias("alerts"), F.sum("amount").alias("alert_amount"))
+        settled = settled.unionByName(found.select("id", "first.seq", F.col("first.ts").alias("opened_at"), "last_at", "alerts", "alert_amount"))
+        rows = joined.filter(~inside).select("id", "at", "amount")
+        if rows.isEmpty():
+            break
+        opening = rows.groupBy("id").agg(F.min("at").alias("first"))
+    result = settled.groupBy("id", "seq", "opened_at").agg(F.max("last_at").alias("last_at"), F.sum("alerts").alias("alerts"), F.sum("alert_amount").alias("alert_amount")).persist()
+    result.count()
+    for table in used:
+        table.unpersist()
+    return result
+
+
+def notification_sink(carry: str, out: str, span: str = "24 hours"):
+    """A receiver of each micro-batch's alerts that notifies every account at most once per ``span``.
+
+    A notification is written in the batch that opens it, and again, with more
+    alerts, in those that add to it. The latest ones are carried on until their
+    span is over; a batch that runs again writes the same."""
+    kept = snapshots.Snapshots(carry)
+    none = "id long, seq long, opened_at timestamp, last_at timestamp, alerts long, alert_amount double"
+
+    def deliver(alerts: DataFrame, batch_id: int) -> None:
+        spark = alerts.sparkSession
+        prior = kept.before(spark, batch_id)
+        found = grouped_alerts(alerts, spark.createDataFrame([], none) if prior is None else prior, span)
+        runner.changelog_sink(out)(found, batch_id)
+        newest = found.agg(F.max(micros("last_at"))).scalar()
+        kept.commit(found.filter(micros("opened_at") + F.lit(to_micros(span)) > newest), batch_id)
+        found.unpersist()
+
+    return deliver

@@ -19,6 +19,8 @@ JOBS = {
     "fraud_alert_latency": fraud.alert_latency,
     "transaction_delivery_report": transactions.delivery_report,
     "trending_words_job": words.rising_words,
+    "student_name_history_job": students.names_over_time,
+    "document_keywords_job": words.document_keywords,
     "student_registry_audit": students.registry_audit,
     "small_transactions": transactions.small_amounts,
     "large_transactions": transactions.large_amounts,

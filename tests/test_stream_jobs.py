@@ -11,6 +11,7 @@ from keyflow.testing import assert_same_rows, duckdb_query
 
 JOBS = {
     "account_session_job": streams.account_session_job,
+    "fraud_notification_job": streams.fraud_notification_job,
     "fraud_detection_job": streams.fraud_detection_job,
     "fraud_alerts_event_time": streams.fraud_alerts_event_time_stream,
     "transaction_ingest": streams.transaction_stream_ingest,
@@ -19,6 +20,7 @@ JOBS = {
     "student_window_aggregate": streams.student_early_firings_stream,
     "student_window_aggregate_per_row": streams.student_window_aggregate_per_row_stream,
     "student_window_join_per_arrival_stream": streams.student_window_join_per_arrival_stream,
+    "student_nearest_match_job": streams.student_nearest_match_job,
     "student_stream_ingest": streams.student_stream_ingest,
     "student_join_jdbc_job": streams.student_join_jdbc_job,
     "student_join_jdbc_idempotent": streams.student_join_jdbc_idempotent,
