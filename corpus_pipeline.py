@@ -29,7 +29,9 @@ def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return _without(docs, quality(docs, trusted_ids(spark, sf_dir)).where("not kept").select("doc_id"), "rejected")
+    # A filter on the verdict would compute it anew, with a second copy of the model in the plan.
+    judged = saved(quality(docs, trusted_ids(spark, sf_dir)).select("doc_id", "kept"), "verdicts")
+    return _without(docs, judged.where("not kept").select("doc_id"), "rejected")
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
