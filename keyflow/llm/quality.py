@@ -86,7 +86,9 @@ def bucket_weights(docs: DataFrame) -> list[Column]:
     other half. Both multinomials add one to each bucket, so that none is
     impossible. All documents are counted; the counts of the buckets, whose
     number is fixed, are all that reaches the driver."""
-    each = docs.select(F.col("trusted").cast("long").alias("good"), text_half(F.col("text")).cast("long").alias("half"), F.explode(_let(word_hashes(F.col("text")), _buckets)).alias("bucket"))
+    # The half is found before the text is taken apart: once for a text, not once for each of its words.
+    halves = docs.select(F.col("trusted").cast("long").alias("good"), text_half(F.col("text")).cast("long").alias("half"), "text")
+    each = halves.select("good", "half", F.explode(_let(word_hashes(F.col("text")), _buckets)).alias("bucket"))
     sums = [F.count("*").alias("all"), F.sum("good").alias("good"), F.sum("half").alias("all1"), F.sum(F.col("good") * F.col("half")).alias("good1")]
     counts = {row["bucket"]: row for row in each.groupBy("bucket").agg(*sums).collect()}
 
