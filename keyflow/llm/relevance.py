@@ -3,12 +3,14 @@
 One bigram model is counted from target documents, the other from all. They
 share a vocabulary, a smoothing and a size: the counts of all documents are
 scaled to the target's. A text that the target model finds easier than the
-other is like the target.
+other is like the target. Texts fall into two halves, and each is scored with
+the counts of the other, so that no target text vouches for itself.
 
 Every word and pair of words counts, however rare. The counts of common ones
 are sent to all executors. The places of the others are dealt out by a hash in
 packed columns, so that all places of a word or pair meet in one group, which
-counts them and returns each text's share of the losses.
+counts them and returns each text's share of the losses. A group only hears of
+the texts that have a place in it: what is sent grows with the text alone.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from keyflow.llm import wordhash
+from keyflow.llm.quality import text_half
 from keyflow.llm.saved import lookup
 
 # A word or pair is common if it comes up so often in a sample of about so many
@@ -39,16 +42,33 @@ _U = np.uint64
 _TOTAL = 0  # the key under which all words are counted; others are odd for words and even for pairs
 
 
+# A text's flag is twice its half, and one more if it is in the target.
+_FLAGS = ("other_0", "target_0", "other_1", "target_1")
+
+
 class Model(NamedTuple):
+    """Counts have one row for the texts of each half, with the target's and all documents' counts in the other half."""
+
     keys: np.ndarray  # sorted hashes of common words and pairs
-    counts: np.ndarray  # of each in the target and in all documents, scaled; 0 after the last
-    total: float  # words in the target
-    scale: np.ndarray  # what one occurrence in the target and in all documents counts
+    counts: np.ndarray  # of each of them, scaled; 0 after the last
+    total: np.ndarray  # words, scaled
+    scale: np.ndarray  # what one occurrence counts
     kinds: int  # different words in all documents
 
-    def shares(self, counts: np.ndarray) -> np.ndarray:
+    def shares(self, counts: np.ndarray, half: np.ndarray) -> np.ndarray:
         """The weight of words with these counts when the word before says nothing."""
-        return SMOOTHING * (counts + 1) / (self.total + self.kinds + 1)
+        return SMOOTHING * (counts + 1) / (self.total[half] + self.kinds + 1)
+
+
+def _by_flag(of: np.ndarray, flags: np.ndarray, n: int) -> np.ndarray:
+    """How often each of ``n`` things comes up in texts of each flag."""
+    return np.bincount(of * 4 + flags, minlength=4 * n).reshape(n, 4)
+
+
+def _for_halves(counts: np.ndarray) -> np.ndarray:
+    """Turn counts by flag into those that the texts of each half are scored with."""
+    others = counts.reshape(-1, 2, 2)[:, ::-1]
+    return np.stack((others[..., 1], others.sum(axis=2)), axis=2)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,18 +95,17 @@ def _counted(common: np.ndarray | None = None):
         for batch in batches:
             for lo, hi in wordhash.slices(batch["text"]):
                 found = wordhash.words(batch["text"].slice(lo, hi - lo), lower=True)
-                target = np.repeat(batch["target"].slice(lo, hi - lo).to_numpy(zero_copy_only=False), np.diff(found.firsts))
+                flags = np.repeat(batch["flag"].slice(lo, hi - lo).to_numpy(), np.diff(found.firsts))
                 words, pairs, follows = _keys(found)
                 if common is not None:
                     follows &= _find(common, pairs)[1]
                 keys, of = np.unique(np.concatenate((words, pairs[follows])), return_inverse=True)
-                good = np.bincount(of, np.concatenate((target, target[follows])), len(keys))
+                counts = np.concatenate((_by_flag(of, np.concatenate((flags, flags[follows])), len(keys)), _by_flag(np.zeros(len(flags), np.int64), flags, 1)))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "key": np.append(keys.view(np.int64), _TOTAL),
                         "common": np.append(_find(common, keys)[1] if common is not None else np.zeros(len(keys), bool), True),
-                        "target": np.append(good, target.sum()).astype(np.int64),
-                        "every": np.append(np.bincount(of, minlength=len(keys)), len(target)).astype(np.int64),
+                        **{name: counts[:, k] for k, name in enumerate(_FLAGS)},
                     }
                 )
 
@@ -94,38 +113,54 @@ def _counted(common: np.ndarray | None = None):
 
 
 def _sums(rows: DataFrame, common: np.ndarray | None = None) -> DataFrame:
-    counts = rows.mapInArrow(_counted(common), "key long, common boolean, target long, every long")
-    return counts.groupBy("key", "common").agg(F.sum("target").alias("target"), F.sum("every").alias("every"))
+    counts = rows.mapInArrow(_counted(common), "key long, common boolean, " + ", ".join(f"{name} long" for name in _FLAGS))
+    return counts.groupBy("key", "common").agg(*(F.sum(name).alias(name) for name in _FLAGS))
 
 
 def count_models(rows: DataFrame, size: int) -> Model:
-    """Count the common words and pairs of (target, text) rows with ``size`` bytes of text, and all different words."""
+    """Count the common words and pairs of (flag, text) rows with ``size`` bytes of text, and all different words."""
     part = rows.sample(SAMPLE_BYTES / size, seed=0) if size > SAMPLE_BYTES else rows
-    common = np.sort(_sums(part).where((F.col("every") >= COMMON) & (F.col("key") != _TOTAL)).select("key").toArrow()["key"].to_numpy().view(_U))
+    often = sum(F.col(name) for name in _FLAGS) >= COMMON
+    common = np.sort(_sums(part).where(often & (F.col("key") != _TOTAL)).select("key").toArrow()["key"].to_numpy().view(_U))
     # All rare words end up in one row, which says how many there are.
-    table = _sums(rows, common).groupBy(F.when(F.col("common"), F.col("key")).alias("key")).agg(F.sum("target").alias("target"), F.sum("every").alias("every"), F.count("*").alias("n")).toArrow()
+    every = _sums(rows, common).groupBy(F.when(F.col("common"), F.col("key")).alias("key"))
+    table = every.agg(*(F.sum(name).alias(name) for name in _FLAGS), F.count("*").alias("n")).toArrow()
     rare = sum(table.filter(table["key"].is_null())["n"].to_pylist())
     table = table.filter(table["key"].is_valid())
     keys = table["key"].to_numpy().view(_U)
     order = np.argsort(keys)
-    keys, both = keys[order], np.stack((table["target"].to_numpy(), table["every"].to_numpy()), axis=1)[order].astype(float)
+    keys, counts = keys[order], _for_halves(np.stack([table[name].to_numpy() for name in _FLAGS], axis=1)[order]).astype(float)
     if not len(keys):
-        return Model(keys, np.zeros((1, 2)), 0.0, np.zeros(2), 0)
-    scale = np.array([1.0, both[0, 0] / max(both[0, 1], 1.0)])
-    return Model(keys[1:], np.concatenate((both[1:] * scale, np.zeros((1, 2)))), both[0, 0], scale, rare + int((keys[1:] & _U(1)).sum()))
+        return Model(keys, np.zeros((1, 2, 2)), np.zeros((2, 2)), np.zeros((2, 2)), 0)
+    # All counts are scaled to the size of the whole target.
+    size_of = np.where(counts[0] > 0, counts[0, :, 0].sum(), 0)
+    scale = size_of / np.maximum(counts[0], 1)
+    return Model(keys[1:], np.concatenate((counts[1:] * scale, np.zeros((1, 2, 2)))), size_of, scale, rare + int((keys[1:] & _U(1)).sum()))
 
 
 def _per_text(texts: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return np.stack([np.bincount(texts, values[:, k], n).astype(float) for k in (0, 1)], axis=1)
 
 
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of ``values`` between two cuts."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _batch(schema: pa.Schema, n: int, **columns: pa.Array) -> pa.RecordBatch:
+    """``n`` rows; columns not given are null."""
+    return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
+
+
 def _dealt(model: Model, groups: int, schema: pa.Schema):
     """One row for each slice with what is known of its texts, and one for each group with the places of rare words and pairs.
 
     A word's loss is -log(share + pair) + log(before + SMOOTHING), with the
     counts of the pair and of the word before. The last part is added where
     the word before is counted. A rare word goes to its own group with the
-    pair it ends; a rare pair that ends in a common word, to the pair's."""
+    pair it ends; a rare pair that ends in a common word, to the pair's. Each
+    place comes with its text's tag: four times the row, and the flag."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,59 +169,41 @@ def _dealt(model: Model, groups: int, schema: pa.Schema):
                 found = wordhash.words(part["text"], lower=True)
                 size = np.diff(found.firsts)
                 text = np.repeat(np.arange(n), size)
+                row, flags = part["row"].to_numpy(), part["flag"].to_numpy()
+                half = flags[text] >> 1
                 words, pairs, follows = _keys(found)
                 leads = np.append(follows[1:], False)[: len(words)]
                 (at, known), (pair_at, pair_known) = _find(model.keys, words), _find(model.keys, pairs)
                 pair_known &= follows
-                alone = model.counts[at]
-                each = np.where(known[:, None], -np.log(model.shares(alone) + np.where(pair_known[:, None], model.counts[pair_at], 0)), 0)
+                alone = model.counts[at, half]
+                each = np.where(known[:, None], -np.log(model.shares(alone, half) + np.where(pair_known[:, None], model.counts[pair_at, half], 0)), 0)
                 each += np.where((known & leads)[:, None], np.log(alone + SMOOTHING), 0) + np.where(follows, 0, np.log(SMOOTHING))[:, None]
-                row = part["row"].to_numpy()
-                yield _record(schema, group=int(row[0] % groups), rows=row, ids=part["id"], sizes=size, losses=_per_text(text, each, n))
+                whole = {"rows": row, "sizes": size, "losses": _per_text(text, each, n)}
+                ids = pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), part["id"])
+                yield _batch(schema, 1, group=pa.array([int(row[0] % groups)]), ids=ids, **{name: pa.array([x.tobytes()]) for name, x in whole.items()})
 
                 # The lowest bit of a rare word says whether another word follows.
                 rare, open_ = np.flatnonzero(~known), np.flatnonzero(known & follows & ~pair_known)
-                columns = {
-                    "words": (rare, words[rare], (words[rare] & ~_U(1)) | leads[rare]),
-                    "befores": (rare, words[rare], np.where(follows[rare], pairs[rare], 0)),
-                    "pairs": (open_, pairs[open_], pairs[open_]),
-                    "ends": (open_, pairs[open_], at[open_].astype(np.uint32)),
-                }
-                sent = {}
-                for name, (places, keys, values) in columns.items():
-                    if name in ("words", "pairs"):
-                        group = (wordhash.mix(keys) % _U(groups)).astype(np.int64)
-                        order = np.argsort(group.astype(np.uint16) if groups < 1 << 16 else group, kind="stable")
-                        cuts = np.searchsorted(group[order], np.arange(groups + 1))
-                        sent[f"n_{name}"] = np.bincount(group * n + text[places], minlength=groups * n).reshape(groups, n).astype(np.uint32)
-                    values = values[order]
-                    sent[name] = [values[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                flagged = np.diff(row * 2 + part["target"].to_numpy(zero_copy_only=False), prepend=0)
-                for group in range(groups):
-                    if len(sent["words"][group]) + len(sent["pairs"][group]):
-                        yield _record(schema, group=group, flagged=flagged, **{name: values[group] for name, values in sent.items()})
+                tags = (row * 4 + flags)[text]
+                sent, filled = {}, np.zeros(groups, bool)
+                for places, keys, columns in (
+                    (rare, words[rare], {"words": (words[rare] & ~_U(1)) | leads[rare], "befores": np.where(follows[rare], pairs[rare], _U(0)), "word_tags": tags[rare]}),
+                    (open_, pairs[open_], {"pairs": pairs[open_], "ends": at[open_].astype(np.uint32), "pair_tags": tags[open_]}),
+                ):
+                    group = (wordhash.mix(keys) % _U(groups)).astype(np.int64)
+                    order = np.argsort(group.astype(np.uint16) if groups < 1 << 16 else group, kind="stable")
+                    cuts = np.searchsorted(group[order], np.arange(groups + 1))
+                    filled |= np.diff(cuts) > 0
+                    sent |= {name: _packed(values[order], cuts) for name, values in columns.items()}
+                yield _batch(schema, groups, group=pa.array(np.arange(groups)), **sent).filter(pa.array(filled))
 
     return run
 
 
-def _record(schema: pa.Schema, **values) -> pa.RecordBatch:
-    """One row of packed columns; those not given are null."""
-    columns = []
-    for field in schema:
-        value = values.get(field.name)
-        if isinstance(value, np.ndarray):
-            value = value.tobytes()
-        if isinstance(value, pa.Array):
-            columns.append(pa.ListArray.from_arrays(pa.array([0, len(value)], pa.int32()), value).cast(field.type))
-        else:
-            columns.append(pa.array([value], field.type))
-    return pa.RecordBatch.from_arrays(columns, schema=schema)
-
-
-def _tally(keys: np.ndarray, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """How often each key comes up in the target and in all, for every place."""
-    _, of = np.unique(keys, return_inverse=True)
-    return np.stack((np.bincount(of, target), np.bincount(of)), axis=1)[of] * scale if len(keys) else np.zeros((0, 2))
+def _tally(keys: np.ndarray, flags: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """How often each key comes up in the other half's target and in all of it, for every place."""
+    kinds, of = np.unique(keys, return_inverse=True)
+    return _for_halves(_by_flag(of, flags, len(kinds)))[of, flags >> 1] * scale[flags >> 1]
 
 
 def _settled(model: Model, schema: pa.Schema):
@@ -201,20 +218,19 @@ def _settled(model: Model, schema: pa.Schema):
         losses = joined("losses", np.float64, whole).reshape(-1, 2)
         out = [pa.Table.from_arrays([pa.array(joined("rows", np.int64, whole)), ids, pa.array(joined("sizes", np.int64, whole)), pa.array(losses[:, 0]), pa.array(losses[:, 1])], schema=schema)]
         if len(parts):
-            flagged = np.concatenate([np.cumsum(np.frombuffer(x, np.int64)) for x in parts["flagged"].to_pylist()])
-            target, n = flagged & 1, len(flagged)
-            text = np.repeat(np.arange(n), joined("n_words", np.uint32, parts))
-            words, befores = joined("words", _U, parts), joined("befores", _U, parts)
-            alone = _tally(words | _U(1), target[text], model.scale)
-            together = np.where((befores > 0)[:, None], _tally(befores, target[text], model.scale), 0)
-            each = np.where((words & _U(1) > 0)[:, None], np.log(alone + SMOOTHING), 0) - np.log(model.shares(alone) + together)
-            sums = _per_text(text, each, n)
-            text = np.repeat(np.arange(n), joined("n_pairs", np.uint32, parts))
-            together = _tally(joined("pairs", _U, parts), target[text], model.scale)
-            sums -= _per_text(text, np.log1p(together / model.shares(model.counts[joined("ends", np.uint32, parts)])), n)
+            words, befores, pairs = (joined(name, _U, parts) for name in ("words", "befores", "pairs"))
+            tags = np.concatenate([joined(name, np.int64, parts) for name in ("word_tags", "pair_tags")])
+            texts, text = np.unique(tags, return_inverse=True)
+            flags = np.split(tags & 3, [len(words)])
+            alone = _tally(words | _U(1), flags[0], model.scale)
+            together = np.where((befores > 0)[:, None], _tally(befores, flags[0], model.scale), 0)
+            each = np.where((words & _U(1) > 0)[:, None], np.log(alone + SMOOTHING), 0) - np.log(model.shares(alone, flags[0] >> 1) + together)
+            together, half = _tally(pairs, flags[1], model.scale), flags[1] >> 1
+            more = np.log1p(together / model.shares(model.counts[joined("ends", np.uint32, parts), half], half))
+            sums = _per_text(text, np.concatenate((each, -more)), len(texts))
             some = np.flatnonzero(sums.any(axis=1))
             nothing = [pa.nulls(len(some), schema.field(name).type) for name in ("id", "n_words")]
-            out.append(pa.Table.from_arrays([pa.array(flagged[some] >> 1), *nothing, pa.array(sums[some, 0]), pa.array(sums[some, 1])], schema=schema))
+            out.append(pa.Table.from_arrays([pa.array(texts[some] >> 2), *nothing, pa.array(sums[some, 0]), pa.array(sums[some, 1])], schema=schema))
         return pa.concat_tables(out)
 
     return run
@@ -228,16 +244,18 @@ def relevance(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_c
     loss of a word under both models, and the first less the second, which is
     low for texts like the target. The case of A to Z is ignored. Texts that
     are null or without words have no losses. Rows are scored one by one, so
-    ids may be null or repeated; without target documents all words are as
-    likely under the target model."""
+    ids may be null or repeated. Copies belong to the same half; where the other
+    half has no target documents, all words are as likely under the target model."""
     good = lookup(target.select(F.col(target.columns[0]).alias("good")).where("good is not null").distinct(), "target")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.join(good, F.col("id") == F.col("good"), "left").select("row", "id", F.col("good").isNotNull().alias("target"), "text")
+    rows = rows.join(good, F.col("id") == F.col("good"), "left")
+    flag = 2 * text_half(F.coalesce("text", F.lit(""))) + F.col("good").isNotNull().cast("int")
+    rows = rows.select("row", "id", flag.cast("long").alias("flag"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    model = count_models(rows.select("target", "text"), size)
+    model = count_models(rows.select("flag", "text"), size)
 
     kind = rows.schema["id"].dataType
-    packed = ("rows", "sizes", "losses", "flagged", "words", "befores", "pairs", "ends", "n_words", "n_pairs")
+    packed = ("rows", "sizes", "losses", "words", "befores", "word_tags", "pairs", "ends", "pair_tags")
     dealt = StructType([StructField("group", LongType()), StructField("ids", ArrayType(kind)), *(StructField(name, BinaryType()) for name in packed)])
     settled = StructType([StructField("row", LongType()), StructField("id", kind), StructField("n_words", LongType()), StructField("t", DoubleType()), StructField("g", DoubleType())])
     places = rows.mapInArrow(_dealt(model, size // GROUP_BYTES + MORE_GROUPS, to_arrow_schema(dealt)), dealt)

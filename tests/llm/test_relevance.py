@@ -4,39 +4,50 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from keyflow.llm import relevance as r
+from keyflow.llm.quality import text_half
 from tests.llm.texts import ODD, WORD, prose
 
 
-def brute_force(rows, target):
+def brute_force(rows, target, half):
+    """Losses of every text with the counts of the other half, scaled to the whole target."""
     words = {i: WORD.findall((t or "").lower()) for i, t in rows}
-    models = []
-    for ids in (target, words):
-        alone, pairs = Counter(), Counter()
-        for i in ids:
-            alone.update(words[i])
-            pairs.update(zip(words[i], words[i][1:]))
-        models.append((alone, pairs))
-    total, scale = sum(models[0][0].values()), sum(models[0][0].values()) / sum(models[1][0].values())
-    kinds, out = len(models[1][0]), {}
-    for i, text in words.items():
-        losses = []
-        for (alone, pairs), factor in zip(models, (1, scale)):
-            loss = 0
-            for k, word in enumerate(text):
-                share = (alone[word] * factor + 1) / (total + kinds + 1)
-                before = alone[text[k - 1]] * factor if k else 0
-                pair = pairs[text[k - 1], word] * factor if before else 0
-                loss -= math.log((pair + r.SMOOTHING * share) / (before + r.SMOOTHING))
-            losses.append(loss / len(text) if text else None)
-        out[i] = (len(text), *losses)
+    kinds, size, out = len({w for text in words.values() for w in text}), sum(len(words[i]) for i in target), {}
+    for other in (0, 1):
+        models = []
+        for ids in (target, words):
+            alone, pairs = Counter(), Counter()
+            for i in ids:
+                if half[i] == other:
+                    alone.update(words[i])
+                    pairs.update(zip(words[i], words[i][1:]))
+            total = sum(alone.values())
+            models.append((alone, pairs, size if total else 0, size / max(total, 1)))
+        for i, text in words.items():
+            if half[i] == other:
+                continue
+            losses = []
+            for alone, pairs, total, factor in models:
+                loss = 0
+                for k, word in enumerate(text):
+                    share = (alone[word] * factor + 1) / (total + kinds + 1)
+                    before = alone[text[k - 1]] * factor if k else 0
+                    pair = pairs[text[k - 1], word] * factor if before else 0
+                    loss -= math.log((pair + r.SMOOTHING * share) / (before + r.SMOOTHING))
+                losses.append(loss / len(text) if text else None)
+            out[i] = (len(text), *losses)
     return out
 
 
 def compare(spark, rows, target):
     docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, target int").repartition(4)
     found = {x.doc_id: x for x in r.relevance(docs, spark.createDataFrame([(i,) for i in target], "doc_id long")).collect()}
-    for i, (n, good, general) in brute_force(rows, target).items():
+    half = dict(docs.select("doc_id", text_half(F.coalesce("text", F.lit("")))).collect())
+    for i, (n, good, general) in brute_force(rows, target, half).items():
         assert found[i].n_words == n
         if n:
             assert math.isclose(found[i].target_loss, good, rel_tol=1e-9) and math.isclose(found[i].general_loss, general, rel_tol=1e-9)
@@ -64,3 +75,15 @@ def test_without_documents_or_target(spark):
     none = docs.select("doc_id").limit(0)
     assert r.relevance(docs, none).count() == 2
     assert r.relevance(docs.limit(0), none).count() == 0
+
+
+def test_what_is_sent_does_not_grow_with_the_groups():
+    rng = random.Random(9)
+    texts = [prose(rng, 100, 10**6, "rare") for _ in range(2000)]
+    n = len(texts)
+    batch = pa.RecordBatch.from_pydict({"row": np.arange(n), "id": np.arange(n), "flag": np.arange(n) % 4, "text": texts})
+    model = r.Model(np.zeros(0, np.uint64), np.zeros((1, 2, 2)), np.ones((2, 2)), np.ones((2, 2)), 1)
+    names = ("rows", "sizes", "losses", "words", "befores", "word_tags", "pairs", "ends", "pair_tags")
+    schema = pa.schema([("group", pa.int64()), ("ids", pa.list_(pa.int64())), *((name, pa.binary()) for name in names)])
+    few, many = (sum(x.nbytes for x in r._dealt(model, groups, schema)(iter([batch]))) for groups in (23, 2300))
+    assert many < 1.2 * few
