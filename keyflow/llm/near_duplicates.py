@@ -31,8 +31,8 @@ BAND = 5
 BANDS = REGISTERS // BAND
 # Log-likelihood that an overlap may fall short of the best one: five standard deviations.
 SLACK = 12.5
-# Documents that are compared with those of another block at once.
-BLOCK = 128
+# Documents whose sets are compared with those of others at once, and whose registers are.
+BLOCK, SKETCHES = 128, 1024
 
 
 def _first_times(hashes: np.ndarray, owner: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -190,30 +190,66 @@ def _meet(percent: int):
     return run
 
 
-def _between(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _alike(percent: int):
+    """The documents of two blocks of a bucket that may be near each other, by their registers.
+
+    Up to ``BLOCK`` documents of either side form a row group with a key of its
+    own. A pair that shares several buckets is only taken in its first one."""
+    share = percent / 100
+    # Registers agree at least as often as sets overlap; six standard deviations below that are out of reach.
+    least = REGISTERS * share - 6 * np.sqrt(REGISTERS * share * (1 - share))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(np.zeros(0, np.int64),) * 4]
+            for band, same, *blocks in zip(*(batch[c] for c in ("band", "same", "docs_a", "docs_b")), strict=True):
+                ids, groups, sizes = ([docs.values.field(c).to_numpy() for docs in blocks] for c in ("id", "component", "n"))
+                rows = [_rows(docs.values.field("registers")) for docs in blocks]
+                bands = [band_hashes(r) for r in rows]
+                for x in range(0, len(ids[0]), BLOCK):
+                    for y in range(x if same.as_py() else 0, len(ids[1]), BLOCK):
+                        equal = np.count_nonzero(rows[0][x : x + BLOCK, None] == rows[1][None, y : y + BLOCK], axis=2)
+                        i, j = np.nonzero((equal >= least) & (groups[0][x : x + BLOCK, None] != groups[1][None, y : y + BLOCK]))
+                        i, j = i + x, j + y
+                        first = (bands[0][i] == bands[1][j]).argmax(axis=1)
+                        here = bands[0][i, first] == band.as_py()
+                        i, j = i[here], j[here]
+                        if len(i):
+                            fits = plausible(rows[0][i], rows[1][j], sizes[0][i], sizes[1][j], percent)[1]
+                            i, j = np.unique(i[fits]), np.unique(j[fits])
+                        if len(i):
+                            key = wordhash.windows(np.array([band.as_py(), ids[0][i[0]], ids[1][j[0]]]).view(np.uint64), (0, 1, 2))[:1].view(np.int64)
+                            side = np.repeat([0, 1], [len(i), len(j)])
+                            found.append((np.repeat(key, len(side)), side, np.append(ids[0][i], ids[1][j]), np.append(groups[0][i], groups[1][j])))
+            yield _batch(**{name: pa.array(np.concatenate(part)) for name, part in zip(("key", "side", "id", "component"), zip(*found, strict=True), strict=True)})
+
+    return run
+
+
+def _between(member: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of different components that a link joins.
 
-    ``member`` has (id, component, low) for the documents of buckets that hold
-    several components, of which low is the smallest. Components that meet in
-    buckets, directly or through others, form a family. Its documents are dealt
-    to blocks of a bounded size, those of a large component to blocks of their
-    own. All blocks of a family meet, but for two of the same component: the work
-    grows with the number of documents times that of those outside the large
-    components, and no pair of documents becomes a row."""
-    families = connected(member.where("component <> low").select("component", "low").distinct()).toDF("component", "family")
-    people = saved(families.join(member.select("id", "component").distinct(), "component"), "families")
-    sizes = people.groupBy("family", "component").agg(F.count("*").alias("n"))
-    large = F.col("n") >= BLOCK // 2
-    pools = sizes.groupBy("family").agg(F.sum(F.when(~large, F.col("n"))).alias("pool"))
-    number = F.pmod(F.xxhash64(F.when(large, F.col("id")).otherwise(F.col("component"))), F.ceil(F.when(large, F.col("n")).otherwise(F.col("pool")) / BLOCK))
-    placed = people.join(sizes, ["family", "component"]).join(pools, "family")
-    placed = placed.select("family", "id", "component", F.struct(F.when(large, F.col("component")).alias("of"), number.alias("number")).alias("block"))
-    blocks = saved(placed.join(sets, "id").groupBy("family", "block").agg(F.collect_list(F.struct("component", "shingles")).alias("docs")), "blocks")
-    names = blocks.select("family", "block")
-    pairs = names.join(names.withColumnRenamed("block", "other"), "family").where("block <= other and not (block.of is not null and block.of <=> other.of)")
-    pairs = pairs.join(blocks.withColumnRenamed("docs", "docs_a"), ["family", "block"])
-    pairs = pairs.join(blocks.toDF("family", "other", "docs_b"), ["family", "other"])
-    return pairs.select("docs_a", "docs_b").mapInArrow(_meet(percent), "a long, b long")
+    ``member`` has (band, id, component) for buckets that hold several
+    components. Only documents of one bucket are compared. They are dealt to
+    blocks of a bounded size, those of a large component to blocks of their own,
+    and all blocks of a bucket meet, but for two of the same component. Blocks
+    hold registers; the sets follow for documents that may have a link. No pair
+    of documents becomes a row."""
+    sizes = member.groupBy("band", "component").agg(F.count("*").alias("many"))
+    large = F.col("many") >= SKETCHES // 2
+    pools = sizes.groupBy("band").agg(F.sum(F.when(~large, F.col("many"))).alias("pool"))
+    number = F.pmod(F.xxhash64("id"), F.ceil(F.when(large, F.col("many")).otherwise(F.col("pool")) / SKETCHES))
+    placed = member.join(sizes, ["band", "component"]).join(pools, "band")
+    placed = placed.select("band", "id", "component", F.struct(F.when(large, F.col("component")).alias("of"), number.alias("number")).alias("block"))
+    docs = F.collect_list(F.struct("id", "component", "n", "registers")).alias("docs")
+    blocks = saved(placed.join(sketches, "id").groupBy("band", "block").agg(docs), "blocks")
+    names = blocks.select("band", "block")
+    pairs = names.join(names.withColumnRenamed("block", "other"), "band").where("block <= other and not (block.of is not null and block.of <=> other.of)")
+    pairs = pairs.join(blocks.withColumnRenamed("docs", "docs_a"), ["band", "block"]).join(blocks.toDF("band", "other", "docs_b"), ["band", "other"])
+    pairs = pairs.select("band", (F.col("block") == F.col("other")).alias("same"), "docs_a", "docs_b")
+    near = saved(pairs.mapInArrow(_alike(percent), "key long, side long, id long, component long"), "alike")
+    sides = [F.collect_list(F.when(F.col("side") == k, F.struct("component", "shingles"))).alias(f"docs_{name}") for k, name in enumerate("ab")]
+    return near.join(sets, "id").groupBy("key").agg(*sides).select("docs_a", "docs_b").mapInArrow(_meet(percent), "a long, b long")
 
 
 def _both(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -236,8 +272,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Copies are joined through one of them before any search. Within a bucket
     of equal bands, each document is first compared with the bucket's smallest
     id alone; documents that share a bucket but aren't connected by then are
-    compared in blocks. So a large group costs one comparison for each member,
-    and no link between groups is passed over."""
+    compared by their registers, and by their sets if a link is likely. So a large
+    group costs one comparison for each member, and no link between groups is
+    passed over."""
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = saved(docs.mapInArrow(_sketch(shingle), "id long, n long, digest binary, registers binary"), "sketches")
     filled = sketches.where("n > 0 and id is not null")
@@ -264,8 +301,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     member = buckets.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     split = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    member = saved(member.join(split.select("band", "low"), "band").drop("band").distinct(), "split")
-    wider = connected(_between(member, sets, percent))
+    member = saved(member.join(split.select("band"), "band"), "split")
+    wider = connected(_between(member, chosen, sets, percent))
 
     named = sketches.select("id", "n", "digest").join(copies, ["digest", "n"], "left")
     named = named.join(groups.toDF("first", "group"), "first", "left").withColumn("group", F.coalesce("group", "first"))

@@ -49,6 +49,31 @@ def test_groups_equal_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == brute_force(rows)
 
 
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 4)
+    monkeypatch.setattr(nd, "SKETCHES", 16)
+    rng = random.Random(6)
+    chain = prose(rng, 400).split(" ")
+    texts = [" ".join(chain[k : k + 120]) for k in range(0, 240, 5)]
+    shared = prose(rng, 100)
+    texts += [f"{shared} {prose(rng, 30)}" for _ in range(30)] + [edited(rng, texts[0], 1) for _ in range(20)]
+    rows = list(enumerate(texts))
+    rng.shuffle(rows)
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == brute_force(rows)
+
+
+def test_pages_of_one_template_need_no_sets():
+    rng = np.random.default_rng(2)
+    template = rng.integers(1, 2**62, 200, dtype=np.uint64)
+    rows = nd.registers([np.concatenate((template, rng.integers(1, 2**62, 300, dtype=np.uint64))) for _ in range(300)])
+    docs = [{"id": i, "component": i, "n": 500, "registers": r.tobytes()} for i, r in enumerate(rows)]
+    kind = pa.list_(pa.struct([("id", pa.int64()), ("component", pa.int64()), ("n", pa.int64()), ("registers", pa.binary())]))
+    sides = pa.array([docs], kind)
+    batch = pa.RecordBatch.from_pydict({"band": pa.array([int(nd.band_hashes(rows)[0, 0])]), "same": pa.array([True]), "docs_a": sides, "docs_b": sides})
+    assert sum(len(found) for found in nd._alike(75)(iter([batch]))) == 0
+
+
 def test_tables_of_the_test_data(spark, small_root):
     docs = spark.read.parquet(f"{small_root}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.collect()]
