@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.timecols import bucket, bucket_start, epoch_millis, micros, shift, to_micros
 from keyflow.operators.keyed import running_aggregates
+from keyflow.operators.ranges import before
 
 # Validation reasons, in the order they are checked.
 REASONS = ["null_account", "null_time", "null_amount", "nan_amount"]
@@ -164,3 +165,27 @@ def small_ones(tx: DataFrame, small: float = 1.0) -> DataFrame:
 def large_ones(tx: DataFrame, large: float = 500.0) -> DataFrame:
     a = F.col("amount")
     return tx.filter(a.isNotNull() & ~F.isnan(a) & (a > F.lit(large)))
+
+
+def account_features(tx: DataFrame) -> DataFrame:
+    """Every transaction with its account's pace and spending before it arrived.
+
+    Copies count once, and rows without an account are left out. Only positive
+    amounts are spending. Short spans are put together from minutes, long ones
+    from quarters of an hour."""
+    rows = tx.filter("account_id IS NOT NULL").select("account_id", "seq", "amount", "arrival_ts").distinct()
+    spent = rows.withColumn("spent", F.when((F.col("amount") > 0) & ~F.isnan("amount"), F.col("amount")))
+    short = before(spent, "account_id", "arrival_ts", "seq", "spent", {"minute": "1 minute", "hour": "1 hour"}, "1 minute")
+    long = before(spent, "account_id", "arrival_ts", "seq", "spent", {"day": "1 day", "week": "7 days"}, "15 minutes")
+    return rows.join(short, "seq").join(long.drop("since"), "seq").select(
+        "account_id",
+        "seq",
+        "amount",
+        F.col("since").alias("since_previous_us"),
+        F.col("minute.n").alias("rows_1m"),
+        F.col("hour.n").alias("rows_1h"),
+        F.col("day.n").alias("rows_1d"),
+        F.col("day.total").alias("spent_1d"),
+        F.when(F.col("week.filled") > 0, F.col("week.total") / F.col("week.filled")).alias("mean_7d"),
+        F.col("week.most").alias("max_7d"),
+    )

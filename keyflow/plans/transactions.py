@@ -72,3 +72,8 @@ def late_arrivals(spark: SparkSession, root: str, lateness: str = "1 hour") -> D
 def delivery_report(spark: SparkSession, root: str) -> DataFrame:
     """Hourly health of the transaction stream: volume, copies, invalid and late rows, silence."""
     return T.delivery_report(transactions(spark, root), "60 seconds")
+
+
+def account_features(spark: SparkSession, root: str) -> DataFrame:
+    """What every transaction's account had done before it arrived, as input for a fraud model."""
+    return T.account_features(transactions(spark, root))

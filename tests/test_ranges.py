@@ -5,7 +5,7 @@ import random
 
 from keyflow.operators.fraud import alert_cases, backtest, fraud_alerts
 from keyflow.operators.quantiles import exact_quantiles
-from keyflow.operators.ranges import around
+from keyflow.operators.ranges import around, before
 from keyflow.operators.words import trending_words
 from keyflow.sources.tables import TEXT_LINES, TRANSACTIONS
 
@@ -27,6 +27,24 @@ def test_rows_around_marked_ones(spark):
             assert math.isclose(found[seq][2], sum(r[3] or 0 for r in newer), rel_tol=1e-12)
 
 
+def test_spans_before_every_row(spark):
+    """Made-up rows on whole seconds, so that many lie exactly at a span's limit."""
+    rng = random.Random(5)
+    rows = [(i, rng.choice([1, 1, 2, 3]), at(rng.randrange(300)), rng.choice([None, 1.5, 2.0, -3.0])) for i in range(400)] + [(900, 9, at(5), None)]
+    table = spark.createDataFrame(rows, "seq long, key long, t timestamp, v double")
+    spans = {"short": 10, "long": 40}
+    found = {r.seq: r for r in before(table, "key", "t", "seq", "v", {name: f"{n} seconds" for name, n in spans.items()}, "10 seconds").collect()}
+    assert len(found) == len(rows)
+    for seq, key, t, _ in rows:
+        older = sorted((r[2], r[0], r[3]) for r in rows if r[1] == key and (r[2], r[0]) < (t, seq))
+        assert found[seq].since == ((t - older[-1][0]).total_seconds() * 1_000_000 if older else None)
+        for name, reach in spans.items():
+            near = [v for when, _, v in older if (t - when).total_seconds() <= reach]
+            values = [v for v in near if v is not None]
+            assert tuple(found[seq][name]) == (len(near), sum(values), len(values), max(values, default=None))
+    assert before(table.limit(0), "key", "t", "seq", "v", {"short": "10 seconds"}, "10 seconds").count() == 0
+
+
 def test_quantiles_always_occur(spark):
     rng = random.Random(5)
     rows = [(rng.choice(["a", "b", None]), rng.choice([None, -5, rng.randrange(-3000, 3000), rng.randrange(10**12)])) for _ in range(2000)]
