@@ -7,12 +7,12 @@ from keyflow.llm.decontamination import CHANGED, MASKS, PASSAGE, benchmark_passa
 from tests.llm.texts import ODD, WORD, edited, prose
 
 
-def brute_force(docs, items):
+def brute_force(docs, items, shortest=1):
     out = {}
     for (d, text), (i, item) in itertools.product(docs, items):
         a, b = WORD.findall((text or "").lower()), WORD.findall((item or "").lower())
         size = min(PASSAGE, len(b))
-        if d is None or i is None or size < 9:
+        if d is None or i is None or size < shortest:
             continue
         for shift in range(size - len(b), len(a) - size + 1):
             same = [0 <= k + shift < len(a) and a[k + shift] == b[k] for k in range(len(b))]
@@ -40,3 +40,12 @@ def test_passages_equal_brute_force(spark):
     found = benchmark_passages(table, spark.createDataFrame(items, "item_id long, text string"))
     assert {tuple(r) for r in found.collect()} == brute_force(docs, items)
     assert benchmark_passages(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_short_items_occur_in_full(spark):
+    rng = random.Random(9)
+    items = [(i, prose(rng, 1 + i % 9, 12)) for i in range(36)] + [(40, ""), (41, "one two"), (42, "one two")]
+    docs = [*enumerate(ODD), *((100 + i, prose(rng, rng.randrange(1, 60), 12).upper()) for i in range(80)), (300, "one"), (301, "two"), (302, "two one TWO"), (303, None)]
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    for shortest in (1, 5):
+        assert {tuple(r) for r in benchmark_passages(*tables, shortest=shortest).collect()} == brute_force(docs, items, shortest)
