@@ -45,8 +45,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
-    leaks = benchmark_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    """Drop the documents that hold a passage of the benchmark.
+
+    Items of up to four words don't count: a document may hold them by chance."""
+    leaks = benchmark_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), shortest=5)
     return _without(docs, leaks.select("doc_id").distinct(), "leaks")
 
 
