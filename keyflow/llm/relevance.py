@@ -34,7 +34,7 @@ from keyflow.llm.saved import lookup
 # ones is limited by the sample, and the counts don't depend on it.
 SAMPLE_BYTES, COMMON = 1 << 26, 8
 # Rare words and pairs are dealt to one group for so many bytes of text, and a few more.
-GROUP_BYTES, MORE_GROUPS = 1 << 25, 8
+GROUP_BYTES, MORE_GROUPS = 1 << 24, 8
 # A pair's count weighs against this many words of the unpaired distribution.
 SMOOTHING = 20.0
 
