@@ -197,3 +197,25 @@ def test_carried_tables_stay_few(spark, scratch):
         last.commit(counts.coalesce(1), i)
         assert len(os.listdir(f"{scratch}/totals")) <= 8
         assert len(os.listdir(f"{scratch}/last")) <= 2
+
+
+def test_alerts_of_many_days_are_grouped_in_one_pass(spark):
+    """Made-up alerts of one account, every 10 hours for 40 days."""
+    rows = [(7, i, at(36_000 * i), 600.0, 0.5) for i in range(96)]
+    alerts = spark.createDataFrame(rows, "id long, seq long, ts timestamp, amount double, prev_amount double")
+    spark.sparkContext.setJobGroup("grouping", "grouped alerts")
+    try:
+        found = sorted(map(tuple, jobs.grouped_alerts(alerts, None).select("id", "seq", "alerts", "alert_amount").collect()))
+        ran = spark.sparkContext.statusTracker().getJobIdsForGroup("grouping")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == [(7, i, 3, 1800.0) for i in range(0, 96, 3)]
+    assert len(ran) < 6
+
+
+def test_alerts_join_the_notification_that_is_open(spark):
+    alert, notification = "id long, seq long, ts timestamp, amount double", "id long, seq long, opened_at timestamp, last_at timestamp, alerts long, alert_amount double"
+    alerts = spark.createDataFrame([(1, 5, at(86_399), 600.0), (1, 6, at(86_400), 700.0), (2, 7, at(86_401), 800.0)], alert)
+    before = spark.createDataFrame([(1, 2, at(0), at(10), 2, 1100.0), (3, 3, at(20), at(20), 1, 900.0)], notification)
+    found = jobs.grouped_alerts(alerts, before).select("id", "seq", "alerts", "alert_amount").collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 3, 1700.0), (1, 6, 1, 700.0), (2, 7, 1, 800.0), (3, 3, 1, 900.0)]
