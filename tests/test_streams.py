@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import re
 import tempfile
 
 import pytest
@@ -219,3 +220,14 @@ def test_alerts_join_the_notification_that_is_open(spark):
     before = spark.createDataFrame([(1, 2, at(0), at(10), 2, 1100.0), (3, 3, at(20), at(20), 1, 900.0)], notification)
     found = jobs.grouped_alerts(alerts, before).select("id", "seq", "alerts", "alert_amount").collect()
     assert sorted(map(tuple, found)) == [(1, 2, 3, 1700.0), (1, 6, 1, 700.0), (2, 7, 1, 800.0), (3, 3, 1, 900.0)]
+
+
+def test_near_rows_meet_by_time_and_id(spark):
+    """Made-up students of one id on both sides of the edges at 20 and 40 s."""
+    left = spark.createDataFrame([(i, 1, "a", 20, at(t)) for i, t in enumerate([16.0, 19.9, 20.0, 41.0, 90.0])], STUDENTS)
+    right = spark.createDataFrame([(10 + i, 1, "b", 20, at(t)) for i, t in enumerate([15.0, 20.9, 24.9, 36.1])], STUDENTS)
+    pairs = jobs.near_pairs(left, right)
+    found = {(r.left_seq, r.right_seq) for r in pairs.collect()}
+    assert found == {(0, 10), (0, 11), (1, 10), (1, 11), (2, 11), (2, 12), (3, 13), (4, None)}
+    assert pairs.count() == 8
+    assert re.search(r"Join \[left_id#\d+, left_slot#\d+L\]", pairs._jdf.queryExecution().executedPlan().toString())
