@@ -181,16 +181,21 @@ def keywords(docs: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str
     with it. The score is count * ln(N / df), to 6 decimals, with N the language's documents
     that have a word at all; words of all of them are left out. Ties go by word in
     code point order. Empty tokens are no words, and null is a language of its
-    own. The id must be unique. A document's words are counted first, so
-    a frequent word is one row for each document, and Spark splits what is left of it
-    in the join.
+    own. A document's words are counted where it is read, so a frequent word is
+    one small row for each document, and these are sent twice: by word, then by document.
     """
     words = F.filter(F.flatten(F.transform(split_lines(text_col), tokenize)), lambda word: word != "")
-    counts = docs.select(F.col(id_col), F.col(group_col).alias("_group"), F.explode(words).alias("word")).groupBy(id_col, "_group", "word").agg(F.count(F.lit(1)).alias("count"))
+    counts = docs.select(F.col(id_col), F.col(group_col).alias("_group"), F.sort_array(words).alias("_words"))
+    # In sorted words, the last place of each less that of the word before is its number.
+    last = F.filter(F.sequence(F.lit(1), F.size("_words")), lambda i: ~F.get("_words", i).eqNullSafe(F.get("_words", i - 1)))
+    counts = counts.filter(F.size("_words") > 0).withColumn("_last", last)
+    number = F.transform("_last", lambda end, i: F.struct(F.get("_words", end - 1).alias("word"), (end - F.coalesce(F.get("_last", i - 1), F.lit(0))).cast("long").alias("count")))
+    # All of a word's documents then meet in one place, where repeated ids also become one.
+    counts = counts.select(id_col, "_group", F.inline(number)).repartition("_group", "word")
+    counts = counts.groupBy(id_col, "_group", "word").agg(F.sum("count").alias("count"))
     sizes = docs.filter(F.size(words) > 0).groupBy(F.col(group_col).alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
-    spread = counts.groupBy(F.col("_group").alias("_in"), F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("df"))
-    spread = spread.join(sizes, F.col("_in").eqNullSafe(F.col("_of"))).filter(F.col("df") < F.col("_n"))
-    scored = counts.join(spread, (F.col("word") == F.col("_word")) & F.col("_group").eqNullSafe(F.col("_in")))
+    spread = counts.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("_group", "word")))
+    scored = spread.join(F.broadcast(sizes), F.col("_group").eqNullSafe(F.col("_of"))).filter(F.col("df") < F.col("_n"))
     scored = scored.withColumn("score", F.round(F.col("count") * F.log(F.col("_n") / F.col("df")), 6))
     order = Window.partitionBy(id_col).orderBy(F.desc("score"), "word")
     return scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(id_col, "rank", "word", "count", "df", "score")

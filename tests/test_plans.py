@@ -54,3 +54,9 @@ def test_running_totals_reuse_their_exchange(spark, small_root):
 def test_parity_windows_combine_before_the_shuffle(spark, small_root):
     plan = final_plan(students.parity_days(spark, small_root))
     assert "partial_max_by" in plan and "partial_sum" in plan
+
+
+def test_document_words_are_counted_before_any_shuffle(spark, small_root):
+    plan = final_plan(words.document_keywords(spark, small_root))
+    assert "Exchange" in plan
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L, _group#\d+, word", plan)
