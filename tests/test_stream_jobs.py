@@ -65,6 +65,7 @@ def test_ingest_without_a_valid_row(spark, tmp_path):
 def test_larger_tables_land_in_more_files():
     assert streams.files_per_leg(100) == 2
     assert streams.files_per_leg(400 * streams.ROWS_PER_FILE) == 200
+    assert streams.files_per_leg(3_000_000) >= 12
 
 
 def test_milliseconds_of_far_times_are_exact(spark):
