@@ -9,8 +9,9 @@ the counts of the other, so that no target text vouches for itself.
 Every word and pair of words counts, however rare. The counts of common ones
 are sent to all executors. The places of the others are dealt out by a hash in
 packed columns, so that all places of a word or pair meet in one group, which
-counts them and returns each text's share of the losses. A group only hears of
-the texts that have a place in it: what is sent grows with the text alone.
+counts them. It returns the shares of the losses packed as they came, in one row
+for each slice of texts, where they are summed. A group only hears of the texts
+that have a place in it: what is sent grows with the text alone.
 """
 
 from __future__ import annotations
@@ -160,7 +161,8 @@ def _dealt(model: Model, groups: int, schema: pa.Schema):
     counts of the pair and of the word before. The last part is added where
     the word before is counted. A rare word goes to its own group with the
     pair it ends; a rare pair that ends in a common word, to the pair's. Each
-    place comes with its text's tag: four times the row, and the flag."""
+    place comes with its text's tag: four times its number in the slice, and
+    the flag. A slice is named by its first row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +171,7 @@ def _dealt(model: Model, groups: int, schema: pa.Schema):
                 found = wordhash.words(part["text"], lower=True)
                 size = np.diff(found.firsts)
                 text = np.repeat(np.arange(n), size)
-                row, flags = part["row"].to_numpy(), part["flag"].to_numpy()
+                first, flags = part["row"][0].as_py(), part["flag"].to_numpy()
                 half = flags[text] >> 1
                 words, pairs, follows = _keys(found)
                 leads = np.append(follows[1:], False)[: len(words)]
@@ -178,13 +180,13 @@ def _dealt(model: Model, groups: int, schema: pa.Schema):
                 alone = model.counts[at, half]
                 each = np.where(known[:, None], -np.log(model.shares(alone, half) + np.where(pair_known[:, None], model.counts[pair_at, half], 0)), 0)
                 each += np.where((known & leads)[:, None], np.log(alone + SMOOTHING), 0) + np.where(follows, 0, np.log(SMOOTHING))[:, None]
-                whole = {"rows": row, "sizes": size, "losses": _per_text(text, each, n)}
+                whole = {"sizes": size, "losses": _per_text(text, each, n)}
                 ids = pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), part["id"])
-                yield _batch(schema, 1, group=pa.array([int(row[0] % groups)]), ids=ids, **{name: pa.array([x.tobytes()]) for name, x in whole.items()})
+                yield _batch(schema, 1, group=pa.array([first % groups]), slice=pa.array([first]), ids=ids, **{name: pa.array([x.tobytes()]) for name, x in whole.items()})
 
                 # The lowest bit of a rare word says whether another word follows.
                 rare, open_ = np.flatnonzero(~known), np.flatnonzero(known & follows & ~pair_known)
-                tags = (row * 4 + flags)[text]
+                tags = (np.arange(n) * 4 + flags).astype(np.uint32)[text]
                 sent, filled = {}, np.zeros(groups, bool)
                 for places, keys, columns in (
                     (rare, words[rare], {"words": (words[rare] & ~_U(1)) | leads[rare], "befores": np.where(follows[rare], pairs[rare], _U(0)), "word_tags": tags[rare]}),
@@ -195,7 +197,7 @@ def _dealt(model: Model, groups: int, schema: pa.Schema):
                     cuts = np.searchsorted(group[order], np.arange(groups + 1))
                     filled |= np.diff(cuts) > 0
                     sent |= {name: _packed(values[order], cuts) for name, values in columns.items()}
-                yield _batch(schema, groups, group=pa.array(np.arange(groups)), **sent).filter(pa.array(filled))
+                yield _batch(schema, groups, group=pa.array(np.arange(groups)), slice=pa.array(np.full(groups, first)), **sent).filter(pa.array(filled))
 
     return run
 
@@ -206,36 +208,58 @@ def _tally(keys: np.ndarray, flags: np.ndarray, scale: np.ndarray) -> np.ndarray
     return _for_halves(_by_flag(of, flags, len(kinds)))[of, flags >> 1] * scale[flags >> 1]
 
 
+def _joined(values: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers packed in all rows of a column, and the row of each."""
+    packed = values.to_pylist()
+    numbers = np.frombuffer(b"".join(packed), kind)
+    return numbers, np.repeat(np.arange(len(packed)), [len(x) // numbers.itemsize for x in packed])
+
+
 def _settled(model: Model, schema: pa.Schema):
-    """Count the rare words and pairs of a group, and sum their losses for each text."""
+    """Count the rare words and pairs of a group, and sum their losses for each text.
 
-    def run(table: pa.Table) -> pa.Table:
-        def joined(name: str, kind: type, rows: pa.Table) -> np.ndarray:
-            return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+    Returns one row for each slice with the texts that have losses here, and
+    what is known of whole slices as it came."""
 
-        whole, parts = table.filter(table["rows"].is_valid()), table.filter(table["rows"].is_null())
-        ids = pa.chunked_array([x.flatten() for x in whole["ids"].chunks], schema.field("id").type)
-        losses = joined("losses", np.float64, whole).reshape(-1, 2)
-        out = [pa.Table.from_arrays([pa.array(joined("rows", np.int64, whole)), ids, pa.array(joined("sizes", np.int64, whole)), pa.array(losses[:, 0]), pa.array(losses[:, 1])], schema=schema)]
+    def run(table: pa.Table) -> pa.Table:
+        whole, parts = table.filter(table["ids"].is_valid()), table.filter(table["ids"].is_null())
+        out = [whole.select(schema.names[:-1]).append_column(schema.field("texts"), pa.nulls(len(whole), pa.binary()))]
         if len(parts):
-            words, befores, pairs = (joined(name, _U, parts) for name in ("words", "befores", "pairs"))
-            tags = np.concatenate([joined(name, np.int64, parts) for name in ("word_tags", "pair_tags")])
-            texts, text = np.unique(tags, return_inverse=True)
-            flags = np.split(tags & 3, [len(words)])
+            words, pairs = (_joined(parts[name], _U)[0] for name in ("words", "pairs"))
+            befores = _joined(parts["befores"], _U)[0]
+            tags, rows = (np.concatenate(x) for x in zip(*(_joined(parts[name], np.uint32) for name in ("word_tags", "pair_tags")), strict=True))
+            texts, text = np.unique(rows << 32 | tags, return_inverse=True)
+            flags = np.split((tags & 3).astype(np.int64), [len(words)])
             alone = _tally(words | _U(1), flags[0], model.scale)
             together = np.where((befores > 0)[:, None], _tally(befores, flags[0], model.scale), 0)
             each = np.where((words & _U(1) > 0)[:, None], np.log(alone + SMOOTHING), 0) - np.log(model.shares(alone, flags[0] >> 1) + together)
             together, half = _tally(pairs, flags[1], model.scale), flags[1] >> 1
-            more = np.log1p(together / model.shares(model.counts[joined("ends", np.uint32, parts), half], half))
+            more = np.log1p(together / model.shares(model.counts[_joined(parts["ends"], np.uint32)[0], half], half))
             sums = _per_text(text, np.concatenate((each, -more)), len(texts))
             some = np.flatnonzero(sums.any(axis=1))
-            nothing = [pa.nulls(len(some), schema.field(name).type) for name in ("id", "n_words")]
-            out.append(pa.Table.from_arrays([pa.array(texts[some] >> 2), *nothing, pa.array(sums[some, 0]), pa.array(sums[some, 1])], schema=schema))
+            cuts = np.searchsorted(texts[some] >> 32, np.arange(len(parts) + 1))
+            numbers = ((texts[some] & 0xFFFFFFFF) >> 2).astype(np.uint32)
+            packed = {"texts": _packed(numbers, cuts), "losses": _packed(sums[some].reshape(-1), 2 * cuts)}
+            out.append(pa.Table.from_batches([_batch(schema, len(parts), slice=parts["slice"].combine_chunks(), **packed)]))
         return pa.concat_tables(out)
 
     return run
 
 
+def _summed(schema: pa.Schema):
+    """Add up the losses of a slice's texts from all groups; one row for each text."""
+
+    def run(table: pa.Table) -> pa.Table:
+        whole, parts = table.filter(table["ids"].is_valid()), table.filter(table["ids"].is_null())
+        sizes, sums = _joined(whole["sizes"], np.int64)[0], _joined(whole["losses"], np.float64)[0].reshape(-1, 2)
+        if len(parts):
+            sums = sums + _per_text(_joined(parts["texts"], np.uint32)[0], _joined(parts["losses"], np.float64)[0].reshape(-1, 2), len(sizes))
+        ids = pa.chunked_array([x.flatten() for x in whole["ids"].chunks], schema.field("id").type)
+        return pa.Table.from_arrays([ids, pa.array(sizes), pa.array(sums[:, 0]), pa.array(sums[:, 1])], schema=schema)
+
+    return run
+
+
 def relevance(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How much easier than usual each text is for a model of the target documents.
 
@@ -255,11 +279,13 @@ def relevance(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_c
     model = count_models(rows.select("flag", "text"), size)
 
     kind = rows.schema["id"].dataType
-    packed = ("rows", "sizes", "losses", "words", "befores", "word_tags", "pairs", "ends", "pair_tags")
-    dealt = StructType([StructField("group", LongType()), StructField("ids", ArrayType(kind)), *(StructField(name, BinaryType()) for name in packed)])
-    settled = StructType([StructField("row", LongType()), StructField("id", kind), StructField("n_words", LongType()), StructField("t", DoubleType()), StructField("g", DoubleType())])
-    places = rows.mapInArrow(_dealt(model, size // GROUP_BYTES + MORE_GROUPS, to_arrow_schema(dealt)), dealt)
-    sums = places.groupBy("group").applyInArrow(_settled(model, to_arrow_schema(settled)), settled)
-    sums = sums.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), F.max("n_words").alias("n_words"), F.sum("t").alias("t"), F.sum("g").alias("g"))
+    known = [StructField("slice", LongType()), StructField("ids", ArrayType(kind)), StructField("sizes", BinaryType()), StructField("losses", BinaryType())]
+    places = ("words", "befores", "word_tags", "pairs", "ends", "pair_tags")
+    dealt = StructType([StructField("group", LongType()), *known, *(StructField(name, BinaryType()) for name in places)])
+    settled = StructType([*known, StructField("texts", BinaryType())])
+    summed = StructType([StructField("id", kind), StructField("n_words", LongType()), StructField("t", DoubleType()), StructField("g", DoubleType())])
+    sent = rows.mapInArrow(_dealt(model, size // GROUP_BYTES + MORE_GROUPS, to_arrow_schema(dealt)), dealt)
+    shares = sent.groupBy("group").applyInArrow(_settled(model, to_arrow_schema(settled)), settled)
+    sums = shares.groupBy("slice").applyInArrow(_summed(to_arrow_schema(summed)), summed)
     losses = [F.when(F.col("n_words") > 0, F.col(name) / F.col("n_words")) for name in ("t", "g")]
     return sums.select(F.col("id").alias(id_col), "n_words", losses[0].alias("target_loss"), losses[1].alias("general_loss"), (losses[0] - losses[1]).alias("difference"))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from keyflow.llm import relevance as r
@@ -77,6 +78,20 @@ def test_without_documents_or_target(spark):
     assert r.relevance(docs.limit(0), none).count() == 0
 
 
+def test_a_group_returns_one_row_for_each_slice():
+    rng = random.Random(10)
+    docs = pa.RecordBatch.from_pydict({"row": np.arange(500), "id": np.arange(500), "flag": np.arange(500) % 4, "text": [prose(rng, 100, 10**6, "rare") for _ in range(500)]})
+    model = r.Model(np.zeros(0, np.uint64), np.zeros((1, 2, 2)), np.ones((2, 2)), np.ones((2, 2)), 1)
+    known = [("slice", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("losses", pa.binary())]
+    places = [(name, pa.binary()) for name in ("words", "befores", "word_tags", "pairs", "ends", "pair_tags")]
+    sent = pa.Table.from_batches(r._dealt(model, 20, pa.schema([("group", pa.int64()), *known, *places]))(iter([docs])))
+    settled = r._settled(model, pa.schema([*known, ("texts", pa.binary())]))
+    groups = [settled(sent.filter(pc.equal(sent["group"], k))) for k in range(20)]
+    assert sum(map(len, groups)) == 20 + 1
+    # Every text has rare words, so its losses come from several groups.
+    assert sum(len(x) // 4 for rows in groups for x in rows["texts"].to_pylist() if x) > 500 * 10
+
+
 def test_what_is_sent_does_not_grow_with_the_groups():
     rng = random.Random(9)
     texts = [prose(rng, 100, 10**6, "rare") for _ in range(2000)]
