@@ -231,3 +231,31 @@ def test_near_rows_meet_by_time_and_id(spark):
     assert found == {(0, 10), (0, 11), (1, 10), (1, 11), (2, 11), (2, 12), (3, 13), (4, None)}
     assert pairs.count() == 8
     assert re.search(r"Join \[left_id#\d+, left_slot#\d+L\]", pairs._jdf.queryExecution().executedPlan().toString())
+
+
+def test_pairs_across_batches_come_once(spark, scratch):
+    """Made-up students: a partner in a later batch, copies, a batch that runs again, and one too late."""
+    sink = jobs.window_join_sink(f"{scratch}/waiting", runner.changelog_sink(f"{scratch}/out"), lateness="60 seconds")
+    side = "is_left boolean, seq long, id int, name string, age int, ts timestamp"
+    batches = [
+        [(True, 1, 1, "a", 20, at(0)), (True, 1, 1, "a", 20, at(0)), (False, 2, 1, "b", 30, at(4.9))],
+        [(True, 1, 1, "a", 20, at(0)), (False, 3, 1, None, 30, at(1)), (False, 4, 1, "c", 30, at(5))],
+        [(True, 5, 2, "d", 20, at(500)), (False, 6, 2, "e", 30, at(501))],
+        [(True, 1, 1, "a", 20, at(0)), (False, 2, 1, "b", 30, at(4.9))],
+    ]
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, side), i)
+        sink(spark.createDataFrame(rows, side), i)
+    found = [(r.batch_id, r.left_seq, r.right_seq, r.name) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert sorted(found) == [(0, 1, 2, "a#b"), (1, 1, 3, "a#null"), (2, 5, 6, "d#e")]
+    waiting = spark.read.parquet(f"{scratch}/waiting/batch={3:020d}")
+    assert sorted(r.seq for r in waiting.collect()) == [5, 6]
+
+
+def test_join_waits_for_a_side_without_rows(spark, scratch):
+    """Made-up students: the right side only starts when the left one is far ahead."""
+    sink = jobs.window_join_sink(f"{scratch}/waiting", runner.changelog_sink(f"{scratch}/out"), lateness="60 seconds")
+    side = "is_left boolean, seq long, id int, name string, age int, ts timestamp"
+    for i, rows in enumerate([[(True, 1, 1, "a", 20, at(0)), (True, 2, 1, "a", 20, at(900))], [(False, 3, 1, "b", 30, at(1))]]):
+        sink(spark.createDataFrame(rows, side), i)
+    assert [(r.left_seq, r.right_seq) for r in spark.read.parquet(f"{scratch}/out").collect()] == [(1, 3)]
