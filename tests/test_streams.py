@@ -259,3 +259,26 @@ def test_join_waits_for_a_side_without_rows(spark, scratch):
     for i, rows in enumerate([[(True, 1, 1, "a", 20, at(0)), (True, 2, 1, "a", 20, at(900))], [(False, 3, 1, "b", 30, at(1))]]):
         sink(spark.createDataFrame(rows, side), i)
     assert [(r.left_seq, r.right_seq) for r in spark.read.parquet(f"{scratch}/out").collect()] == [(1, 3)]
+
+
+def test_copies_in_later_batches_raise_no_second_alert(spark, scratch):
+    """Made-up transactions: a pair that comes again, whole, in the next batch and after the lateness."""
+    sink = jobs.fraud_alerts_sink(f"{scratch}/carry", runner.changelog_sink(f"{scratch}/out"), lateness="10 minutes")
+    pair = [(1, 7, at(0), 0.5), (2, 7, at(5), 700.0)]
+    for i, rows in enumerate([pair, [*pair, (3, 7, at(900), 0.5)], [*pair, (4, 7, at(959), 600.0)]]):
+        sink(spark.createDataFrame(rows, "seq long, account_id long, arrival_ts timestamp, amount double"), i)
+    assert sorted((r.batch_id, r.seq) for r in spark.read.parquet(f"{scratch}/out").collect()) == [(0, 2), (2, 4)]
+
+
+def test_streams_that_carry_recent_rows_keep_no_state_store(spark, small_root, scratch):
+    runs = {
+        "transactions": (TRANSACTIONS, lambda s: jobs.arrivals(s), jobs.fraud_alerts_sink),
+        "students": (STUDENTS, lambda s: jobs.both_sides(s, s), jobs.window_join_sink),
+    }
+    for name, (schema, build, sink) in runs.items():
+        table = spark.read.parquet(f"{small_root}/{'card_transactions' if name == 'transactions' else 'students_a'}.parquet").select(*schema.names)
+        replay.stage(table, f"{scratch}/{name}", ["seq"], 2)
+        stream = build(replay.read(spark, f"{scratch}/{name}", schema, 1))
+        query = runner.run(stream, f"{scratch}/ck_{name}", sink=sink(f"{scratch}/carry_{name}", runner.changelog_sink(f"{scratch}/out_{name}")))
+        assert not query.lastProgress["stateOperators"]
+        assert len(query.recentProgress) <= 3
