@@ -8,7 +8,12 @@ tokens is pre-counted in every task instead of piling up in one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +57,60 @@ def running_word_counts(tokens: DataFrame, block_lines: int = 1_000_000) -> Data
     return out.select("seq", "pos", "word", "count")
 
 
+# Words are counted in line order for so many line counters in one place.
+BLOCK_LINES = 10_000
+
+
+def lines_in_blocks(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """``block``, ``seq``, ``value``, with each range of ``block_lines`` line counters in one partition."""
+    # With a given number of partitions they stay as they are, and nothing grouped by block is shuffled again.
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.select(floor_div(F.col("seq"), block_lines).alias("block"), "seq", "value").repartition(parts, "block")
+
+
+def block_word_counts(blocks: DataFrame) -> DataFrame:
+    """``block``, ``word``, ``count`` over ``lines_in_blocks``."""
+    return blocks.select("block", F.explode(tokenize("value")).alias("word")).groupBy("block", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def _counting_on() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Numbers the words of a block's lines in order, each from its count in ``starts`` on."""
+
+    def count(lines: pa.Table, starts: pa.Table) -> pa.Table:
+        lines = lines.sort_by("seq")
+        tokens = lines["tokens"].combine_chunks()
+        words, line = tokens.flatten(), pc.list_parent_indices(tokens).to_numpy()
+        place = np.arange(len(words))
+        line_start = np.cumsum(pc.list_value_length(tokens).to_numpy()) - pc.list_value_length(tokens).to_numpy()
+        word = pc.index_in(words, starts["word"].combine_chunks()).to_numpy()
+        # Sorted by word, occurrences keep their order, and their distance from the word's first is their number.
+        by_word = np.argsort(word, kind="stable")
+        first = np.flatnonzero(np.diff(word[by_word], prepend=-1))
+        number = np.empty_like(place)
+        number[by_word] = place - np.repeat(first, np.diff(first, append=len(words))) + 1
+        pos = (place - line_start[line]).astype("int32")
+        return pa.table({"seq": lines["seq"].take(line), "pos": pos, "word": words, "count": number + starts["count"].to_numpy()[word]})
+
+    return count
+
+
+def running_counts_by_block(blocks: DataFrame, counts: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """``running_word_counts`` of ``lines_in_blocks``, without a shuffle or sort of single words.
+
+    ``counts`` are their ``block_word_counts``. Summed up they tell what each word had
+    before a block, which is sent to the block's lines. ``before`` has the
+    ``count`` that words start with.
+    """
+    earlier = Window.partitionBy("word").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("block", "word", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("count"))
+    if before is not None:
+        starts = starts.join(before.withColumnRenamed("count", "_before"), "word", "left").select(
+            "block", "word", (F.col("count") + F.coalesce("_before", F.lit(0))).alias("count")
+        )
+    tokens = blocks.select("block", "seq", tokenize("value").alias("tokens"))
+    return tokens.groupBy("block").cogroup(starts.withColumnRenamed("block", "of").groupBy("of")).applyInArrow(_counting_on(), "seq long, pos int, word string, count long")
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words: rank by count descending, then by word
     in binary (code point) order. Only ``k`` rows reach the ranking window."""

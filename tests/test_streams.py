@@ -12,7 +12,7 @@ from keyflow.operators.fraud import fraud_alerts
 from keyflow.operators.joins import window_join
 from keyflow.operators.words import line_tokens, running_word_counts
 from keyflow.plans import streams
-from keyflow.sources.tables import STUDENTS, TRANSACTIONS, students, text_lines
+from keyflow.sources.tables import STUDENTS, TEXT_LINES, TRANSACTIONS, students, text_lines
 from keyflow.streaming import jobs, replay, runner, snapshots
 
 from moments import at, seconds_of
@@ -282,3 +282,27 @@ def test_streams_that_carry_recent_rows_keep_no_state_store(spark, small_root, s
         query = runner.run(stream, f"{scratch}/ck_{name}", sink=sink(f"{scratch}/carry_{name}", runner.changelog_sink(f"{scratch}/out_{name}")))
         assert not query.lastProgress["stateOperators"]
         assert len(query.recentProgress) <= 3
+
+
+def test_running_counts_go_on_across_blocks_and_batches(spark, scratch):
+    """Made-up lines on both sides of the edges of blocks, some without any word, and a batch that runs again."""
+    sink = jobs.running_word_counts_sink(f"{scratch}/totals", f"{scratch}/out")
+    batches = [[(9_999, "a b a"), (10_000, "a |b"), (3, ""), (4, None), (55_000, "' ")], [(55_001, None)], [(55_003, "b a"), (55_002, "c a\ta")]]
+    for i in (0, 1, 2, 2):
+        sink(spark.createDataFrame([(seq, None, line) for seq, line in batches[i]], TEXT_LINES), i)
+    found = [(r.seq, r.pos, r.word, r["count"]) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert sorted(found) == [
+        (3, 0, "", 1), (9_999, 0, "a", 1), (9_999, 1, "b", 1), (9_999, 2, "a", 2), (10_000, 0, "a", 3), (10_000, 1, "", 2), (10_000, 2, "b", 2),
+        (55_002, 0, "c", 1), (55_002, 1, "a", 4), (55_002, 2, "a", 5), (55_003, 0, "b", 3), (55_003, 1, "a", 6),
+    ]
+
+
+def test_running_counts_shuffle_no_single_words(spark, scratch, monkeypatch):
+    """A made-up word that comes 20,000 times is sent as one total for each block."""
+    written = []
+    monkeypatch.setattr(runner, "changelog_sink", lambda path: lambda rows, batch_id: written.append((rows.count(), rows._jdf.queryExecution().executedPlan().toString())))
+    lines = spark.range(1000).selectExpr("id as seq", "repeat('a ', 20) as value")
+    jobs.running_word_counts_sink(f"{scratch}/totals", f"{scratch}/out")(lines, 0)
+    [(rows, plan)] = written
+    assert rows == 20_000
+    assert not re.search(r"Exchange hashpartitioning\(word#\d+, _block", plan)
